@@ -178,3 +178,107 @@ def assert_dimensions(violations: DataFrame) -> None:
     if found:
         raise RuntimeError("dimension check failed: " + "; ".join(
             f"{r.dimension}/{r.problem}/{r.member}" for r in found))
+
+
+# Reference SQL (DuckDB dialect).  ``{dim_mark}``/``{product_mark}`` are the
+# run log marks, ``{typed}`` the typed price rows, ``{run_ts}`` the run time.
+def grow_dimension_sql(table: str, name: str, key: str) -> str:
+    return f"""
+WITH n AS (
+  SELECT DISTINCT {name} FROM price_feed
+  WHERE source_file_load_date > {{dim_mark}} AND {name} IS NOT NULL
+    AND {name} NOT IN (SELECT {name} FROM {table})
+)
+SELECT {name}, {key}, lakehouse_inserted_date, lakehouse_updated_date FROM {table}
+UNION ALL
+SELECT {name}, CAST((SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY {name}) AS BIGINT),
+       {{run_ts}}, {{run_ts}}
+FROM n
+"""
+
+
+DIM_STATE_SQL = grow_dimension_sql("state_keys", "state_name", "state_id")
+DIM_MARKET_SQL = grow_dimension_sql("market_keys", "market_name", "market_id")
+DIM_VARIETY_SQL = grow_dimension_sql("variety_keys", "variety", "variety_id")
+
+DIM_PRODUCT_SCD2_SQL = """
+WITH h AS (SELECT DISTINCT productgroup_name, product_name, product_id, start_date, end_date,
+                  lakehouse_inserted_date, lakehouse_updated_date FROM product_history),
+b AS (
+  SELECT product_name, productgroup_name FROM (
+    SELECT product_name, productgroup_name,
+           row_number() OVER (PARTITION BY product_name ORDER BY date_of_pricing DESC NULLS LAST,
+                              row_id DESC NULLS LAST, productgroup_name DESC NULLS LAST) AS rn
+    FROM ({typed}) WHERE source_file_load_date > {product_mark} AND product_name IS NOT NULL
+  ) WHERE rn = 1
+),
+o AS (
+  SELECT product_name, product_id AS open_id, productgroup_name AS open_group FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY start_date DESC, product_id DESC) AS rn
+    FROM h WHERE end_date IS NULL
+  ) WHERE rn = 1
+),
+c AS (
+  SELECT b.product_name, b.productgroup_name, o.open_id FROM b LEFT JOIN o USING (product_name)
+  WHERE o.open_id IS NULL OR b.productgroup_name IS DISTINCT FROM o.open_group
+)
+SELECT productgroup_name, product_name, product_id, start_date,
+       CASE WHEN product_id IN (SELECT open_id FROM c WHERE open_id IS NOT NULL) THEN {run_ts} ELSE end_date END AS end_date,
+       lakehouse_inserted_date,
+       CASE WHEN product_id IN (SELECT open_id FROM c WHERE open_id IS NOT NULL) THEN {run_ts}
+            ELSE lakehouse_updated_date END AS lakehouse_updated_date
+FROM h
+UNION ALL
+SELECT productgroup_name, product_name,
+       CAST((SELECT coalesce(max(product_id), 0) FROM h)
+            + row_number() OVER (ORDER BY product_name, productgroup_name NULLS FIRST) AS BIGINT),
+       {run_ts}, CAST(NULL AS TIMESTAMPTZ), {run_ts}, {run_ts}
+FROM c
+"""
+
+PRODUCT_HISTORY_REPLAY_SQL = """
+WITH t AS (
+  SELECT *, CAST(try_strptime(regexp_extract(source_file_name, '([0-9]{8})', 1), '%m%d%Y') AS DATE) + 1
+              AS batch_day
+  FROM ({typed}) WHERE product_name IS NOT NULL
+),
+g AS (
+  SELECT source_file_name, batch_day, product_name, productgroup_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file_name, product_name ORDER BY date_of_pricing DESC NULLS LAST,
+                                 row_id DESC NULLS LAST, productgroup_name DESC NULLS LAST) AS rn
+    FROM t WHERE batch_day IS NOT NULL
+  ) WHERE rn = 1
+),
+s AS (
+  SELECT *, lag(productgroup_name) OVER w AS prev_group, lag(source_file_name) OVER w AS prev_file
+  FROM g WINDOW w AS (PARTITION BY product_name ORDER BY batch_day, source_file_name)
+)
+SELECT productgroup_name, product_name,
+       CAST(row_number() OVER (ORDER BY batch_day, source_file_name, product_name, productgroup_name NULLS FIRST)
+            AS BIGINT) AS product_id,
+       CAST(batch_day AS TIMESTAMPTZ) AS start_date,
+       CAST(lead(batch_day) OVER (PARTITION BY product_name ORDER BY batch_day, source_file_name) AS TIMESTAMPTZ)
+         AS end_date
+FROM s WHERE prev_file IS NULL OR productgroup_name IS DISTINCT FROM prev_group
+"""
+
+PRODUCT_ASOF_SQL = """
+SELECT product_name, productgroup_name, product_id, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY start_date DESC, product_id DESC) AS rn
+  FROM product_history
+  WHERE start_date <= TIMESTAMPTZ '2023-05-15 00:00:00+00'
+    AND (end_date IS NULL OR TIMESTAMPTZ '2023-05-15 00:00:00+00' < end_date)
+) WHERE rn = 1
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT row_id, date_of_pricing, product_name, productgroup_name, product_id, version_group FROM (
+  SELECT l.row_id, l.date_of_pricing, l.product_name, l.productgroup_name, h.product_id,
+         h.productgroup_name AS version_group,
+         row_number() OVER (PARTITION BY l.row_id ORDER BY h.start_date DESC NULLS LAST,
+                            h.product_id DESC NULLS LAST) AS rn
+  FROM ({latest}) l LEFT JOIN product_history h
+    ON l.product_name = h.product_name AND h.start_date <= CAST(l.date_of_pricing AS TIMESTAMPTZ)
+   AND (h.end_date IS NULL OR CAST(l.date_of_pricing AS TIMESTAMPTZ) < h.end_date)
+) WHERE rn = 1
+"""

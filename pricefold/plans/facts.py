@@ -76,3 +76,52 @@ def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime =
         keys.rebuild_dimension(batch, "variety", "variety_id", run_ts),
         products, run_ts,
     )
+
+
+# Reference SQL (DuckDB dialect).  Placeholders: ``{typed}``, ``{fact_mark}``,
+# ``{run_ts}`` and the dimension queries ``{dim_state}`` ... ``{dim_product}``.
+CALENDAR_SQL = """
+SELECT CAST(d AS DATE) AS calendar_date, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id
+FROM generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+"""
+
+FACT_LOOKUP_SQL = """
+SELECT cal.date_id, ds.state_id, dm.market_id, dp.product_id, dv.variety_id, b.row_id, b.arrival_in_tonnes,
+       b.minimum_price, b.maximum_price, b.modal_price, {run_ts} AS lakehouse_inserted_date,
+       {run_ts} AS lakehouse_updated_date
+FROM ({batch}) b
+LEFT JOIN ({calendar}) cal ON b.date_of_pricing = cal.calendar_date
+LEFT JOIN ({dim_state}) ds ON b.state_name = ds.state_name
+LEFT JOIN ({dim_market}) dm ON b.market_name = dm.market_name
+LEFT JOIN ({dim_variety}) dv ON b.variety = dv.variety
+LEFT JOIN (SELECT * FROM ({dim_product}) WHERE end_date IS NULL) dp
+  ON b.product_name = dp.product_name AND b.productgroup_name IS NOT DISTINCT FROM dp.productgroup_name
+"""
+
+FACT_BATCH_SQL = "SELECT * FROM ({typed}) WHERE source_file_load_date > {fact_mark}"
+REBUILD_BATCH_SQL = "SELECT * FROM ({typed}) WHERE source_file_load_date IS NOT NULL"
+
+
+def rebuilt_dimension_sql(name: str, key: str) -> str:
+    return f"""
+SELECT {name}, CAST(row_number() OVER (ORDER BY {name}) AS BIGINT) AS {key}
+FROM (SELECT DISTINCT {name} FROM ({{batch}}) WHERE {name} IS NOT NULL)
+"""
+
+
+FACT_KEY_MISSES_SQL = """
+SELECT key_name, missing_rows, total_rows FROM (
+  SELECT count(*) AS total_rows, count(*) FILTER (WHERE date_id IS NULL) AS date_id,
+         count(*) FILTER (WHERE state_id IS NULL) AS state_id, count(*) FILTER (WHERE market_id IS NULL) AS market_id,
+         count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+         count(*) FILTER (WHERE variety_id IS NULL) AS variety_id
+  FROM ({fact})
+) UNPIVOT (missing_rows FOR key_name IN (date_id, state_id, market_id, product_id, variety_id))
+"""
+
+FACT_DAILY_MARKET_SUMMARY_SQL = """
+SELECT cal.calendar_date, dm.market_name, count(*) AS quotes, avg(CAST(f.modal_price AS DOUBLE)) AS avg_modal_price,
+       CAST(sum(f.arrival_in_tonnes) AS DECIMAL(28,2)) AS total_arrival
+FROM ({fact}) f JOIN ({calendar}) cal ON f.date_id = cal.date_id JOIN ({dim_market}) dm ON f.market_id = dm.market_id
+GROUP BY ALL
+"""

@@ -76,3 +76,51 @@ def place_match_fanout(spark: SparkSession, folder: str, country: str = config.H
     ws = F.coalesce("weather_series", F.lit(0))
     return out.select("state_name", "market_name", "price_rows", hp.alias("home_places"),
                       ws.alias("weather_series"), (hp * ws).alias("max_rows_per_price"))
+
+
+# Reference SQL (DuckDB dialect); ``{places}`` is the flattened places, ``{typed}`` the typed prices.
+BEST_PLACES_SQL = """
+SELECT query_name, position, state_name, district_name, country_name, latitude, longitude, market_name, population
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY state_name, market_name
+                               ORDER BY position, latitude, longitude, query_name) AS rn
+  FROM ({places}) WHERE country_name = 'India' AND state_name IS NOT NULL AND market_name IS NOT NULL
+) WHERE rn = 1
+"""
+
+PRICED_PLACES_SQL = """
+SELECT DISTINCT state_name, district_name, country_name, latitude, longitude, market_name, population
+FROM ({places}) p
+WHERE country_name = 'India' AND EXISTS (
+  SELECT 1 FROM ({typed}) t WHERE t.source_file_load_date IS NOT NULL
+    AND t.state_name = p.state_name AND t.market_name = p.market_name)
+"""
+
+PRICE_MARKETS_SQL = """
+SELECT state_name, market_name, count(*) AS price_rows FROM price_feed
+WHERE source_file_load_date IS NOT NULL AND state_name IS NOT NULL AND market_name IS NOT NULL GROUP BY ALL
+"""
+
+UNMATCHED_PRICE_PLACES_SQL = """
+SELECT m.state_name, m.market_name, m.price_rows,
+       EXISTS (SELECT 1 FROM ({places}) a WHERE a.market_name = m.market_name) AS name_found_elsewhere
+FROM ({price_markets}) m
+WHERE NOT EXISTS (SELECT 1 FROM ({places}) p WHERE p.country_name = 'India' AND p.state_name = m.state_name
+                  AND p.market_name = m.market_name)
+"""
+
+PLACE_MATCH_FANOUT_SQL = """
+SELECT *, home_places * weather_series AS max_rows_per_price FROM (
+  SELECT m.state_name, m.market_name, m.price_rows,
+         (SELECT count(*) FROM ({places}) p WHERE p.country_name = 'India' AND p.state_name = m.state_name
+            AND p.market_name = m.market_name) AS home_places,
+         (SELECT count(*) FROM weather_responses w WHERE w.marketName = m.market_name) AS weather_series
+  FROM ({price_markets}) m
+)
+"""
+
+GEOCODE_REQUESTS_SQL = """
+SELECT market_name, 'name=' || replace(url_encode(market_name), '%20', '+') || '&count=10&language=en&format=json'
+  AS request_query
+FROM ({dim_market}) WHERE market_name IS NOT NULL
+"""

@@ -246,3 +246,180 @@ def market_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("market_name")).alias("variants"), F.sum("_n").alias("rows"))
         .where(F.size("variants") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns; ``{latest}``
+# is replaced by the current-rows query and ``{typed}`` by the typed rows.
+DAILY_PRODUCT_PRICES_SQL = """
+SELECT date_of_pricing, product_name, count(*) AS quotes, min(minimum_price) AS min_price,
+       max(maximum_price) AS max_price, avg(CAST(modal_price AS DOUBLE)) AS avg_modal_price,
+       CAST(sum(arrival_in_tonnes) AS DECIMAL(28,2)) AS total_arrival
+FROM ({latest}) WHERE date_of_pricing IS NOT NULL AND product_name IS NOT NULL
+GROUP BY ALL
+"""
+
+MONTHLY_MARKET_PRICES_SQL = """
+SELECT state_name, market_name, product_name, CAST(date_trunc('month', date_of_pricing) AS DATE) AS month,
+       count(*) AS quotes, avg(CAST(modal_price AS DOUBLE)) AS avg_modal_price,
+       min(modal_price) AS min_modal_price, max(modal_price) AS max_modal_price
+FROM ({latest})
+WHERE date_of_pricing IS NOT NULL AND state_name IS NOT NULL AND market_name IS NOT NULL
+  AND product_name IS NOT NULL
+GROUP BY ALL
+"""
+
+ARRIVALS_ROLLUP_SQL = """
+SELECT CAST(grouping(state_name) + grouping(productgroup_name) AS INTEGER) AS level, state_name,
+       productgroup_name, count(*) AS quotes, CAST(sum(arrival_in_tonnes) AS DECIMAL(28,2)) AS total_arrival
+FROM ({latest}) GROUP BY ROLLUP (state_name, productgroup_name)
+"""
+
+TOP_MARKETS_BY_ARRIVAL_SQL = """
+SELECT product_name, CAST(rank AS INTEGER) AS rank, state_name, market_name, total_arrival FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY total_arrival DESC, state_name, market_name)
+              AS rank
+  FROM (
+    SELECT product_name, state_name, market_name, CAST(sum(arrival_in_tonnes) AS DECIMAL(28,2)) AS total_arrival
+    FROM ({latest})
+    WHERE product_name IS NOT NULL AND state_name IS NOT NULL AND market_name IS NOT NULL
+      AND arrival_in_tonnes IS NOT NULL
+    GROUP BY ALL
+  )
+) WHERE rank <= 5
+"""
+
+PRICE_CHANGE_DAY_OVER_DAY_SQL = """
+WITH d AS (
+  SELECT state_name, market_name, product_name, variety, date_of_pricing,
+         avg(CAST(modal_price AS DOUBLE)) AS day_modal
+  FROM ({latest})
+  WHERE state_name IS NOT NULL AND market_name IS NOT NULL AND product_name IS NOT NULL
+    AND date_of_pricing IS NOT NULL AND modal_price IS NOT NULL
+  GROUP BY ALL
+), p AS (
+  SELECT *, lag(date_of_pricing) OVER w AS prev_date, lag(day_modal) OVER w AS prev_modal FROM d
+  WINDOW w AS (PARTITION BY state_name, market_name, product_name, variety ORDER BY date_of_pricing)
+)
+SELECT *, day_modal - prev_modal AS change,
+       CASE WHEN prev_modal <> 0 THEN (day_modal - prev_modal) / prev_modal END AS pct_change
+FROM p
+"""
+
+MODAL_PRICE_MOVING_AVERAGE_SQL = """
+WITH d AS (
+  SELECT state_name, market_name, product_name, date_of_pricing, avg(CAST(modal_price AS DOUBLE)) AS day_modal
+  FROM ({latest})
+  WHERE state_name IS NOT NULL AND market_name IS NOT NULL AND product_name IS NOT NULL
+    AND date_of_pricing IS NOT NULL AND modal_price IS NOT NULL
+  GROUP BY ALL
+)
+SELECT a.state_name, a.market_name, a.product_name, a.date_of_pricing, a.day_modal,
+       avg(b.day_modal) AS ma_7d, CAST(count(*) AS INTEGER) AS days_in_window
+FROM d a JOIN d b ON a.state_name = b.state_name AND a.market_name = b.market_name
+  AND a.product_name = b.product_name AND b.date_of_pricing BETWEEN a.date_of_pricing - 6 AND a.date_of_pricing
+GROUP BY a.state_name, a.market_name, a.product_name, a.date_of_pricing, a.day_modal
+"""
+
+MARKET_PRICE_RANK_SQL = """
+WITH m AS (
+  SELECT date_of_pricing, product_name, state_name, market_name, avg(CAST(modal_price AS DOUBLE)) AS day_modal
+  FROM ({latest})
+  WHERE date_of_pricing IS NOT NULL AND product_name IS NOT NULL AND state_name IS NOT NULL
+    AND market_name IS NOT NULL AND modal_price IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY date_of_pricing, product_name ORDER BY day_modal DESC)
+               AS INTEGER) AS price_rank,
+       count(*) OVER (PARTITION BY date_of_pricing, product_name) AS markets_quoting
+FROM m
+"""
+
+PRICE_VOLATILITY_SQL = """
+SELECT state_name, market_name, product_name, count(*) AS n, avg(CAST(modal_price AS DOUBLE)) AS mean_modal,
+       stddev_samp(CAST(modal_price AS DOUBLE)) AS stddev_modal,
+       CASE WHEN avg(CAST(modal_price AS DOUBLE)) <> 0
+            THEN stddev_samp(CAST(modal_price AS DOUBLE)) / avg(CAST(modal_price AS DOUBLE)) END AS cv
+FROM ({latest})
+WHERE state_name IS NOT NULL AND market_name IS NOT NULL AND product_name IS NOT NULL AND modal_price IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MARKET_ACTIVITY_SQL = """
+SELECT state_name, market_name, count(*) AS quotes, count(DISTINCT date_of_pricing) AS trading_days,
+       count(DISTINCT product_name) AS products, min(date_of_pricing) AS first_date,
+       max(date_of_pricing) AS last_date
+FROM ({latest}) WHERE state_name IS NOT NULL AND market_name IS NOT NULL GROUP BY ALL
+"""
+
+PRICE_SPREAD_SQL = """
+SELECT product_name, CAST(date_trunc('month', date_of_pricing) AS DATE) AS month, count(*) AS n,
+       avg(CAST(maximum_price - minimum_price AS DOUBLE) / CAST(modal_price AS DOUBLE)) AS avg_spread_ratio
+FROM ({latest})
+WHERE product_name IS NOT NULL AND date_of_pricing IS NOT NULL AND minimum_price IS NOT NULL
+  AND maximum_price IS NOT NULL AND modal_price IS NOT NULL AND modal_price > 0
+GROUP BY ALL
+"""
+
+PRODUCT_SEASONALITY_SQL = """
+WITH r AS (
+  SELECT product_name, CAST(date_trunc('month', date_of_pricing) AS DATE) AS month,
+         CAST(modal_price AS DOUBLE) AS m
+  FROM ({latest})
+  WHERE product_name IS NOT NULL AND date_of_pricing IS NOT NULL AND modal_price IS NOT NULL
+), p AS (SELECT product_name, avg(m) AS period_avg FROM r GROUP BY ALL)
+SELECT r.product_name, month, count(*) AS rows, avg(m) AS month_avg, any_value(period_avg) AS period_avg,
+       CASE WHEN any_value(period_avg) <> 0 THEN avg(m) / any_value(period_avg) END AS seasonal_index
+FROM r JOIN p USING (product_name) GROUP BY r.product_name, month
+"""
+
+PRICE_INCONSISTENCIES_SQL = """
+SELECT * FROM (
+  SELECT row_id, date_of_pricing, market_name, product_name, minimum_price, maximum_price, modal_price,
+         list_filter([CASE WHEN minimum_price > maximum_price THEN 'min_above_max' END,
+                      CASE WHEN modal_price < minimum_price THEN 'modal_below_min' END,
+                      CASE WHEN modal_price > maximum_price THEN 'modal_above_max' END], lambda x: x IS NOT NULL)
+           AS issues
+  FROM ({latest})
+  WHERE minimum_price IS NOT NULL AND maximum_price IS NOT NULL AND modal_price IS NOT NULL
+) WHERE len(issues) > 0
+"""
+
+PRODUCT_GROUP_CHANGES_SQL = """
+SELECT * FROM (
+  SELECT *, count(*) OVER (PARTITION BY product_name) AS groups FROM (
+    SELECT product_name, productgroup_name, count(*) AS rows, min(date_of_pricing) AS first_date,
+           max(date_of_pricing) AS last_date
+    FROM ({latest}) WHERE product_name IS NOT NULL AND productgroup_name IS NOT NULL GROUP BY ALL
+  )
+) WHERE groups >= 2
+"""
+
+FILE_LOAD_REPORT_SQL = """
+SELECT source_file_name,
+       CAST(try_strptime(regexp_extract(source_file_name, '([0-9]{8})', 1), '%m%d%Y') AS DATE) AS file_date,
+       count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM price_feed q WHERE q.source_file_name = f.source_file_name))
+         AS distinct_rows,
+       count(DISTINCT row_id) AS distinct_row_ids, min(source_file_load_date) AS first_load,
+       max(source_file_load_date) AS last_load, count(*) FILTER (WHERE source_file_load_date IS NULL) AS null_loads
+FROM price_feed f GROUP BY source_file_name
+"""
+
+LATE_FILES_REPORT_SQL = """
+SELECT * FROM (
+  SELECT source_file_name, any_value(file_date) AS file_date, min(source_file_load_date) AS first_load,
+         CAST(CAST(min(source_file_load_date) AS DATE) - any_value(file_date) AS INTEGER) AS days_late,
+         count(*) FILTER (WHERE date_of_pricing < file_date) AS backdated_rows
+  FROM (SELECT *, CAST(try_strptime(regexp_extract(source_file_name, '([0-9]{8})', 1), '%m%d%Y') AS DATE)
+                    AS file_date FROM ({typed}))
+  GROUP BY source_file_name
+) WHERE first_load IS NOT NULL AND (days_late > 2 OR backdated_rows > 0)
+"""
+
+MARKET_NAME_VARIANTS_SQL = """
+SELECT normalized_name, list_sort(list(market_name)) AS variants, sum(n) AS rows FROM (
+  SELECT lower(regexp_replace(regexp_replace(market_name, '\\s+', ' ', 'g'), '^ | $', '', 'g'))
+           AS normalized_name, market_name, count(*) AS n
+  FROM price_feed WHERE market_name IS NOT NULL GROUP BY market_name
+) GROUP BY normalized_name HAVING count(*) >= 2
+"""

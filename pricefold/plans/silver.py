@@ -165,3 +165,33 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     done = [n.split("=", 1)[1] for n in names if n.startswith("version=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
     return sorted(done)
+
+
+# Reference SQL (DuckDB dialect); ``{typed}``, ``{latest}`` and ``{silver_mark}`` are filled in by the caller.
+RUN_TS_SQL = "TIMESTAMPTZ '2024-02-01 00:00:00+00'"
+
+LOAD_SILVER_SQL = """
+SELECT date_of_pricing, row_id, state_name, market_name, productgroup_name, product_name, variety, origin,
+       arrival_in_tonnes, minimum_price, maximum_price, modal_price, source_file_load_date,
+       {run_ts} AS lakehouse_inserted_date, {run_ts} AS lakehouse_updated_date
+FROM ({typed}) WHERE source_file_load_date > {silver_mark}
+"""
+
+VALIDATE_PRICES_SQL = """
+SELECT * FROM (
+  SELECT r_date_of_pricing AS date_of_pricing, r_row_id AS row_id, r_state_name AS state_name,
+         r_market_name AS market_name, r_productgroup_name AS productgroup_name, r_product_name AS product_name,
+         r_variety AS variety, r_origin AS origin, r_arrival_in_tonnes AS arrival_in_tonnes,
+         r_minimum_price AS minimum_price, r_maximum_price AS maximum_price, r_modal_price AS modal_price,
+         source_file_load_date, source_file_name,
+         list_filter([
+           CASE WHEN r_date_of_pricing IS NOT NULL AND date_of_pricing IS NULL THEN 'date_of_pricing' END,
+           CASE WHEN r_row_id IS NOT NULL AND row_id IS NULL THEN 'row_id' END,
+           CASE WHEN r_arrival_in_tonnes IS NOT NULL AND arrival_in_tonnes IS NULL THEN 'arrival_in_tonnes' END,
+           CASE WHEN r_minimum_price IS NOT NULL AND minimum_price IS NULL THEN 'minimum_price' END,
+           CASE WHEN r_maximum_price IS NOT NULL AND maximum_price IS NULL THEN 'maximum_price' END,
+           CASE WHEN r_modal_price IS NOT NULL AND modal_price IS NULL THEN 'modal_price' END],
+         lambda x: x IS NOT NULL) AS failed_fields
+  FROM ({typed})
+) WHERE len(failed_fields) > 0
+"""

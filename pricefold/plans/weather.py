@@ -70,3 +70,40 @@ def weather_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("rainfall").alias("total_rainfall"),
         F.count(F.when(F.col("rainfall") > 0, 1)).alias("rainy_days"),
     )
+
+
+# Reference SQL (DuckDB dialect); ``{weather}`` is the flattened weather rows.
+WEATHER_COVERAGE_SQL = """
+SELECT r.market_name, r.requested_latitude, r.requested_longitude, r.responses,
+       coalesce(f.days, 0) AS days, coalesce(f.missing_max, 0) AS missing_max,
+       coalesce(f.missing_min, 0) AS missing_min, coalesce(f.missing_rain, 0) AS missing_rain,
+       f.first_date, f.last_date
+FROM (SELECT marketName AS market_name, requested_latitude, requested_longitude, count(*) AS responses
+      FROM weather_responses GROUP BY ALL) r
+LEFT JOIN (SELECT market_name, requested_latitude, requested_longitude, count(*) AS days,
+                  count(*) FILTER (WHERE max_temperature IS NULL) AS missing_max,
+                  count(*) FILTER (WHERE min_temperature IS NULL) AS missing_min,
+                  count(*) FILTER (WHERE rainfall IS NULL) AS missing_rain,
+                  min(weather_date) AS first_date, max(weather_date) AS last_date
+           FROM ({weather}) GROUP BY ALL) f
+  ON r.market_name IS NOT DISTINCT FROM f.market_name
+ AND r.requested_latitude IS NOT DISTINCT FROM f.requested_latitude
+ AND r.requested_longitude IS NOT DISTINCT FROM f.requested_longitude
+"""
+
+WEATHER_EXTREMES_SQL = """
+SELECT market_name, requested_latitude, requested_longitude,
+       arg_max(weather_date, (max_temperature, -epoch(weather_date)))
+         FILTER (WHERE max_temperature IS NOT NULL) AS hottest_date,
+       max(max_temperature) AS hottest_temperature,
+       arg_max(weather_date, (rainfall, -epoch(weather_date))) FILTER (WHERE rainfall IS NOT NULL) AS wettest_date,
+       max(rainfall) AS wettest_rainfall
+FROM ({weather}) WHERE weather_date IS NOT NULL GROUP BY ALL
+"""
+
+WEATHER_MONTHLY_CLIMATE_SQL = """
+SELECT market_name, requested_latitude, requested_longitude, CAST(date_trunc('month', weather_date) AS DATE) AS month,
+       count(*) AS days, avg(max_temperature) AS avg_max_temperature, avg(min_temperature) AS avg_min_temperature,
+       sum(rainfall) AS total_rainfall, count(*) FILTER (WHERE rainfall > 0) AS rainy_days
+FROM ({weather}) WHERE weather_date IS NOT NULL GROUP BY ALL
+"""
