@@ -8,7 +8,7 @@ fills them in, giving one statement over views named after the stored tables.
 from __future__ import annotations
 
 from pricefold import config
-from pricefold.plans import dimensions, facts, features, geo, inputs, reports, silver, weather
+from pricefold.plans import dimensions, facts, features, geo, ingest, inputs, reports, silver, streams, weather
 
 RUN_TS = silver.RUN_TS_SQL
 
@@ -103,6 +103,18 @@ def reference_sql() -> dict[str, str]:
         "rain_effect": render(features.RAIN_EFFECT_SQL, features=features_sql),
         "weather_price_correlation": render(features.WEATHER_PRICE_CORRELATION_SQL, features=features_sql),
     }
+    out.update({
+        "next_source_date": ingest.NEXT_SOURCE_DATE_SQL,
+        "process_marks": ingest.PROCESS_MARKS_SQL,
+        "ingest_prices": render(ingest.LANDED_FILES_SQL, run_ts=RUN_TS, next_source_date=ingest.NEXT_SOURCE_DATE_SQL,
+                                last_date="n.next_file_date"),
+        "backfill_prices": render(ingest.LANDED_FILES_SQL, run_ts=RUN_TS,
+                                  next_source_date=ingest.NEXT_SOURCE_DATE_SQL, last_date="DATE '2024-01-10'"),
+        "snapshot_reference_table": ingest.SNAPSHOT_NATION_SQL,
+        "stream_silver_prices": _full(streams.STREAM_SILVER_PRICES_SQL),
+        "stream_daily_product_prices": _full(streams.STREAM_DAILY_PRODUCT_PRICES_SQL),
+        "stream_price_features": render(streams.STREAM_PRICE_FEATURES_SQL, features=features_sql),
+    })
     for name in ["daily_product_prices", "monthly_market_prices", "arrivals_rollup", "top_markets_by_arrival",
                  "price_change_day_over_day", "modal_price_moving_average", "market_price_rank",
                  "price_volatility", "market_activity", "price_spread", "product_seasonality",
