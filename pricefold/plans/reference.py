@@ -95,6 +95,7 @@ def reference_sql() -> dict[str, str]:
         "unmatched_price_places": _full(geo.UNMATCHED_PRICE_PLACES_SQL, {"price_markets": price_markets}),
         "place_match_fanout": _full(geo.PLACE_MATCH_FANOUT_SQL, {"price_markets": price_markets}),
         "flatten_weather": inputs.FLAT_WEATHER_SQL,
+        "weather_requests": _full(weather.WEATHER_REQUESTS_SQL),
         "weather_coverage": _full(weather.WEATHER_COVERAGE_SQL),
         "weather_extremes": _full(weather.WEATHER_EXTREMES_SQL),
         "weather_monthly_climate": _full(weather.WEATHER_MONTHLY_CLIMATE_SQL),

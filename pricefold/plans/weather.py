@@ -73,6 +73,15 @@ def weather_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect); ``{weather}`` is the flattened weather rows.
+WEATHER_REQUESTS_SQL = """
+SELECT market_name, latitude, longitude,
+       'latitude=' || CAST(latitude AS VARCHAR) || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&start_date=2023-01-01&end_date=2023-12-31&daily=temperature_2m_max,temperature_2m_min,rain_sum'
+         AS request_query
+FROM (SELECT DISTINCT market_name, latitude, longitude FROM ({places})
+      WHERE market_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+"""
+
 WEATHER_COVERAGE_SQL = """
 SELECT r.market_name, r.requested_latitude, r.requested_longitude, r.responses,
        coalesce(f.days, 0) AS days, coalesce(f.missing_max, 0) AS missing_max,
