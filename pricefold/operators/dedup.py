@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefold import schemas
-from pricefold.functions.cleanse import typed_price_columns
+from pricefold.functions.cleanse import parse_row_id, typed_price_columns
 
 TYPED_FIELDS = schemas.RAW_PRICE_FIELDS
 
@@ -55,19 +55,23 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def latest_rows_with_order(raw: DataFrame) -> DataFrame:
-    """Like :func:`latest_price_rows` but keeping the winner's raw text as ``r_*`` columns."""
-    typed = typed_price_columns()
-    payload = [typed[f].alias("t_" + f) for f in TYPED_FIELDS if f != "row_id"]
+    """Like :func:`latest_price_rows` but keeping the winner's raw text as ``r_*`` columns.
+
+    Only the key is typed before the shuffle; the winner's other fields are
+    typed after the aggregation, from its raw text, so the shuffle carries each
+    version's text once and typing runs once per row id.
+    """
     version = F.struct(
         F.col("source_file_load_date").alias("load"),
         *[F.col(f).alias("r_" + f) for f in TYPED_FIELDS],
-        *payload,
         F.col("source_file_name").alias("file"),
     )
-    keyed = raw.select(typed["row_id"].alias("row_id"), version.alias("v")).where(F.col("row_id").isNotNull())
+    keyed = raw.select(parse_row_id(F.col("row_id")).alias("row_id"), version.alias("v")).where(
+        F.col("row_id").isNotNull())
     best = keyed.groupBy("row_id").agg(F.max("v").alias("v"), F.count(F.lit(1)).alias("copies"))
+    typed = typed_price_columns(prefix="v.r_")
     return best.select(
-        *[F.col("row_id") if f == "row_id" else F.col("v.t_" + f).alias(f) for f in TYPED_FIELDS],
+        *[F.col("row_id") if f == "row_id" else typed[f].alias(f) for f in TYPED_FIELDS],
         F.col("v.load").alias("source_file_load_date"),
         F.col("v.file").alias("source_file_name"),
         *[F.col("v.r_" + f).alias("r_" + f) for f in TYPED_FIELDS],

@@ -24,22 +24,30 @@ def _order(cols: list[str]) -> list[Column]:
 
 
 def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, offset: int | Column = 0,
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``key_col`` numbering the rows of ``df`` densely in ascending ``order_cols`` (NULL first)."""
+                      partitions: int | None = None, group_col: str | None = None) -> DataFrame:
+    """Add ``key_col`` numbering the rows of ``df`` densely in ascending ``order_cols`` (NULL first).
+
+    With ``group_col`` each group is numbered separately (``offset`` may then be
+    a column, e.g. a per-group starting key).
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_order(order_cols)).sortWithinPartitions(*_order(order_cols))
+    groups = [group_col] if group_col else []
+    order = _order(groups + order_cols)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
-    with_part = ranged.withColumn("_pid", F.shiftright("_mid", _ROW_BITS))
-    counts = with_part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    with_part = ranged.withColumns({"_pid": F.shiftright("_mid", _ROW_BITS), "_local": local})
+    # One row per (partition, group): bounded by partitions x groups, so broadcasting it is safe.
+    counts = with_part.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_pid", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
+    key = offset_col + F.col("_start") + (F.col("_local") - F.col("_first")) + 1
     return (
-        with_part.join(F.broadcast(starts), "_pid")
-        .withColumn(key_col, (offset_col + F.col("_start") + local + 1).cast("long"))
-        .drop("_mid", "_pid", "_start")
+        with_part.join(F.broadcast(starts), ["_pid", *groups])
+        .withColumn(key_col, key.cast("long"))
+        .drop("_mid", "_pid", "_local", "_first", "_start")
     )
 
 
@@ -63,13 +71,36 @@ def grow_dimension(existing: DataFrame, batch: DataFrame, name_col: str, key_col
     return existing.select(name_col, key_col, "lakehouse_inserted_date", "lakehouse_updated_date").unionByName(added)
 
 
-def rebuild_dimension(batch: DataFrame, name_col: str, key_col: str, run_ts: dt.datetime) -> DataFrame:
-    """A dimension built from empty over the distinct non-null names of ``batch``."""
-    names = batch.select(name_col).where(F.col(name_col).isNotNull()).distinct()
+def grow_dimensions(existing: dict[str, tuple[DataFrame, str, str]], batch: DataFrame,
+                    run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """Several insert-only dimensions loaded from one batch in a single pass.
+
+    ``existing`` maps a dimension name to (its rows, name column, key column).
+    The batch is scanned once: every row yields a (dimension, name) pair per
+    dimension, pairs are deduplicated with one shuffle, new pairs are found with
+    one anti-join and numbered per dimension in one keyed pass.
+    """
+    pairs = batch.select(F.explode(F.array(*[
+        F.struct(F.lit(which).alias("_dim"), F.col(name_col).alias("_name"))
+        for which, (_, name_col, _) in existing.items()
+    ])).alias("_p")).select("_p._dim", "_p._name").where(F.col("_name").isNotNull()).distinct()
+    known = None
+    for which, (dim, name_col, _) in existing.items():
+        part = dim.select(F.lit(which).alias("_dim"), F.col(name_col).alias("_name"))
+        known = part if known is None else known.unionByName(part)
+    new = pairs.join(known, ["_dim", "_name"], "left_anti")
+    maxima = {which: max_key(dim, key_col) for which, (dim, _, key_col) in existing.items()}
+    offsets = F.create_map(*[x for which, m in maxima.items() for x in (F.lit(which), F.lit(m))])
+    keyed = assign_dense_keys(new, ["_name"], "_key", offsets[F.col("_dim")], group_col="_dim")
     ts = F.lit(run_ts).cast("timestamp")
-    return assign_dense_keys(names, [name_col], key_col).select(
-        name_col, key_col, ts.alias("lakehouse_inserted_date"), ts.alias("lakehouse_updated_date")
-    )
+    out = {}
+    for which, (dim, name_col, key_col) in existing.items():
+        added = keyed.where(F.col("_dim") == which).select(
+            F.col("_name").alias(name_col), F.col("_key").alias(key_col),
+            ts.alias("lakehouse_inserted_date"), ts.alias("lakehouse_updated_date"))
+        out[which] = dim.select(name_col, key_col, "lakehouse_inserted_date", "lakehouse_updated_date").unionByName(
+            added)
+    return out
 
 
 def date_dimension(spark, start: dt.date, end: dt.date, run_ts: dt.datetime) -> DataFrame:

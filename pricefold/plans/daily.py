@@ -73,9 +73,9 @@ def load_dimensions(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -
     rows, _, high = _batch(spark, lake, config.PROCESS_DIMENSIONS)
     if high is None:
         return
-    for which, (_, name_col, key_col) in NAME_DIMENSIONS.items():
-        current = files.read_latest(spark, lake.dimension(which))
-        grown = keys.grow_dimension(current, rows, name_col, key_col, run_ts)
+    existing = {which: (files.read_latest(spark, lake.dimension(which)), name_col, key_col)
+                for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
+    for which, grown in keys.grow_dimensions(existing, rows, run_ts).items():
         files.write_version(grown, lake.dimension(which), silver.batch_id(high))
     runlog.append(spark, lake.run_log, [(config.PROCESS_DIMENSIONS, None, config.STATUS_COMPLETED, high)])
 

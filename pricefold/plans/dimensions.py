@@ -28,6 +28,15 @@ def _grow(spark: SparkSession, folder: str, which: str, run_ts: dt.datetime) ->
     return keys.grow_dimension(read_table(spark, folder, table), batch, name_col, key_col, run_ts)
 
 
+def name_dimensions(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS
+                    ) -> dict[str, DataFrame]:
+    """The state, market and variety dimensions after this run's load, computed in one pass."""
+    batch = inputs.batch_after_mark(spark, folder, config.PROCESS_DIMENSIONS)
+    existing = {which: (read_table(spark, folder, table), name_col, key_col)
+                for which, (table, name_col, key_col) in NAME_DIMENSIONS.items()}
+    return keys.grow_dimensions(existing, batch, run_ts)
+
+
 def dim_state(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """The state dimension after adding the states first seen in the new price rows."""
     return _grow(spark, folder, "state", run_ts)
@@ -166,10 +175,9 @@ def dimension_violations(state: DataFrame, market: DataFrame, variety: DataFrame
 
 def check_dimensions(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Violations found in the dimensions after a load; correct dimensions give no rows."""
-    return dimension_violations(
-        dim_state(spark, folder, run_ts), dim_market(spark, folder, run_ts),
-        dim_variety(spark, folder, run_ts), dim_product_scd2(spark, folder, run_ts),
-    )
+    dims = name_dimensions(spark, folder, run_ts)
+    return dimension_violations(dims["state"], dims["market"], dims["variety"],
+                                dim_product_scd2(spark, folder, run_ts))
 
 
 def assert_dimensions(violations: DataFrame) -> None:

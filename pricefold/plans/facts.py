@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold import config
+from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
 from pricefold.operators import keys
 from pricefold.operators.star import lookup_keys
@@ -19,11 +19,10 @@ KEY_COLUMNS = ["date_id", "state_id", "market_id", "product_id", "variety_id"]
 def fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Fact rows of the price rows loaded after the fact mark, keyed by this run's dimensions."""
     batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT))
+    dims = dimensions.name_dimensions(spark, folder, run_ts)
     return lookup_keys(
-        batch, (config.CALENDAR_START, config.CALENDAR_END),
-        dimensions.dim_state(spark, folder, run_ts), dimensions.dim_market(spark, folder, run_ts),
-        dimensions.dim_variety(spark, folder, run_ts), dimensions.dim_product_scd2(spark, folder, run_ts),
-        run_ts,
+        batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"], dims["variety"],
+        dimensions.dim_product_scd2(spark, folder, run_ts), run_ts,
     )
 
 
@@ -58,10 +57,11 @@ def daily_market_summary(fact: DataFrame, calendar: DataFrame, market: DataFrame
 def fact_daily_market_summary(spark: SparkSession, folder: str,
                               run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Daily prices per market read from the star schema of this run."""
-    return daily_market_summary(
-        fact_prices(spark, folder, run_ts), dimensions.dim_date(spark, run_ts=run_ts),
-        dimensions.dim_market(spark, folder, run_ts),
-    )
+    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT))
+    dims = dimensions.name_dimensions(spark, folder, run_ts)
+    fact = lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
+                       dims["variety"], dimensions.dim_product_scd2(spark, folder, run_ts), run_ts)
+    return daily_market_summary(fact, dimensions.dim_date(spark, run_ts=run_ts), dims["market"])
 
 
 def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
@@ -69,13 +69,11 @@ def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime =
     raw = inputs.price_feed(spark, folder)
     batch = type_prices(raw.where(F.col("source_file_load_date").isNotNull()))
     products = dimensions.product_history_replay(spark, folder)
-    return lookup_keys(
-        batch, (config.CALENDAR_START, config.CALENDAR_END),
-        keys.rebuild_dimension(batch, "state_name", "state_id", run_ts),
-        keys.rebuild_dimension(batch, "market_name", "market_id", run_ts),
-        keys.rebuild_dimension(batch, "variety", "variety_id", run_ts),
-        products, run_ts,
-    )
+    empty = {which: (spark.createDataFrame([], schemas.dimension_schema(name_col, key_col)), name_col, key_col)
+             for which, (_, name_col, key_col) in dimensions.NAME_DIMENSIONS.items()}
+    dims = keys.grow_dimensions(empty, batch, run_ts)
+    return lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
+                       dims["variety"], products, run_ts)
 
 
 # Reference SQL (DuckDB dialect).  Placeholders: ``{typed}``, ``{fact_mark}``,
