@@ -69,7 +69,7 @@ def _close(a, b) -> bool:
 def assert_same(df, con, sql):
     columns = df.columns
     a = _rows(df.toArrow(), columns)
-    b = _rows(con.sql(sql).fetch_arrow_table(), columns)
+    b = _rows(con.sql(sql).to_arrow_table(), columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         assert _close(x, y), f"first difference at sorted row {i}:\n spark     {x}\n reference {y}"
