@@ -66,9 +66,38 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _fast_equal(con, spark_table, sql, columns) -> bool:
+    """Multiset equality computed by DuckDB, doubles rounded to 6 decimals; False means "look closer"."""
+    import pyarrow as pa
+
+    def projected(rel_name: str, types) -> str:
+        out = []
+        for c, t in zip(columns, types):
+            q = '"' + c + '"'
+            out.append(f"round({q}, 6) AS {q}" if pa.types.is_floating(t) else q)
+        return f"SELECT {', '.join(out)} FROM {rel_name}"
+
+    con.register("_spark_result", spark_table)
+    ref = con.sql(sql).to_arrow_table().select(columns)
+    con.register("_reference_result", ref)
+    types = [spark_table.schema.field(c).type for c in columns]
+    a, b = projected("_spark_result", types), projected("_reference_result", types)
+    diff = con.sql(f"SELECT (SELECT count(*) FROM ({a} EXCEPT ALL {b})) + (SELECT count(*) FROM ({b} EXCEPT ALL {a}))")
+    same = diff.fetchall()[0][0] == 0 and spark_table.num_rows == ref.num_rows
+    con.unregister("_spark_result")
+    con.unregister("_reference_result")
+    return same
+
+
 def assert_same(df, con, sql):
     columns = df.columns
-    a = _rows(df.toArrow(), columns)
+    spark_table = df.toArrow()
+    try:
+        if _fast_equal(con, spark_table, sql, columns):
+            return
+    except Exception:  # type combinations DuckDB cannot compare fall through to the exact check
+        pass
+    a = _rows(spark_table, columns)
     b = _rows(con.sql(sql).to_arrow_table(), columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
