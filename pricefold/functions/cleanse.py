@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 
 from pricefold import schemas
 
-_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Characters a value may contain; the cast then checks the syntax.  A character-set
+# test is cheaper than a regular expression and rejects what the casts would
+# otherwise accept beyond the rules (non-ASCII digits, tabs and other white space).
+_INTEGER_CHARS = "0123456789+-"
+_NUMBER_CHARS = "0123456789+-.eE"
+
+
+def _only(c: Column, chars: str) -> Column:
+    return F.translate(c, chars, "") == ""
 
 
 def _trim_spaces(c: Column) -> Column:
@@ -32,25 +37,29 @@ def _trim_spaces(c: Column) -> Column:
 
 
 def parse_pricing_date(c: Column) -> Column:
-    """``dd/MM/yyyy`` text to a date; anything else (or an impossible day) is NULL."""
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, "dd/MM/yyyy"))
+    """``dd/MM/yyyy`` text to a date; anything else (or an impossible day) is NULL.
+
+    The pattern parses strictly (two-digit day and month, ASCII digits only), so
+    with the length fixed at ten characters nothing but ``dd/MM/yyyy`` types.
+    """
+    return F.when(F.length(c) == 10, F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def parse_iso_date(c: Column) -> Column:
-    """``yyyy-MM-dd`` text to a date, else NULL."""
-    return F.when(c.rlike(_ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    """``yyyy-MM-dd`` text to a date, else NULL (strict pattern, length fixed at ten)."""
+    return F.when(F.length(c) == 10, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_row_id(c: Column) -> Column:
     """Integer text within 64 bits to bigint, else NULL."""
     t = _trim_spaces(c)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    return F.when(_only(t, _INTEGER_CHARS), t.try_cast("bigint"))
 
 
 def parse_decimal(c: Column, precision: int, scale: int = 2) -> Column:
     """Decimal text to ``decimal(precision, scale)`` rounded half up, else NULL."""
     t = _trim_spaces(c)
-    return F.when(t.rlike(_NUMBER_TEXT), t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(_only(t, _NUMBER_CHARS), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def typed_price_columns(prefix: str = "") -> dict[str, Column]:

@@ -13,13 +13,13 @@ from pricefold.operators.dedup import latest_price_rows
 from pricefold.operators.nested import flatten_geocodes, flatten_weather
 from pricefold.sources import runlog
 from pricefold.sources.tables import (GEOCODE_RESPONSES, PRICE_FEED, RUN_LOG, WEATHER_RESPONSES,
-                                      read_table)
+                                      read_table, spread)
 
 RAW_COLUMNS = schemas.RAW_PRICE_FIELDS + ["source_file_load_date", "source_file_name"]
 
 
 def price_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PRICE_FEED).select(*RAW_COLUMNS)
+    return spread(read_table(spark, folder, PRICE_FEED).select(*RAW_COLUMNS))
 
 
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten_weather(read_table(spark, folder, WEATHER_RESPONSES))
+    return flatten_weather(spread(read_table(spark, folder, WEATHER_RESPONSES)))
 
 
 def weather_responses(spark: SparkSession, folder: str) -> DataFrame:
