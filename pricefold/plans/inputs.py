@@ -19,7 +19,7 @@ RAW_COLUMNS = schemas.RAW_PRICE_FIELDS + ["source_file_load_date", "source_file_
 
 
 def price_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, PRICE_FEED).select(*RAW_COLUMNS))
+    return read_table(spark, folder, PRICE_FEED).select(*RAW_COLUMNS)
 
 
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,8 @@ def batch_after_mark(spark: SparkSession, folder: str, process: str) -> DataFram
 def typed_loaded_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every price row with a load time, typed (the price side of the feature table)."""
     raw = price_feed(spark, folder).where(F.col("source_file_load_date").isNotNull())
-    return type_prices(raw, keep=["source_file_load_date", "source_file_name"])
+    # Every field is typed before the first shuffle here, so spread an unsplittable scan first.
+    return type_prices(spread(raw), keep=["source_file_load_date", "source_file_name"])
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
