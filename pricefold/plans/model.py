@@ -1,11 +1,15 @@
 """A price model trained on the feature table.
 
 Prices are multiplicative in their drivers (a product's level times a
-market's premium, and so on), so the model is a linear regression on the log
-modal price over one-hot product, market, state, variety and origin plus the
-day's weather and arrivals.  It is fitted with Spark ML's normal-equation
-solver, which aggregates the Gram matrix across partitions in one pass; the
-feature count is bounded by the category counts, not by the row count.
+market's premium, and so on), so the model is additive in the log modal
+price: an overall mean, one effect per value of each category (product,
+market, state, variety, origin) and a linear term in the day's weather and
+arrivals.  Category effects are fitted by backfitting: each pass sets a
+category's effects to the shrunk mean residual of its rows, which is one
+grouped aggregation (partial aggregation absorbs hot values) and one join.
+Effects are tables, never driver-side vectors, so the model grows with the
+number of distinct values without limit; only the three numeric
+coefficients come from Spark ML's linear regression.
 
 Each price row appears once per matching place and weather series in the
 feature table, so rows are first reduced to one per row id (weather averaged)
@@ -16,11 +20,11 @@ scored; predictions are per distinct test row id.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold import config
@@ -28,6 +32,8 @@ from pricefold.plans import features
 
 CATEGORIES = ["product_name", "market_name", "state_name", "variety", "origin"]
 NUMERIC = ["max_temperature", "daily_rainfall", "arrival"]
+SHRINK = 0.5
+PASSES = 4
 
 
 def model_rows(feature_rows: DataFrame) -> DataFrame:
@@ -43,31 +49,70 @@ def model_rows(feature_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline() -> Pipeline:
-    indexed = [f"{c}_ix" for c in CATEGORIES]
-    onehot = [f"{c}_oh" for c in CATEGORIES]
-    return Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-        VectorAssembler(inputCols=onehot + NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="log_prediction",
-                         solver="normal", regParam=0.01, elasticNetParam=0.0),
-    ])
-
-
 def _labelled(rows: DataFrame) -> DataFrame:
-    """Category values as non-empty labels (NULL and empty text are categories of their own)."""
+    """Category values as non-null labels, so NULL is a category of its own and joins are plain equi-joins."""
     return rows.withColumns({c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null")) for c in CATEGORIES})
 
 
-def train(rows: DataFrame) -> PipelineModel:
-    training = rows.where(F.col("modal_price") > 0).withColumn("log_price", F.log("modal_price"))
-    return build_pipeline().fit(_labelled(training))
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(_labelled(rows))
-    return scored.select("row_id", F.exp("log_prediction").alias("predicted_modal_price"))
+def _effect(c: str) -> str:
+    return f"effect_{c}"
+
+
+class AdditivePriceModel:
+    """Fitted model: mean log price, category effect tables, numeric regression."""
+
+    def __init__(self, mean: float, effects: dict[str, DataFrame], numeric: LinearRegressionModel):
+        self.mean, self.effects, self.numeric = mean, effects, numeric
+
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
+        out = _labelled(rows)
+        for c in CATEGORIES:
+            out = out.join(self.effects[c], c, "left").withColumn(_effect(c), F.coalesce(_effect(c), F.lit(0.0)))
+        return out
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        scored = self.numeric.transform(
+            VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(self._with_effects(rows)))
+        log_price = F.lit(self.mean) + sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0)) + F.col("numeric_part")
+        return scored.select("row_id", F.exp(log_price).alias("predicted_modal_price"))
+
+    def save(self, path: str) -> None:
+        spark = self.effects[CATEGORIES[0]].sparkSession
+        for c, table in self.effects.items():
+            table.write.mode("overwrite").parquet(f"{path}/effects/{c}")
+        self.numeric.write().overwrite().save(f"{path}/numeric")
+        spark.createDataFrame([(json.dumps({"mean": self.mean, "categories": CATEGORIES, "numeric": NUMERIC}),)],
+                              "meta string").write.mode("overwrite").text(f"{path}/meta")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "AdditivePriceModel":
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        effects = {c: spark.read.parquet(f"{path}/effects/{c}") for c in meta["categories"]}
+        return AdditivePriceModel(meta["mean"], effects, LinearRegressionModel.load(f"{path}/numeric"))
+
+
+def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> AdditivePriceModel:
+    """Fit the additive log-price model on rows with a positive modal price."""
+    data = _labelled(rows.where(F.col("modal_price") > 0)).select(
+        "row_id", *CATEGORIES, *NUMERIC, F.log("modal_price").alias("y"))
+    mean = data.agg(F.avg("y")).first()[0]
+    work = data.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}).checkpoint()
+    effects: dict[str, DataFrame] = {}
+    for _ in range(passes):
+        for c in CATEGORIES:
+            others: Column = sum((F.col(_effect(o)) for o in CATEGORIES if o != c), F.lit(0.0))
+            residual = F.col("y") - F.lit(mean) - others
+            table = work.groupBy(c).agg((F.sum(residual) / (F.count(F.lit(1)) + shrink)).alias(_effect(c)))
+            effects[c] = table
+            work = work.drop(_effect(c)).join(table, c, "left")
+        work = work.checkpoint()
+    effects = {c: table.checkpoint() for c, table in effects.items()}
+    # The numeric drivers explain what the category effects leave.
+    left = F.col("y") - F.lit(mean) - sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0))
+    assembled = VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(work.withColumn("residual", left))
+    numeric = LinearRegression(featuresCol="numeric", labelCol="residual", predictionCol="numeric_part",
+                               regParam=0.01).fit(assembled)
+    return AdditivePriceModel(mean, effects, numeric)
 
 
 def price_model(spark: SparkSession, folder: str, test_from: dt.date = config.MODEL_TEST_FROM,
@@ -75,12 +120,10 @@ def price_model(spark: SparkSession, folder: str, test_from: dt.date = config.MO
     """Train on prices before ``test_from``, store the model, and predict each later row id."""
     from pricefold.session import work_dir
 
-    rows = model_rows(features.price_features(spark, folder))
-    rows = rows.checkpoint()
-    before = F.col("date_of_pricing") < F.lit(test_from)
-    model = train(rows.where(before))
-    model.write().overwrite().save(model_path or work_dir(spark, "price-model"))
-    return predict(model, rows.where(F.col("date_of_pricing") >= F.lit(test_from)))
+    rows = model_rows(features.price_features(spark, folder)).checkpoint()
+    model = train(rows.where(F.col("date_of_pricing") < F.lit(test_from)))
+    model.save(model_path or work_dir(spark, "price-model"))
+    return model.predict(rows.where(F.col("date_of_pricing") >= F.lit(test_from)))
 
 
 def mean_absolute_errors(spark: SparkSession, folder: str, predictions: DataFrame,
