@@ -89,7 +89,12 @@ def grow_dimensions(existing: dict[str, tuple[DataFrame, str, str]], batch: Data
         part = dim.select(F.lit(which).alias("_dim"), F.col(name_col).alias("_name"))
         known = part if known is None else known.unionByName(part)
     new = pairs.join(known, ["_dim", "_name"], "left_anti")
-    maxima = {which: max_key(dim, key_col) for which, (dim, _, key_col) in existing.items()}
+    # All highest keys in one small job (one row per dimension).
+    tops = None
+    for which, (dim, _, key_col) in existing.items():
+        top = dim.agg(F.lit(which).alias("_dim"), F.coalesce(F.max(key_col), F.lit(0)).cast("long").alias("_max"))
+        tops = top if tops is None else tops.unionByName(top)
+    maxima = {r["_dim"]: r["_max"] for r in tops.collect()}
     offsets = F.create_map(*[x for which, m in maxima.items() for x in (F.lit(which), F.lit(m))])
     keyed = assign_dense_keys(new, ["_name"], "_key", offsets[F.col("_dim")], group_col="_dim")
     ts = F.lit(run_ts).cast("timestamp")

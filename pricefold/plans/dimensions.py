@@ -28,10 +28,10 @@ def _grow(spark: SparkSession, folder: str, which: str, run_ts: dt.datetime) ->
     return keys.grow_dimension(read_table(spark, folder, table), batch, name_col, key_col, run_ts)
 
 
-def name_dimensions(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS
-                    ) -> dict[str, DataFrame]:
+def name_dimensions(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
+                    known_marks: dict[str, dt.datetime] | None = None) -> dict[str, DataFrame]:
     """The state, market and variety dimensions after this run's load, computed in one pass."""
-    batch = inputs.batch_after_mark(spark, folder, config.PROCESS_DIMENSIONS)
+    batch = inputs.batch_after_mark(spark, folder, config.PROCESS_DIMENSIONS, known_marks)
     existing = {which: (read_table(spark, folder, table), name_col, key_col)
                 for which, (table, name_col, key_col) in NAME_DIMENSIONS.items()}
     return keys.grow_dimensions(existing, batch, run_ts)
@@ -65,9 +65,10 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PRODUCT_HISTORY)
 
 
-def dim_product_scd2(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
+def dim_product_scd2(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
+                     known_marks: dict[str, dt.datetime] | None = None) -> DataFrame:
     """The product dimension after applying the batch loaded since the product mark."""
-    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_PRODUCT_SCD2))
+    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_PRODUCT_SCD2, known_marks))
     return scd2.apply_batch(product_history(spark, folder), scd2.batch_groups(batch), run_ts)
 
 
@@ -175,9 +176,10 @@ def dimension_violations(state: DataFrame, market: DataFrame, variety: DataFrame
 
 def check_dimensions(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Violations found in the dimensions after a load; correct dimensions give no rows."""
-    dims = name_dimensions(spark, folder, run_ts)
+    known = inputs.marks(spark, folder)
+    dims = name_dimensions(spark, folder, run_ts, known)
     return dimension_violations(dims["state"], dims["market"], dims["variety"],
-                                dim_product_scd2(spark, folder, run_ts))
+                                dim_product_scd2(spark, folder, run_ts, known))
 
 
 def assert_dimensions(violations: DataFrame) -> None:

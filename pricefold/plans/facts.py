@@ -18,12 +18,17 @@ KEY_COLUMNS = ["date_id", "state_id", "market_id", "product_id", "variety_id"]
 
 def fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Fact rows of the price rows loaded after the fact mark, keyed by this run's dimensions."""
-    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT))
-    dims = dimensions.name_dimensions(spark, folder, run_ts)
-    return lookup_keys(
-        batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"], dims["variety"],
-        dimensions.dim_product_scd2(spark, folder, run_ts), run_ts,
-    )
+    fact, _ = _fact_and_markets(spark, folder, run_ts)
+    return fact
+
+
+def _fact_and_markets(spark: SparkSession, folder: str, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    known = inputs.marks(spark, folder)
+    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT, known))
+    dims = dimensions.name_dimensions(spark, folder, run_ts, known)
+    fact = lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
+                       dims["variety"], dimensions.dim_product_scd2(spark, folder, run_ts, known), run_ts)
+    return fact, dims["market"]
 
 
 def key_misses(fact: DataFrame) -> DataFrame:
@@ -57,11 +62,8 @@ def daily_market_summary(fact: DataFrame, calendar: DataFrame, market: DataFrame
 def fact_daily_market_summary(spark: SparkSession, folder: str,
                               run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Daily prices per market read from the star schema of this run."""
-    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT))
-    dims = dimensions.name_dimensions(spark, folder, run_ts)
-    fact = lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
-                       dims["variety"], dimensions.dim_product_scd2(spark, folder, run_ts), run_ts)
-    return daily_market_summary(fact, dimensions.dim_date(spark, run_ts=run_ts), dims["market"])
+    fact, market = _fact_and_markets(spark, folder, run_ts)
+    return daily_market_summary(fact, dimensions.dim_date(spark, run_ts=run_ts), market)
 
 
 def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:

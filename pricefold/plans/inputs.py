@@ -31,12 +31,19 @@ def loaded_after(raw: DataFrame, mark: dt.datetime) -> DataFrame:
     return raw.where(F.col("source_file_load_date") > F.lit(mark).cast("timestamp"))
 
 
-def batch_after_mark(spark: SparkSession, folder: str, process: str) -> DataFrame:
+def batch_after_mark(spark: SparkSession, folder: str, process: str,
+                     known_marks: dict[str, dt.datetime] | None = None) -> DataFrame:
     """Raw rows loaded after the process's completed mark in the run log."""
-    mark = runlog.read_mark(run_log(spark, folder), process)
+    mark = known_marks[process] if known_marks else runlog.read_mark(run_log(spark, folder), process)
     return loaded_after(price_feed(spark, folder), mark)
 
 
+def marks(spark: SparkSession, folder: str) -> dict[str, dt.datetime]:
+    """Every table-load process's completed mark, read from the run log in one small job."""
+    processes = [config.PROCESS_SILVER, config.PROCESS_DIMENSIONS, config.PROCESS_PRODUCT_SCD2, config.PROCESS_FACT]
+    return runlog.read_marks(run_log(spark, folder), processes)
+
+
 def typed_loaded_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every price row with a load time, typed (the price side of the feature table)."""
     raw = price_feed(spark, folder).where(F.col("source_file_load_date").isNotNull())

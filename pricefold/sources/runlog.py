@@ -31,6 +31,14 @@ def read_mark(log: DataFrame, process: str) -> dt.datetime:
     return mark_column(log, process).first()["mark"]
 
 
+def read_marks(log: DataFrame, processes: list[str]) -> dict[str, dt.datetime]:
+    """Marks of several processes in one small job."""
+    done = log.where(F.col("process_name").isin(processes) & (F.col("process_status") == config.STATUS_COMPLETED))
+    found = {r["process_name"]: r["mark"] for r in done.groupBy("process_name").agg(
+        F.max("processed_table_datetime").alias("mark")).collect()}
+    return {p: found.get(p) or config.FLOOR_MARK for p in processes}
+
+
 def next_file_date(log: DataFrame, process: str = config.PROCESS_INGEST) -> DataFrame:
     """One-row frame: the day after the latest completed file date, else the first source date."""
     return _completed(log, process).agg(
