@@ -120,6 +120,6 @@ def reference_sql() -> dict[str, str]:
                  "price_change_day_over_day", "modal_price_moving_average", "market_price_rank",
                  "price_volatility", "market_activity", "price_spread", "product_seasonality",
                  "price_inconsistencies", "product_group_changes", "file_load_report", "late_files_report",
-                 "market_name_variants"]:
+                 "market_name_variants", "market_reporting_gaps"]:
         out[name] = _full(getattr(reports, name.upper() + "_SQL"))
     return out

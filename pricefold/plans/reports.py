@@ -206,6 +206,22 @@ def approx_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
         "product_name", "n", F.col("_q")[0].alias("median_modal"), F.col("_q")[1].alias("p90_modal"))
 
 
+def market_reporting_gaps(spark: SparkSession, folder: str, min_missing_days: int = 1) -> DataFrame:
+    """Runs of calendar days between two trading days of a market on which it quoted nothing.
+
+    Feeds that stop reporting show up as long gaps; the window runs over each
+    market's distinct trading days, so it never holds more than a calendar of rows.
+    """
+    rows = _nonnull(inputs.latest_prices(spark, folder), *MARKET, "date_of_pricing")
+    days = rows.select(*MARKET, "date_of_pricing").distinct()
+    prev = F.lag("date_of_pricing").over(Window.partitionBy(*MARKET).orderBy("date_of_pricing"))
+    missing = F.datediff(F.col("date_of_pricing"), F.col("_prev")) - 1
+    return (days.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
+            .withColumn("missing_days", missing.cast("int")).where(F.col("missing_days") >= min_missing_days)
+            .select(*MARKET, F.date_add("_prev", 1).alias("gap_start"), F.date_sub("date_of_pricing", 1).alias("gap_end"),
+                    "missing_days"))
+
+
 def file_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily source file: rows, repeats, distinct row ids and load times."""
     raw = inputs.price_feed(spark, folder)
@@ -416,6 +432,16 @@ SELECT * FROM (
 ) WHERE first_load IS NOT NULL AND (days_late > 2 OR backdated_rows > 0)
 """
 
+MARKET_REPORTING_GAPS_SQL = """
+SELECT state_name, market_name, prev + 1 AS gap_start, date_of_pricing - 1 AS gap_end,
+       CAST(date_of_pricing - prev - 1 AS INTEGER) AS missing_days
+FROM (
+  SELECT *, lag(date_of_pricing) OVER (PARTITION BY state_name, market_name ORDER BY date_of_pricing) AS prev
+  FROM (SELECT DISTINCT state_name, market_name, date_of_pricing FROM ({latest})
+        WHERE state_name IS NOT NULL AND market_name IS NOT NULL AND date_of_pricing IS NOT NULL)
+) WHERE prev IS NOT NULL AND date_of_pricing - prev - 1 >= 1
+"""
+
 MARKET_NAME_VARIANTS_SQL = """
 SELECT normalized_name, list_sort(list(market_name)) AS variants, sum(n) AS rows FROM (
   SELECT lower(regexp_replace(regexp_replace(market_name, '\\s+', ' ', 'g'), '^ | $', '', 'g'))

@@ -61,6 +61,7 @@ QUERIES = {
     "file_load_report": reports.file_load_report,
     "late_files_report": reports.late_files_report,
     "market_name_variants": reports.market_name_variants,
+    "market_reporting_gaps": reports.market_reporting_gaps,
 }
 
 SQL = reference_sql()
