@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefold.session import cut
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -35,7 +37,7 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, offset
     groups = [group_col] if group_col else []
     order = _order(groups + order_cols)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ranged = cut(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     with_part = ranged.withColumns({"_pid": F.shiftright("_mid", _ROW_BITS), "_local": local})
     # One row per (partition, group): bounded by partitions x groups, so broadcasting it is safe.

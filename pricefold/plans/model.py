@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config
 from pricefold.plans import features
+from pricefold.session import cut
 
 CATEGORIES = ["product_name", "market_name", "state_name", "variety", "origin"]
 NUMERIC = ["max_temperature", "daily_rainfall", "arrival"]
@@ -96,7 +97,7 @@ def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> Addi
     data = _labelled(rows.where(F.col("modal_price") > 0)).select(
         "row_id", *CATEGORIES, *NUMERIC, F.log("modal_price").alias("y"))
     mean = data.agg(F.avg("y")).first()[0]
-    work = data.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}).checkpoint()
+    work = cut(data.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}))
     effects: dict[str, DataFrame] = {}
     for _ in range(passes):
         for c in CATEGORIES:
@@ -105,8 +106,8 @@ def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> Addi
             table = work.groupBy(c).agg((F.sum(residual) / (F.count(F.lit(1)) + shrink)).alias(_effect(c)))
             effects[c] = table
             work = work.drop(_effect(c)).join(table, c, "left")
-        work = work.checkpoint()
-    effects = {c: table.checkpoint() for c, table in effects.items()}
+        work = cut(work)
+    effects = {c: cut(table) for c, table in effects.items()}
     # The numeric drivers explain what the category effects leave.
     left = F.col("y") - F.lit(mean) - sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0))
     assembled = VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(work.withColumn("residual", left))
@@ -120,7 +121,7 @@ def price_model(spark: SparkSession, folder: str, test_from: dt.date = config.MO
     """Train on prices before ``test_from``, store the model, and predict each later row id."""
     from pricefold.session import work_dir
 
-    rows = model_rows(features.price_features(spark, folder)).checkpoint()
+    rows = cut(model_rows(features.price_features(spark, folder)))
     model = train(rows.where(F.col("date_of_pricing") < F.lit(test_from)))
     model.save(model_path or work_dir(spark, "price-model"))
     return model.predict(rows.where(F.col("date_of_pricing") >= F.lit(test_from)))

@@ -56,6 +56,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def cut(df):
+    """Materialise ``df`` with a reliable checkpoint (shared storage), cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint root."""
     root = ensure_checkpoint_dir(spark)
