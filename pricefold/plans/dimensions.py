@@ -13,7 +13,7 @@ from pricefold.functions.cleanse import type_prices
 from pricefold.functions.text import file_date_from_name
 from pricefold.operators import keys, scd2
 from pricefold.plans import inputs
-from pricefold.sources.tables import MARKET_KEYS, PRODUCT_HISTORY, STATE_KEYS, VARIETY_KEYS, read_table
+from pricefold.sources.tables import MARKET_KEYS, PRODUCT_HISTORY, STATE_KEYS, VARIETY_KEYS, read_table, spread
 
 NAME_DIMENSIONS = {
     "state": (STATE_KEYS, "state_name", "state_id"),
@@ -68,13 +68,13 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
 def dim_product_scd2(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
                      known_marks: dict[str, dt.datetime] | None = None) -> DataFrame:
     """The product dimension after applying the batch loaded since the product mark."""
-    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_PRODUCT_SCD2, known_marks))
+    batch = type_prices(spread(inputs.batch_after_mark(spark, folder, config.PROCESS_PRODUCT_SCD2, known_marks)))
     return scd2.apply_batch(product_history(spark, folder), scd2.batch_groups(batch), run_ts)
 
 
 def file_batches(raw: DataFrame) -> DataFrame:
     """Typed rows tagged with their daily file's date and the run time of its batch (next midnight UTC)."""
-    typed = type_prices(raw, keep=["source_file_name"])
+    typed = type_prices(spread(raw), keep=["source_file_name"])
     file_date = file_date_from_name(F.col("source_file_name"))
     return typed.withColumn("batch_ts", F.to_timestamp(F.date_add(file_date, 1))).where(
         F.col("batch_ts").isNotNull()

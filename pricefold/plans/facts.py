@@ -12,6 +12,7 @@ from pricefold.functions.cleanse import type_prices
 from pricefold.operators import keys
 from pricefold.operators.star import lookup_keys
 from pricefold.plans import dimensions, inputs
+from pricefold.sources.tables import spread
 
 KEY_COLUMNS = ["date_id", "state_id", "market_id", "product_id", "variety_id"]
 
@@ -24,7 +25,7 @@ def fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.D
 
 def _fact_and_markets(spark: SparkSession, folder: str, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
     known = inputs.marks(spark, folder)
-    batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT, known))
+    batch = type_prices(spread(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT, known)))
     dims = dimensions.name_dimensions(spark, folder, run_ts, known)
     fact = lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
                        dims["variety"], dimensions.dim_product_scd2(spark, folder, run_ts, known), run_ts)
@@ -69,7 +70,7 @@ def fact_daily_market_summary(spark: SparkSession, folder: str,
 def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """The whole fact rebuilt from every loaded price row, with dimensions rebuilt from empty."""
     raw = inputs.price_feed(spark, folder)
-    batch = type_prices(raw.where(F.col("source_file_load_date").isNotNull()))
+    batch = type_prices(spread(raw.where(F.col("source_file_load_date").isNotNull())))
     products = dimensions.product_history_replay(spark, folder)
     empty = {which: (spark.createDataFrame([], schemas.dimension_schema(name_col, key_col)), name_col, key_col)
              for which, (_, name_col, key_col) in dimensions.NAME_DIMENSIONS.items()}
