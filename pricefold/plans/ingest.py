@@ -46,19 +46,42 @@ def landed_rows(files: DataFrame, run_ts: dt.datetime) -> DataFrame:
                         "source_file_name")
 
 
-def ingest_prices_job(spark: SparkSession, source: DataFrame, raw_path: str, log_path: str,
+def http_price_source(spark: SparkSession, url_template: str, fetch=None, partitions: int | None = None):
+    """A source for :func:`ingest_prices_job` that downloads each day's CSV over HTTP on the executors.
+
+    ``url_template`` holds ``{file_name}``, e.g. ``https://host/daily/{file_name}``.
+    Days whose download fails produce no rows, so they are neither landed nor logged.
+    """
+    from pricefold.sources import http
+
+    def source(first: dt.date, last: dt.date) -> DataFrame:
+        days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("d"))
+        names = days.select(file_name_for_date(F.col("d")).alias("source_file_name"))
+        prefix, _, suffix = url_template.partition("{file_name}")
+        files = names.withColumn("url", F.concat(F.lit(prefix), F.col("source_file_name"), F.lit(suffix)))
+        fetched = http.fetch_csv_files(files, "url", "source_file_name", schemas.RAW_PRICE_FIELDS,
+                                       fetch or http.urllib_fetch, partitions)
+        return fetched.where(F.col("fetch_error").isNull()).drop("fetch_error")
+
+    return source
+
+
+def ingest_prices_job(spark: SparkSession, source, raw_path: str, log_path: str,
                       run_ts: dt.datetime = config.DEFAULT_RUN_TS, days: int = 1,
                       end_date: dt.date | None = None, process: str = config.PROCESS_INGEST,
                       stop_before_log: bool = False) -> list[dt.date]:
     """Land the files from the next unloaded date on (``days`` of them, or through ``end_date``).
 
+    ``source`` is a DataFrame of raw rows with ``source_file_name``, or a callable
+    ``(first_date, last_date) -> DataFrame`` such as :func:`http_price_source`.
     Returns the file dates landed and logged.
     """
     first = runlog.next_file_date(runlog.read(spark, log_path), process).first()["next_file_date"]
     last = end_date if end_date is not None else first + dt.timedelta(days=days - 1)
     if last < first:
         return []
-    rows = landed_rows(files_between(source, first, last), run_ts).cache()
+    rows_in = source(first, last) if callable(source) else source
+    rows = landed_rows(files_between(rows_in, first, last), run_ts).cache()
     try:
         present = sorted(r["d"] for r in rows.select(file_date_from_name(F.col("source_file_name")).alias("d"))
                          .distinct().collect())

@@ -70,3 +70,38 @@ def fetch_all(requests: DataFrame, url_col: str, fetch: Fetch = urllib_fetch, pa
             yield out
 
     return requests.mapInPandas(run, schema)
+
+
+def fetch_csv_files(files: DataFrame, url_col: str, name_col: str, fields: list[str],
+                    fetch: Fetch = urllib_fetch, partitions: int | None = None, attempts: int = 3,
+                    backoff: float = 0.5) -> DataFrame:
+    """Download one headed CSV file per row and parse it on the executors, every field kept as text.
+
+    Returns one row per CSV record with ``fields`` (missing columns NULL, empty
+    fields empty text) plus ``name_col``.  A file that cannot be fetched yields
+    a single row whose fields are NULL and whose ``fetch_error`` says why, so a
+    failed day is visible and is not logged as landed.
+    """
+    import csv
+    import io
+
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
+                          + [T.StructField(name_col, T.StringType()), T.StructField("fetch_error", T.StringType())])
+    if partitions:
+        files = files.repartition(partitions)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for url, name in zip(pdf[url_col], pdf[name_col]):
+                status, body, error = _with_retries(fetch, url, attempts, backoff)
+                if status != 200 or body is None:
+                    out.append({**{f: None for f in fields}, name_col: name,
+                                "fetch_error": error or f"HTTP {status}"})
+                    continue
+                for record in csv.DictReader(io.StringIO(body)):
+                    lowered = {k.strip().lower(): v for k, v in record.items() if k is not None}
+                    out.append({**{f: lowered.get(f) for f in fields}, name_col: name, "fetch_error": None})
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    return files.mapInPandas(run, schema)

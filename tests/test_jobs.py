@@ -124,3 +124,20 @@ def test_snapshot_replaces_folder(spark, data_root, scratch):
     again = ingest.snapshot_reference_table(spark, folder, "reference.nation", scratch)
     assert again.count() == first == 25
     assert os.path.isdir(f"{scratch}/reference/nation")
+
+
+def test_ingest_from_http_source_logs_only_fetched_days(spark, scratch):
+    # Made-up CSV body standing in for the first day's file; the second day's download fails.
+    header = ",".join(f.upper() for f in schemas.RAW_PRICE_FIELDS)
+    body = header + "\n01/01/2023,1,S,M,G,P,V,O,1.0,10,20,15\n01/01/2023,2,S,M,G,P,V,O,,NR,20, 15 \n"
+
+    def fetch(url):
+        return (200, body) if url.endswith("PW_MW_DR_01012023.csv") else (503, "")
+
+    log, raw_path = f"{scratch}/log", f"{scratch}/raw"
+    source = ingest.http_price_source(spark, "https://prices.example/daily/{file_name}", fetch)
+    landed = ingest.ingest_prices_job(spark, source, raw_path, log, RUN, days=2)
+    assert landed == [dt.date(2023, 1, 1)]
+    rows = raw_prices.scan(spark, raw_path).orderBy("row_id").collect()
+    assert [(r.row_id, r.arrival_in_tonnes, r.modal_price) for r in rows] == [("1", "1.0", "15"), ("2", "", " 15 ")]
+    assert runlog.next_file_date(runlog.read(spark, log)).first()[0] == dt.date(2023, 1, 2)

@@ -60,3 +60,28 @@ def test_fetch_failures_come_back_as_rows(spark):
     assert got["https://x/ok"].status == 200 and got["https://x/ok"].body == '{"ok": true}'
     assert got["https://x/boom"].status is None and "timed out" in got["https://x/boom"].error
     assert got["https://x/missing"].status == 404
+
+
+def test_daily_csv_files_are_fetched_and_parsed_on_executors(spark):
+    # Made-up CSV bodies standing in for two daily files; one file is missing.
+    bodies = {
+        "https://x/PW_MW_DR_01022023.csv": "DATE_OF_PRICING,ROW_ID,MARKET_NAME,MODAL_PRICE\n"
+                                           "02/01/2023,1, Río ,\"1,200\"\n02/01/2023,2,B,\n",
+        "https://x/PW_MW_DR_01032023.csv": "DATE_OF_PRICING,ROW_ID,MARKET_NAME,MODAL_PRICE\n03/01/2023,3,C,900\n",
+    }
+
+    def fetch(url):
+        return (200, bodies[url]) if url in bodies else (404, "")
+
+    names = ["PW_MW_DR_01022023.csv", "PW_MW_DR_01032023.csv", "PW_MW_DR_01042023.csv"]
+    files = spark.createDataFrame([(f"https://x/{n}", n) for n in names], "url string, source_file_name string")
+    fields = ["date_of_pricing", "row_id", "market_name", "modal_price"]
+    rows = http.fetch_csv_files(files, "url", "source_file_name", fields, fetch, partitions=2, attempts=1,
+                                backoff=0).collect()
+    got = sorted((r.source_file_name, r.row_id, r.market_name, r.modal_price, r.fetch_error) for r in rows)
+    assert got == [
+        ("PW_MW_DR_01022023.csv", "1", " Río ", "1,200", None),
+        ("PW_MW_DR_01022023.csv", "2", "B", "", None),
+        ("PW_MW_DR_01032023.csv", "3", "C", "900", None),
+        ("PW_MW_DR_01042023.csv", None, None, None, "HTTP 404"),
+    ]
