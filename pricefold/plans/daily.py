@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold import config
+from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
 from pricefold.operators import keys, scd2
 from pricefold.operators.star import lookup_keys
@@ -52,6 +52,26 @@ class Lakehouse:
         return f"{self.root}/gold/dim_{which}"
 
 
+def setup_lakehouse(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
+                    calendar: tuple[dt.date, dt.date] = (config.CALENDAR_START, config.CALENDAR_END)) -> None:
+    """Create every table of the lakehouse that does not exist yet, empty and typed; reload the calendar.
+
+    Existing tables are never touched, so running it again is harmless.  The
+    calendar is replaced by writing a new version (its previous version stays
+    readable until the new one is complete).
+    """
+    if not files.exists(spark, lake.run_log):
+        spark.createDataFrame([], schemas.RUN_LOG).write.parquet(lake.run_log)
+    for which, (_, name_col, key_col) in NAME_DIMENSIONS.items():
+        if not files.complete_versions(spark, lake.dimension(which)):
+            files.write_version(spark.createDataFrame([], schemas.dimension_schema(name_col, key_col)),
+                                lake.dimension(which), "0")
+    if not files.complete_versions(spark, lake.dimension("product")):
+        files.write_version(spark.createDataFrame([], schemas.PRODUCT_DIMENSION), lake.dimension("product"), "0")
+    files.write_version(keys.date_dimension(spark, calendar[0], calendar[1], run_ts), lake.dimension("date"),
+                        silver.batch_id(run_ts))
+
+
 def bootstrap(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
     """Start a lakehouse from the stored run log and reporting dimensions of ``folder``."""
     inputs.run_log(spark, folder).write.mode("overwrite").parquet(lake.run_log)

@@ -141,3 +141,17 @@ def test_ingest_from_http_source_logs_only_fetched_days(spark, scratch):
     rows = raw_prices.scan(spark, raw_path).orderBy("row_id").collect()
     assert [(r.row_id, r.arrival_in_tonnes, r.modal_price) for r in rows] == [("1", "1.0", "15"), ("2", "", " 15 ")]
     assert runlog.next_file_date(runlog.read(spark, log)).first()[0] == dt.date(2023, 1, 2)
+
+
+def test_setup_creates_empty_tables_once_and_a_day_loads_into_them(spark, data_root, scratch):
+    lake = daily.Lakehouse(scratch)
+    daily.setup_lakehouse(spark, lake, RUN)
+    daily.setup_lakehouse(spark, lake, RUN)
+    from pricefold.sources import files
+    assert files.read_latest(spark, lake.dimension("date")).count() == 1096
+    assert files.read_latest(spark, lake.dimension("state")).count() == 0
+    assert runlog.read(spark, lake.run_log).count() == 0
+    batch = daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
+    assert batch is not None
+    states = files.read_latest(spark, lake.dimension("state"))
+    assert sorted(r.state_id for r in states.collect()) == list(range(1, states.count() + 1))
