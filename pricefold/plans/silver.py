@@ -19,7 +19,7 @@ from pricefold import config, schemas
 from pricefold.functions.cleanse import failed_fields, type_prices
 from pricefold.operators.dedup import latest_rows_with_order, merge_latest
 from pricefold.plans import inputs
-from pricefold.sources import runlog
+from pricefold.sources import files, runlog
 
 SILVER_COLUMNS = schemas.RAW_PRICE_FIELDS + ["source_file_load_date", "lakehouse_inserted_date",
                                              "lakehouse_updated_date"]
@@ -138,35 +138,21 @@ def upsert_latest_job(spark: SparkSession, raw: DataFrame, log_path: str, table_
     if high is None:
         return None
     batch = latest_rows_with_order(candidates.where(F.col("source_file_load_date") <= F.lit(high).cast("timestamp")))
-    versions = _versions(spark, table_path)
-    if versions:
-        stored = spark.read.parquet(f"{table_path}/version={versions[-1]}")
-        merged = merge_latest(stored, batch)
+    if files.complete_versions(spark, table_path):
+        merged = merge_latest(files.read_latest(spark, table_path), batch)
     else:
         merged = batch
-    merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id(high)}")
+    files.write_version(merged, table_path, batch_id(high))
     runlog.append(spark, log_path, [(process, None, config.STATUS_COMPLETED, high)])
     return high
 
 
 def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    versions = _versions(spark, table_path)
-    df = spark.read.parquet(f"{table_path}/version={versions[-1]}")
+    """The newest complete version of the stored current-rows table."""
+    df = files.read_latest(spark, table_path)
     return df.select(*schemas.RAW_PRICE_FIELDS, "source_file_load_date", "source_file_name", "copies")
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    done = [n.split("=", 1)[1] for n in names if n.startswith("version=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
-    return sorted(done)
-
-
 # Reference SQL (DuckDB dialect); ``{typed}``, ``{latest}`` and ``{silver_mark}`` are filled in by the caller.
 RUN_TS_SQL = "TIMESTAMPTZ '2024-02-01 00:00:00+00'"
 

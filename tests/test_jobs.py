@@ -13,6 +13,7 @@ from pricefold import config, schemas
 from pricefold.plans import daily, ingest, inputs, silver
 from pricefold.plans.reference import reference_sql
 from pricefold.sources import raw_prices, runlog
+from pricefold.operators.dedup import latest_price_rows
 from pricefold.streaming import prices as streams
 
 UTC = dt.timezone.utc
@@ -155,3 +156,19 @@ def test_setup_creates_empty_tables_once_and_a_day_loads_into_them(spark, data_r
     assert batch is not None
     states = files.read_latest(spark, lake.dimension("state"))
     assert sorted(r.state_id for r in states.collect()) == list(range(1, states.count() + 1))
+
+
+def test_upsert_job_merges_batches_and_ignores_a_rerun(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    raw = inputs.price_feed(spark, folder)
+    log, table = f"{scratch}/log", f"{scratch}/latest"
+    spark.createDataFrame([], schemas.RUN_LOG).write.parquet(log)
+    mid = dt.datetime(2023, 7, 1, tzinfo=UTC)
+    ts = F.col("source_file_load_date")
+    silver.upsert_latest_job(spark, raw.where(ts <= F.lit(mid)), log, table)
+    silver.upsert_latest_job(spark, raw, log, table)
+    assert silver.upsert_latest_job(spark, raw, log, table) is None
+    got = silver.read_latest_table(spark, table)
+    # Rows never loaded (NULL load time) are not picked up by a load-time batch; every other id matches.
+    only_loaded = inputs.price_feed(spark, folder).where(ts.isNotNull())
+    assert _multiset(got) == _multiset(latest_price_rows(only_loaded))
