@@ -50,3 +50,13 @@ def weather_query(lat_text: Column, lon_text: Column) -> Column:
         F.lit(f"&start_date={config.WEATHER_START}&end_date={config.WEATHER_END}"
               f"&daily={config.WEATHER_DAILY_FIELDS}"),
     )
+
+
+def utc_midnight(d: Column) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

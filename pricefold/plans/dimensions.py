@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config
 from pricefold.functions.cleanse import type_prices
-from pricefold.functions.text import file_date_from_name
+from pricefold.functions.text import file_date_from_name, utc_midnight
 from pricefold.operators import keys, scd2
 from pricefold.plans import inputs
 from pricefold.sources.tables import MARKET_KEYS, PRODUCT_HISTORY, STATE_KEYS, VARIETY_KEYS, read_table, spread
@@ -76,7 +76,7 @@ def file_batches(raw: DataFrame) -> DataFrame:
     """Typed rows tagged with their daily file's date and the run time of its batch (next midnight UTC)."""
     typed = type_prices(spread(raw), keep=["source_file_name"])
     file_date = file_date_from_name(F.col("source_file_name"))
-    return typed.withColumn("batch_ts", F.to_timestamp(F.date_add(file_date, 1))).where(
+    return typed.withColumn("batch_ts", utc_midnight(F.date_add(file_date, 1))).where(
         F.col("batch_ts").isNotNull()
     )
 
@@ -108,7 +108,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each current price row with the product version valid at 00:00 UTC of its pricing day."""
     rows = inputs.latest_prices(spark, folder).select(
         "row_id", "date_of_pricing", "product_name", "productgroup_name",
-        F.to_timestamp("date_of_pricing").alias("_at"),
+        utc_midnight(F.col("date_of_pricing")).alias("_at"),
     )
     versions = product_history(spark, folder).select(
         F.col("product_name").alias("_v_name"), "start_date", "end_date", "product_id",
@@ -266,8 +266,8 @@ s AS (
 SELECT productgroup_name, product_name,
        CAST(row_number() OVER (ORDER BY batch_day, source_file_name, product_name, productgroup_name NULLS FIRST)
             AS BIGINT) AS product_id,
-       CAST(batch_day AS TIMESTAMPTZ) AS start_date,
-       CAST(lead(batch_day) OVER (PARTITION BY product_name ORDER BY batch_day, source_file_name) AS TIMESTAMPTZ)
+       timezone('UTC', CAST(batch_day AS TIMESTAMP)) AS start_date,
+       timezone('UTC', CAST(lead(batch_day) OVER (PARTITION BY product_name ORDER BY batch_day, source_file_name) AS TIMESTAMP))
          AS end_date
 FROM s WHERE prev_file IS NULL OR productgroup_name IS DISTINCT FROM prev_group
 """
@@ -288,7 +288,7 @@ SELECT row_id, date_of_pricing, product_name, productgroup_name, product_id, ver
          row_number() OVER (PARTITION BY l.row_id ORDER BY h.start_date DESC NULLS LAST,
                             h.product_id DESC NULLS LAST) AS rn
   FROM ({latest}) l LEFT JOIN product_history h
-    ON l.product_name = h.product_name AND h.start_date <= CAST(l.date_of_pricing AS TIMESTAMPTZ)
-   AND (h.end_date IS NULL OR CAST(l.date_of_pricing AS TIMESTAMPTZ) < h.end_date)
+    ON l.product_name = h.product_name AND h.start_date <= timezone('UTC', CAST(l.date_of_pricing AS TIMESTAMP))
+   AND (h.end_date IS NULL OR timezone('UTC', CAST(l.date_of_pricing AS TIMESTAMP)) < h.end_date)
 ) WHERE rn = 1
 """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefold.functions.cleanse import type_prices
-from pricefold.functions.text import file_date_from_name, normalized_name
+from pricefold.functions.text import file_date_from_name, normalized_name, utc_date
 from pricefold.plans import inputs
 
 MARKET = ["state_name", "market_name"]
@@ -247,7 +247,7 @@ def late_files_report(spark: SparkSession, folder: str, late_days: int = 2) -> D
         F.min("source_file_load_date").alias("first_load"),
         F.count(F.when(F.col("date_of_pricing") < file_date, 1)).alias("backdated_rows"),
     ).withColumn("file_date", file_date_from_name(F.col("source_file_name")))
-    days_late = F.datediff(F.to_date("first_load"), F.col("file_date")).cast("int")
+    days_late = F.datediff(utc_date(F.col("first_load")), F.col("file_date")).cast("int")
     return (per_file.where(F.col("first_load").isNotNull()).withColumn("days_late", days_late)
             .where((F.col("days_late") > late_days) | (F.col("backdated_rows") > 0))
             .select("source_file_name", "file_date", "first_load", "days_late", "backdated_rows"))
@@ -424,7 +424,7 @@ FROM price_feed f GROUP BY source_file_name
 LATE_FILES_REPORT_SQL = """
 SELECT * FROM (
   SELECT source_file_name, any_value(file_date) AS file_date, min(source_file_load_date) AS first_load,
-         CAST(CAST(min(source_file_load_date) AS DATE) - any_value(file_date) AS INTEGER) AS days_late,
+         CAST(CAST(timezone('UTC', min(source_file_load_date)) AS DATE) - any_value(file_date) AS INTEGER) AS days_late,
          count(*) FILTER (WHERE date_of_pricing < file_date) AS backdated_rows
   FROM (SELECT *, CAST(try_strptime(regexp_extract(source_file_name, '([0-9]{8})', 1), '%m%d%Y') AS DATE)
                     AS file_date FROM ({typed}))
