@@ -22,7 +22,7 @@ from pricefold.functions.cleanse import type_prices
 from pricefold.operators import keys, scd2
 from pricefold.operators.star import lookup_keys
 from pricefold.plans import inputs, silver
-from pricefold.plans.dimensions import NAME_DIMENSIONS
+from pricefold.plans.dimensions import NAME_DIMENSIONS, assert_dimensions, dimension_violations
 from pricefold.plans.ingest import ingest_prices_job
 from pricefold.sources import files, raw_prices, runlog
 from pricefold.sources.tables import PRODUCT_HISTORY, read_table
@@ -135,9 +135,16 @@ def run_day(spark: SparkSession, lake: Lakehouse, source: DataFrame, run_ts: dt.
         return None
     load_dimensions(spark, lake, run_ts)
     load_product_history(spark, lake, run_ts)
+    check_dimensions(spark, lake)
     return load_fact(spark, lake, run_ts)
 
 
+def check_dimensions(spark: SparkSession, lake: Lakehouse) -> None:
+    """Fail the run before the fact load when any stored dimension is inconsistent."""
+    latest = {w: files.read_latest(spark, lake.dimension(w)) for w in ["state", "market", "variety", "product"]}
+    assert_dimensions(dimension_violations(latest["state"], latest["market"], latest["variety"], latest["product"]))
+
+
 def run_daily_load(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Run the next day end to end in a fresh lakehouse started from ``folder``; returns the fact rows added."""
     from pricefold.session import work_dir

@@ -172,3 +172,19 @@ def test_upsert_job_merges_batches_and_ignores_a_rerun(spark, data_root, scratch
     # Rows never loaded (NULL load time) are not picked up by a load-time batch; every other id matches.
     only_loaded = inputs.price_feed(spark, folder).where(ts.isNotNull())
     assert _multiset(got) == _multiset(latest_price_rows(only_loaded))
+
+
+def test_daily_load_stops_on_a_broken_dimension(spark, data_root, scratch):
+    import pytest
+
+    from pricefold.sources import files
+
+    lake = daily.Lakehouse(scratch)
+    daily.setup_lakehouse(spark, lake, RUN)
+    # Two states sharing one key, made up for the test.
+    broken = spark.createDataFrame([("A", 1, RUN, RUN), ("B", 1, RUN, RUN)], schemas.dimension_schema("state_name",
+                                                                                                       "state_id"))
+    files.write_version(broken, lake.dimension("state"), "1")
+    with pytest.raises(RuntimeError, match="state/duplicate_key/1"):
+        daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
+    assert not files.exists(spark, lake.fact)
