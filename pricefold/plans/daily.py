@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
+from pricefold.operators import features as features_op
 from pricefold.operators import keys, scd2
 from pricefold.operators.star import lookup_keys
 from pricefold.plans import inputs, silver
@@ -51,6 +52,12 @@ class Lakehouse:
     def dimension(self, which: str) -> str:
         return f"{self.root}/gold/dim_{which}"
 
+    def silver(self, name: str) -> str:
+        return f"{self.root}/silver/{name}"
+
+    def gold(self, name: str) -> str:
+        return f"{self.root}/gold/{name}"
+
 
 def setup_lakehouse(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
                     calendar: tuple[dt.date, dt.date] = (config.CALENDAR_START, config.CALENDAR_END)) -> None:
@@ -145,6 +152,26 @@ def check_dimensions(spark: SparkSession, lake: Lakehouse) -> None:
     assert_dimensions(dimension_violations(latest["state"], latest["market"], latest["variety"], latest["product"]))
 
 
+def publish_features(spark: SparkSession, lake: Lakehouse, folder: str,
+                     run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> str:
+    """Replace the silver places and weather tables and both feature tables with new versions.
+
+    Every table is written as the version named after ``run_ts``; readers keep
+    seeing the previous complete version until the new one is written.
+    """
+    version = silver.batch_id(run_ts)
+    files.write_version(inputs.places(spark, folder), lake.silver("geo_location"), version)
+    files.write_version(inputs.weather(spark, folder), lake.silver("weather_data"), version)
+    places = files.read_latest(spark, lake.silver("geo_location"))
+    weather = files.read_latest(spark, lake.silver("weather_data"))
+    prices = inputs.typed_loaded_prices(spark, folder)
+    files.write_version(features_op.with_audit(features_op.join_by_name(prices, places, weather), run_ts),
+                        lake.gold("price_prediction"), version)
+    files.write_version(features_op.with_audit(features_op.join_best(prices, places, weather), run_ts),
+                        lake.gold("price_prediction_best"), version)
+    return version
+
+
 def run_daily_load(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Run the next day end to end in a fresh lakehouse started from ``folder``; returns the fact rows added."""
     from pricefold.session import work_dir

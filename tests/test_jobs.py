@@ -188,3 +188,18 @@ def test_daily_load_stops_on_a_broken_dimension(spark, data_root, scratch):
     with pytest.raises(RuntimeError, match="state/duplicate_key/1"):
         daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
     assert not files.exists(spark, lake.fact)
+
+
+def test_publish_features_replaces_tables_by_version(spark, data_root, scratch):
+    from pricefold.plans import features
+    from pricefold.sources import files
+
+    folder = f"{data_root}/sf0.001"
+    lake = daily.Lakehouse(scratch)
+    daily.publish_features(spark, lake, folder, RUN)
+    later = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    daily.publish_features(spark, lake, folder, later)
+    assert files.complete_versions(spark, lake.gold("price_prediction")) == [silver.batch_id(RUN),
+                                                                             silver.batch_id(later)]
+    published = files.read_latest(spark, lake.gold("price_prediction"))
+    assert _multiset(published) == _multiset(features.price_features(spark, folder, later))
