@@ -203,3 +203,53 @@ def test_next_file_date_from_log(spark):
                                  ("daily_pricing_ingest", dt.date(2023, 3, 1), "Failed", None),
                                  ("other", dt.date(2023, 6, 1), "Completed", None)], schemas.RUN_LOG)
     assert runlog.next_file_date(log).first()[0] == dt.date(2023, 2, 1)
+
+
+def _price(spark, rows):
+    return spark.createDataFrame(
+        [(d, i, s, m, "G", "P", "V", "o", None, None, None, Decimal("100.00")) for d, i, s, m in rows],
+        schemas.TYPED_PRICE_FIELDS)
+
+
+def _places(spark, rows):
+    return spark.createDataFrame(rows, "query_name string, position int, state_name string, district_name string, "
+                                       "country_name string, latitude double, longitude double, market_name string, "
+                                       "population bigint")
+
+
+def _weather(spark, rows):
+    return spark.createDataFrame(
+        [(m, d, "°C", t, t - 10, "mm", r, lat + 0.01, lon + 0.01, lat, lon) for m, d, t, r, lat, lon in rows],
+        "market_name string, weather_date date, temperature_unit string, max_temperature double, "
+        "min_temperature double, rainfall_unit string, rainfall double, latitude double, longitude double, "
+        "requested_latitude double, requested_longitude double")
+
+
+def test_feature_fan_out_by_name_and_best_place(spark):
+    from pricefold.operators import features
+
+    day = dt.date(2023, 3, 1)
+    prices = _price(spark, [(day, 1, "S", "Twin"), (day, 2, "S", "Abroad"), (dt.date(2023, 3, 2), 3, "S", "Twin")])
+    places = _places(spark, [
+        ("Twin", 0, "S", "D1", "India", 10.0, 70.0, "Twin", 5),
+        ("Twin", 1, "S", "D2", "India", 11.0, 71.0, "Twin", None),
+        ("Abroad", 0, "S", "D", "Elsewhere", 1.0, 1.0, "Abroad", None),
+    ])
+    weather = _weather(spark, [("Twin", day, 30.0, 1.0, 10.0, 70.0), ("Twin", day, 31.0, 0.0, 11.0, 71.0),
+                               ("Abroad", day, 20.0, 0.0, 1.0, 1.0)])
+    by_name = features.join_by_name(prices, places, weather).collect()
+    assert len(by_name) == 4 and {r.row_id for r in by_name} == {1}
+    best = features.join_best(prices, places, weather).collect()
+    assert [(r.row_id, r.market_latitude, r.market_max_temperature, r.market_population) for r in best] == [
+        (1, 10.0, 30.0, 5)]
+
+
+def test_feature_rows_are_distinct_without_a_final_shuffle(spark):
+    from pricefold.operators import features
+
+    day = dt.date(2023, 3, 1)
+    prices = _price(spark, [(day, 1, "S", "M"), (day, 1, "S", "M")])
+    places = _places(spark, [("M", 0, "S", "D", "India", 10.0, 70.0, "M", None)] * 2)
+    weather = _weather(spark, [("M", day, 30.0, None, 10.0, 70.0)] * 2)
+    rows = features.join_by_name(prices, places, weather).collect()
+    assert len(rows) == 1 and rows[0].market_population is None and rows[0].market_daily_rainfall is None
