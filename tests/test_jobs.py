@@ -203,3 +203,14 @@ def test_publish_features_replaces_tables_by_version(spark, data_root, scratch):
                                                                              silver.batch_id(later)]
     published = files.read_latest(spark, lake.gold("price_prediction"))
     assert _multiset(published) == _multiset(features.price_features(spark, folder, later))
+
+
+def test_quarantine_splits_rows_and_passes_good_ones_unchanged(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    raw = inputs.price_feed(spark, folder)
+    silver.quarantine_job(raw, f"{scratch}/quarantine", f"{scratch}/passed")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    good = spark.read.parquet(f"{scratch}/passed")
+    assert bad.count() + good.count() == raw.count()
+    assert _multiset(bad) == _multiset(silver.validate_prices(spark, folder))
+    assert _multiset(good.unionByName(bad.drop("failed_fields"))) == _multiset(raw)
