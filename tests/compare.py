@@ -13,10 +13,6 @@ TABLES = ["price_feed", "geocode_responses", "weather_responses", "run_log", "st
           "variety_keys", "product_history", "nation", "region"]
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
