@@ -90,12 +90,17 @@ def split_words(texts: pa.Array) -> Words:
     if not len(data):
         return Words(np.zeros(0, np.int32), pa.array([], pa.string()), np.zeros(len(texts) + 1, np.int64))
     starts, ends, text_bounds = word_spans(data, bounds)
-    # one array whose odd items are words and whose even items are the gaps between them
+    coded = distinct_spans(data, starts, ends)
+    return Words(coded.indices.to_numpy(), coded.dictionary, text_bounds)
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The strings at these ranges of UTF-8 bytes, as numbers of distinct strings."""
+    # one array whose odd items are the strings and whose even items are the gaps between them
     offsets = np.empty(2 * len(starts) + 1, dtype=np.int32)
     offsets[0], offsets[1::2], offsets[2::2] = 0, starts, ends
     items = pa.Array.from_buffers(pa.string(), 2 * len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    coded = items.take(pa.array(np.arange(1, 2 * len(starts), 2))).dictionary_encode()
-    return Words(coded.indices.to_numpy(), coded.dictionary, text_bounds)
+    return items.take(pa.array(np.arange(1, 2 * len(starts), 2))).dictionary_encode()
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

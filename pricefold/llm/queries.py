@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm import exact_dedup, mixture, near_dedup, token_files
+from pricefold.llm import exact_dedup, mixture, near_dedup, packing, quality, token_files, toxicity
+from pricefold.llm import token_counts as counting
 from pricefold.llm.tokenizer import tokenizer_file
 from pricefold.session import work_dir
 from pricefold.sources.tables import read_table
 
-DOCUMENTS = "documents"
-BYTE_BPE = "byte_bpe_50k.json"
+DOCUMENTS, LABELS, PAGES = "documents", "labels", "pages"
+BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
+
+#: Score from which a document counts as toxic.
+TOXIC = 0.3
+CONTEXT_TOKENS = 2048
 
 
 def token_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +40,28 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and the group that each belongs to."""
     found = near_dedup.near_duplicates(read_table(spark, folder, DOCUMENTS))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of three of four folds."""
+    labels = read_table(spark, folder, LABELS).where(toxicity.id_remainder(4) != 2)
+    scores = toxicity.score_toxicity(read_table(spark, folder, DOCUMENTS), labels)
+    held_out = F.coalesce(toxicity.id_remainder(4) == 2, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens."""
+    return packing.pack(read_table(spark, folder, DOCUMENTS), tokenizer_file(BYTE_BPE), end_id=2)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, and the counts behind it."""
+    judged = quality.judge_quality(read_table(spark, folder, DOCUMENTS))
+    return judged.select("doc_id", *quality.COUNTS[:5], "base_failed", "kept", "clean")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of all documents, and which pass the limit of a context."""
+    counted = counting.count_tokens(read_table(spark, folder, DOCUMENTS), tokenizer_file(WORD_BPE))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
