@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricefold.llm.storing import stored
 from pricefold.session import cut
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -77,11 +78,14 @@ def label_copies(docs: DataFrame, digest=digest, salts: int = SALTS) -> DataFram
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text, all columns unchanged."""
+    copies = label_copies(docs).where("group_size > 1")
+    copies = stored(copies.select(F.col("doc_id").alias("id_"), F.col("text_sha256").alias("sha_"), "kept"), "copies")
     # An id can repeat with other texts, so the text's digest is part of the key.
-    keys = docs.select("*", digest(normalised()).alias("text_sha256_"))
-    kept = label_copies(docs).where("kept").select(F.col("doc_id").alias("id_"), F.col("text_sha256").alias("sha_"))
-    kept = cut(kept.groupBy("id_", "sha_").agg(F.count(F.lit(1)).alias("times_")))
-    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("text_sha256_") == F.col("sha_"))
-    once = keys.join(kept.where("times_ = 1"), same, "left_semi")
-    repeated = keys.join(kept.where("times_ > 1"), same, "left_semi").dropDuplicates(["doc_id", "text_sha256_"])
-    return once.unionByName(repeated).select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.withColumn("digest_", digest(normalised()))
+    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("digest_") == F.col("sha_"))
+    repeated = stored(copies.where("kept").groupBy("id_", "sha_").count().where("count > 1"), "repeated")
+    out = rows.join(copies.where("not kept"), same, "left_anti")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "digest_"])
+        out = out.join(repeated, same, "left_anti").unionByName(once)
+    return out.drop("digest_")

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from pricefold.llm.arrays import WORD_SPACE, byte_slices, raw_bytes, texts_of, word_spans
 from pricefold.llm.graph import connected_components
+from pricefold.llm.storing import stored
 from pricefold.session import cut
 
 SEED = 42
@@ -181,7 +182,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, that with the smallest id; all columns unchanged."""
-    kept = near_duplicates(docs, shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("id_")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id_")), "left_semi")
+    """``docs`` with one row of each group of near duplicates, that with the smallest id; all columns unchanged.
+
+    Rows that share an id stay or go together; they stay if one of them does.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    dropped = near_duplicates(docs, shingle).groupBy("doc_id").agg(F.bool_or(kept).alias("kept")).where("not kept")
+    dropped = stored(dropped.select(F.col("doc_id").alias("id_")), "near-copies")
+    return docs.join(dropped, F.col("doc_id") == F.col("id_"), "left_anti")

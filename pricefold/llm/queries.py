@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm import exact_dedup, mixture, near_dedup, packing, quality, token_files, toxicity
+from pricefold.llm import exact_dedup, html_text, language_model, mixture, near_dedup, packing, quality, token_files, toxicity
 from pricefold.llm import token_counts as counting
 from pricefold.llm.tokenizer import tokenizer_file
 from pricefold.session import work_dir
@@ -42,10 +42,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Model:
+    """What ``docs`` and the labels of three of four folds teach."""
+    return toxicity.learn(docs, read_table(spark, folder, LABELS).where(toxicity.id_remainder(4) != 2))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of three of four folds."""
-    labels = read_table(spark, folder, LABELS).where(toxicity.id_remainder(4) != 2)
-    scores = toxicity.score_toxicity(read_table(spark, folder, DOCUMENTS), labels)
+    docs = read_table(spark, folder, DOCUMENTS)
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, folder, docs))
     held_out = F.coalesce(toxicity.id_remainder(4) == 2, F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
@@ -65,3 +70,14 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of all documents, and which pass the limit of a context."""
     counted = counting.count_tokens(read_table(spark, folder, DOCUMENTS), tokenizer_file(WORD_BPE))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by language models that learned from nine of ten folds."""
+    scored = language_model.score_documents(read_table(spark, folder, DOCUMENTS), toxicity.id_remainder(10) != 0)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all pages."""
+    return html_text.extract_texts(read_table(spark, folder, PAGES))

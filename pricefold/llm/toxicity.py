@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -247,41 +248,74 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return w
 
 
-def with_match_features(docs: DataFrame, terms: list[str], columns: dict[str, str]) -> DataFrame:
-    """``columns`` (names and types) of ``docs`` and the array ``features`` of every row."""
+@dataclass
+class Model:
+    """What was learned: terms and the weights of the match features."""
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
-        for batch in batches:
-            texts = texts_of(batch.column(len(columns)))
-            parts = [match_features(texts.slice(a, z - a), lexicon) for a, z in byte_slices(texts)]
-            rows = np.concatenate([np.zeros((0, N_FEATURES)), *parts])
-            features = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, N_FEATURES, dtype=np.int32), rows.ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], features], [*columns, "features"])
+    terms: list[str]
+    weights: np.ndarray
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return docs.select(*(F.col(c).cast(k) for c, k in columns.items()), "text").mapInArrow(compute, f"{schema}, features array<double>")
+    def scores(self, texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+        parts = [match_features(texts.slice(a, z - a), lexicon) @ self.weights for a, z in byte_slices(texts)]
+        return 1 / (1 + np.exp(-np.concatenate([np.zeros(0), *parts])))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
-    """``doc_id`` and ``score`` of every row of ``docs``, learned from ``labels`` (``doc_id``, ``toxic``)."""
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Model:
+    """Learn from the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = Counter({r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()})
-    share = {label: min(1.0, per_label / totals[label]) if totals[label] else 1.0 for label in (0, 1)}
+    if not totals[0] or not totals[1]:
+        return Model([], np.array([30.0 if totals[1] else -30.0, *[0.0] * (N_FEATURES - 1)]))
+    share = {label: min(1.0, per_label / totals[label]) for label in (0, 1)}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
     chosen = known.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
-    if not totals[0] or not totals[1]:
-        return docs.select("doc_id", F.lit(float(totals[1] > 0)).alias("score"))
     # about ``per_label`` ids of each label
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = cut(sample.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id"))
     terms = learn_terms(sample)
-    rows = with_match_features(sample, terms, {"toxic": "int"}).toArrow()  # up to ``per_label`` short rows of each label
+    rows = labelled_features(sample, terms).toArrow()  # as many short rows as the sample has
     x = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     y = rows["toxic"].to_numpy()
-    model = fit_logistic(x, y, np.where(y == 1, 1 / share[1], 1 / share[0]))
-    logit = F.aggregate(F.zip_with("features", F.array(*map(F.lit, model.tolist())), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return with_match_features(docs, terms, {"doc_id": "long"}).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    return Model(terms, fit_logistic(x, y, np.where(y == 1, 1 / share[1], 1 / share[0])))
+
+
+def labelled_features(sample: DataFrame, terms: list[str]) -> DataFrame:
+    """``toxic`` and the array ``features`` of every row."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            texts = texts_of(batch.column(1))
+            parts = [match_features(texts.slice(a, z - a), lexicon) for a, z in byte_slices(texts)]
+            rows = np.concatenate([np.zeros((0, N_FEATURES)), *parts])
+            features = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, N_FEATURES, dtype=np.int32), rows.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), features], ["toxic", "features"])
+
+    return sample.select("toxic", "text").mapInArrow(compute, "toxic int, features array<double>")
+
+
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id`` and ``score`` of every row of ``docs``."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms)
+        for batch in batches:
+            scores = pa.array(model.scores(texts_of(batch.column(1)), lexicon))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """``docs`` without the rows whose score reaches ``threshold``, all columns unchanged."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms)
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(texts_of(batch.column(at)), lexicon) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def id_remainder(n: int) -> Column:
