@@ -36,6 +36,8 @@ from pricefold.llm.arrays import byte_slices, split_words, sums, texts_of
 from pricefold.session import cut, work_dir
 
 BLOCK_BYTES = 8_000_000
+#: Of one task, and of one block; both fit one number with the task's.
+MAX_BLOCKS, MAX_WORDS = 1 << 16, 1 << 28
 END = ""  # no word is empty
 SMOOTHING = 0.1
 N_HEAD = 199  # frequent words that are features of their own
@@ -50,7 +52,6 @@ ACTIVE = 4  # features of each context
 UPDATES, TRAINERS = 15, 8
 
 BLOCK_SCHEMA = "block long, doc_ids array<long>, training array<boolean>, lengths array<int>, codes binary, words array<string>"
-MARK_SCHEMA = "block long, code int, n long, class int, feature int"
 TOKEN_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, base_score double, word_score double, tokens binary"
 )
@@ -68,7 +69,7 @@ def store_blocks(docs: DataFrame, training: Column, folder: str) -> DataFrame:
     """Write the documents as blocks below ``folder``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() * MAX_BLOCKS
         for batch in batches:
             texts = pc.ascii_lower(texts_of(batch.column(1)))
             for a, z in byte_slices(texts, BLOCK_BYTES):
@@ -106,7 +107,7 @@ class Block:
         self.training = column("training").values.to_numpy(zero_copy_only=False)
         self.lengths = column("lengths").values.to_numpy()
         self.codes = unpack(column("codes").as_py(), np.int32)
-        self.words = column("words").values
+        self.words = column("words").values if "words" in table.schema.names else None
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
 
     def head(self, words: list[str]) -> np.ndarray:
@@ -192,24 +193,31 @@ def vocabulary(blocks: DataFrame, head: list[str], head_kinds: np.ndarray) -> Da
     return counts.select("word", sum(map(F.col, columns)).alias("n"), most.cast("int").alias("kind"))
 
 
-def word_class(total: int) -> Column:
-    """Class of a word by its count and kind; each band of frequency is eight times as rare as the one before."""
+def with_marks(known: DataFrame, total: int, head: list[str]) -> DataFrame:
+    """The vocabulary with each word's class, and its ``mark``: count, class and feature in one number.
+
+    Each band of frequency is eight times as rare as the one before.  Frequent words are features of their own.
+    """
     band = F.least(F.floor(F.log2(total / F.col("n")) / 3), F.lit(N_BANDS - 1)).cast("int")
-    return F.when(F.col("n") <= 1, RARE).otherwise(1 + F.col("kind") * N_BANDS + band)
+    class_ = F.when(F.col("n") <= 1, RARE).otherwise(1 + F.col("kind") * N_BANDS + band)
+    own = known.sparkSession.createDataFrame(list(zip(head, range(N_CLASSES, N_PREVIOUS))), "word string, own int")
+    rows = known.withColumn("class", class_).join(F.broadcast(own), "word", "left")
+    feature = F.coalesce("own", "class")
+    return rows.select("word", "n", "class", ((F.col("n") * 256 + F.col("class")) * 256 + feature).alias("mark"))
 
 
-def mark_words(blocks: DataFrame, known: DataFrame, head: list[str]) -> DataFrame:
-    """Count, class and feature of every word of every block; words without a row are unknown."""
+def mark_words(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """The mark of every word of every block; words without a row are unknown."""
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            n = len(block.words)
-            columns = [pa.array(np.full(n, block.number)), pa.array(np.arange(n, dtype=np.int32)), block.words]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(block.head(head))], ["block", "code", "word", "head"])
+        for batch in batches:
+            for number, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                place = number * MAX_WORDS + np.arange(len(words.values))
+                yield pa.RecordBatch.from_arrays([pa.array(place), words.values], ["place", "word"])
 
-    words = blocks.mapInArrow(names, "block long, code int, word string, head int")
-    feature = F.when(F.col("head") >= 0, F.col("head") + N_CLASSES).otherwise(F.col("class"))
-    return words.join(known, "word").select("block", "code", "n", "class", feature.alias("feature"))
+    words = blocks.select("block", "words").mapInArrow(names, "place long, word string")
+    marks = words.join(known.select("word", "mark"), "word")
+    return marks.select(F.shiftright("place", 28).alias("block"), (F.col("place") % MAX_WORDS).cast("int").alias("code"), "mark")
 
 
 def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, tuple[int, int]]) -> DataFrame:
@@ -225,10 +233,9 @@ def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, t
 
     def compute(own: pa.Table, marks: pa.Table) -> pa.Table:
         block = Block(own)
-        n = np.zeros(len(block.words), dtype=np.int64)
-        classes, features = np.full(len(n), RARE, dtype=np.uint8), np.full(len(n), RARE, dtype=np.uint8)
-        code = marks["code"].to_numpy()
-        n[code], classes[code], features[code] = (marks[c].to_numpy() for c in ("n", "class", "feature"))
+        mark = np.full(own["n_words"][0].as_py(), RARE * 257, dtype=np.int64)
+        mark[marks["code"].to_numpy()] = marks["mark"].to_numpy()
+        n, classes, features = mark >> 16, (mark >> 8 & 255).astype(np.uint8), (mark & 255).astype(np.uint8)
         base = np.log10((n + SMOOTHING) / (n_tokens + SMOOTHING * (n_types + 1)))
         share = (n + SMOOTHING) / in_class[classes]
         # words never seen have half of their class, and words seen once the other half
@@ -245,6 +252,7 @@ def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, t
         ]
         return pa.table(columns, names=[c.split()[0] for c in TOKEN_SCHEMA.split(", ")])
 
+    blocks = blocks.withColumn("n_words", F.size("words")).drop("words")
     return blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(compute, TOKEN_SCHEMA)
 
 
@@ -338,10 +346,10 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     head = frequent_words(blocks)
     known = cut(vocabulary(blocks, head, cluster_words(blocks, head)))
     total = known.agg(F.sum("n")).first()[0] or 0
-    known = known.select("word", "n", word_class(total).alias("class"))
+    known = with_marks(known, total, head)
     by_class = known.groupBy("class").agg(F.count(F.lit(1)).alias("types"), F.sum("n").alias("tokens")).collect()
     totals = {r["class"]: (r["types"], r["tokens"]) for r in by_class}
-    tokens = cut(tokens_with_classes(blocks, mark_words(blocks, known, head), totals))
+    tokens = cut(tokens_with_classes(blocks, mark_words(blocks, known), totals))
     weights = train(cut(count_contexts(tokens).coalesce(TRAINERS)))
     table = class_log_probabilities(weights, np.arange(N_CONTEXTS)).astype(np.float32) / np.float32(np.log(10))
 
