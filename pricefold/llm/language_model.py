@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pricefold.llm.arrays import byte_slices, split_words, sums, texts_of
 from pricefold.session import cut, work_dir
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 5_000_000
 #: Of one task, and of one block; both fit one number with the task's.
 MAX_BLOCKS, MAX_WORDS = 1 << 16, 1 << 28
 END = ""  # no word is empty
@@ -71,9 +71,9 @@ def store_blocks(docs: DataFrame, training: Column, folder: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() * MAX_BLOCKS
         for batch in batches:
-            texts = pc.ascii_lower(texts_of(batch.column(1)))
+            texts = texts_of(batch.column(1))
             for a, z in byte_slices(texts, BLOCK_BYTES):
-                words = split_words(texts.slice(a, z - a))
+                words = split_words(pc.ascii_lower(texts.slice(a, z - a)))
                 names = pa.concat_arrays([pa.array([END]), words.distinct])
                 # each text's words, and the end token after them
                 codes = np.insert(words.codes + 1, words.bounds[1:], 0).astype(np.int32)
@@ -221,7 +221,7 @@ def mark_words(blocks: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, tuple[int, int]]) -> DataFrame:
-    """Documents as classes and features of their tokens, with everything about them that needs word counts.
+    """Documents as features of their tokens, with everything about them that needs word counts.
 
     ``totals`` has the number of words and of tokens of each class.
     """
@@ -243,8 +243,8 @@ def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, t
         share[(classes == RARE) & (n > 0)] /= max(n_rare, 1)
         bounds = np.append(0, np.cumsum(block.lengths))
         total = lambda values: np.add.reduceat(values[block.codes], bounds[:-1])
-        tokens = np.stack([classes[block.codes], features[block.codes]])
-        packed = [pack(tokens[:, a:b]) for a, b in zip(bounds, bounds[1:])]
+        tokens = features[block.codes]
+        packed = [pack(tokens[a:b]) for a, b in zip(bounds, bounds[1:])]
         columns = [
             block.doc_ids, pa.array(block.training), pa.array(block.lengths.astype(np.int64)),
             pa.array(sums(n[block.codes] > 0, bounds)), pa.array(total(base)), pa.array(total(np.log10(share))),
@@ -256,9 +256,18 @@ def tokens_with_classes(blocks: DataFrame, marks: DataFrame, totals: dict[int, t
     return blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(compute, TOKEN_SCHEMA)
 
 
-def contexts_of(tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Context and class of each token; before the text stand end tokens' stand-ins of the rare class."""
-    classes, features = unpack(tokens, np.uint8).reshape(2, -1).astype(np.int64)
+def classes_of_features(known: DataFrame) -> np.ndarray:
+    """The class of each feature of a word: itself, or that of the frequent word."""
+    classes = np.arange(N_PREVIOUS)
+    for row in known.where(F.col("mark") % 256 >= N_CLASSES).select("mark").collect():  # up to ``N_HEAD`` words
+        classes[row["mark"] & 255] = row["mark"] >> 8 & 255
+    return classes
+
+
+def contexts_of(tokens: bytes, class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and class of each token; what stands before the text counts as rare words."""
+    features = unpack(tokens, np.uint8).astype(np.int64)
+    classes = class_of[features]
     previous, skipped = np.full(len(classes), RARE), np.full(len(classes), RARE)
     previous[1:], skipped[2:] = features[:-1], classes[:-2]
     return previous * N_CLASSES + skipped, classes
@@ -279,14 +288,14 @@ def class_log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.nda
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def count_contexts(tokens: DataFrame) -> DataFrame:
+def count_contexts(tokens: DataFrame, class_of: np.ndarray) -> DataFrame:
     """``context`` and ``counts``, how often each class follows it in training documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(N_CONTEXTS * N_CLASSES, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0):
-                contexts, classes = contexts_of(text.as_py())
+                contexts, classes = contexts_of(text.as_py(), class_of)
                 np.add.at(seen, contexts * N_CLASSES + classes, 1)
         found = np.flatnonzero(seen)
         columns = [pa.array(found // N_CLASSES), pa.array(found % N_CLASSES), pa.array(seen[found])]
@@ -350,12 +359,13 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     by_class = known.groupBy("class").agg(F.count(F.lit(1)).alias("types"), F.sum("n").alias("tokens")).collect()
     totals = {r["class"]: (r["types"], r["tokens"]) for r in by_class}
     tokens = cut(tokens_with_classes(blocks, mark_words(blocks, known), totals))
-    weights = train(cut(count_contexts(tokens).coalesce(TRAINERS)))
+    class_of = classes_of_features(known)
+    weights = train(cut(count_contexts(tokens, class_of).coalesce(TRAINERS)))
     table = class_log_probabilities(weights, np.arange(N_CONTEXTS)).astype(np.float32) / np.float32(np.log(10))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [table[contexts_of(text.as_py())].sum(dtype=np.float64) for text in batch.column(6)]
+            found = [table[contexts_of(text.as_py(), class_of)].sum(dtype=np.float64) for text in batch.column(6)]
             scores = pc.add(batch.column(5), pa.array(found, pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], scores], [*batch.schema.names[:5], "score"])
 
