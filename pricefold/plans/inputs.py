@@ -13,7 +13,7 @@ from pricefold.operators.dedup import latest_price_rows
 from pricefold.operators.nested import flatten_geocodes, flatten_weather
 from pricefold.sources import runlog
 from pricefold.sources.tables import (GEOCODE_RESPONSES, PRICE_FEED, RUN_LOG, WEATHER_RESPONSES,
-                                      read_table, spread)
+                                      read_table)
 
 RAW_COLUMNS = schemas.RAW_PRICE_FIELDS + ["source_file_load_date", "source_file_name"]
 
@@ -47,8 +47,7 @@ def marks(spark: SparkSession, folder: str) -> dict[str, dt.datetime]:
 def typed_loaded_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every price row with a load time, typed (the price side of the feature table)."""
     raw = price_feed(spark, folder).where(F.col("source_file_load_date").isNotNull())
-    # Every field is typed before the first shuffle here, so spread an unsplittable scan first.
-    return type_prices(spread(raw), keep=["source_file_load_date", "source_file_name"])
+    return type_prices(raw, keep=["source_file_load_date", "source_file_name"])
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +60,7 @@ def places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten_weather(spread(read_table(spark, folder, WEATHER_RESPONSES)))
+    return flatten_weather(read_table(spark, folder, WEATHER_RESPONSES))
 
 
 def weather_responses(spark: SparkSession, folder: str) -> DataFrame:

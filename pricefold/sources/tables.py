@@ -25,17 +25,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer input splits than cores.
-
-    Parquet splits by row group, so a large file written as one row group is read
-    by a single task, and every per-row step before the first shuffle (typing,
-    exploding) would run in that task too.  A round-robin exchange lets those
-    steps run in parallel.  Inputs that already split widely are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
