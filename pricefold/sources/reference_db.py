@@ -28,6 +28,13 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
                            upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions, properties=props)
 
 
+#: Keeps microseconds, which Spark's default JSON format cuts.
+TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def snapshot_folder(root: str, qualified_table: str) -> str:
     schema, _, table = qualified_table.rpartition(".")
     return f"{root.rstrip('/')}/{schema or 'default'}/{table}"
@@ -36,10 +43,10 @@ def snapshot_folder(root: str, qualified_table: str) -> str:
 def snapshot(source: DataFrame, root: str, qualified_table: str) -> str:
     """Replace ``<root>/<schema>/<table>`` with the rows of ``source`` as JSON lines; returns the folder."""
     folder = snapshot_folder(root, qualified_table)
-    source.write.mode("overwrite").option("ignoreNullFields", "true").json(folder)
+    source.write.mode("overwrite").options(ignoreNullFields="true", **TIMESTAMPS).json(folder)
     return folder
 
 
 def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Read a snapshot back with the source table's schema, so types survive the JSON round trip."""
-    return spark.read.schema(schema).json(folder)
+    return spark.read.schema(schema).options(**TIMESTAMPS).json(folder)
