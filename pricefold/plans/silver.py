@@ -98,14 +98,15 @@ def validate_prices(spark: SparkSession, folder: str) -> DataFrame:
     return raw.withColumn("failed_fields", failed_fields()).where(F.size("failed_fields") > 0)
 
 
-def quarantine_job(raw: DataFrame, quarantine_path: str, passed_path: str) -> None:
-    """Write failing rows (with their failed fields) to quarantine, the others on unchanged."""
-    checked = raw.withColumn("failed_fields", failed_fields()).cache()
-    try:
-        checked.where(F.size("failed_fields") > 0).write.mode("append").parquet(quarantine_path)
-        checked.where(F.size("failed_fields") == 0).drop("failed_fields").write.mode("append").parquet(passed_path)
-    finally:
-        checked.unpersist()
+def quarantine_job(raw: DataFrame, quarantine_path: str, passed_path: str, batch: str) -> None:
+    """Write failing rows (with their failed fields) to quarantine, the others on unchanged.
+
+    Both go to the partition named ``batch``, so running a batch again replaces its rows.
+    """
+    checked = raw.withColumn("failed_fields", failed_fields())
+    good = F.size("failed_fields") == 0
+    for rows, path in [(checked.where(~good), quarantine_path), (checked.where(good).drop("failed_fields"), passed_path)]:
+        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch}")
 
 
 def latest_price_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +129,9 @@ def upsert_latest_job(spark: SparkSession, raw: DataFrame, log_path: str, table_
                       process: str = "latest_price_rows") -> dt.datetime | None:
     """Merge the raw rows newer than the table's logged mark into the stored current rows.
 
-    Each merge writes a new version folder and then logs its mark, so a rerun of
-    a logged batch finds nothing new and changes nothing.
+    Each merge starts from the version of the last logged mark, writes a new version
+    folder and then logs its mark.  A rerun of a logged batch finds nothing new, and a rerun
+    after a stop before logging writes the same version again.
     """
     log = runlog.read(spark, log_path)
     low = runlog.read_mark(log, process)
@@ -138,8 +140,8 @@ def upsert_latest_job(spark: SparkSession, raw: DataFrame, log_path: str, table_
     if high is None:
         return None
     batch = latest_rows_with_order(candidates.where(F.col("source_file_load_date") <= F.lit(high).cast("timestamp")))
-    if files.complete_versions(spark, table_path):
-        merged = merge_latest(files.read_latest(spark, table_path), batch)
+    if any(version <= batch_id(low) for version in files.complete_versions(spark, table_path)):
+        merged = merge_latest(files.read_latest(spark, table_path, batch_id(low)), batch)
     else:
         merged = batch
     files.write_version(merged, table_path, batch_id(high))
