@@ -3,8 +3,9 @@
 Ingestion is driven by the run log.  ``ingest_prices_job`` lands the files
 of the next unloaded dates (all of them in one parallel Spark job) and then
 logs one completed row per landed file date; an absent file lands nothing
-and is not logged.  Each file is its own output folder written with dynamic
-partition overwrite, so a rerun after a stop lands no file twice.
+and is not logged.  If a file fails, only the dates before it are logged, so the
+next run starts with it.  Each file is its own output folder written with dynamic
+partition overwrite, so a rerun lands no file twice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pricefold import config, schemas
 from pricefold.functions.text import file_date_from_name, file_name_for_date
 from pricefold.plans import inputs
-from pricefold.sources import raw_prices, reference_db, runlog
+from pricefold.session import work_dir
+from pricefold.sources import http, raw_prices, reference_db, runlog
 from pricefold.sources.tables import read_table
 
 
@@ -34,10 +36,10 @@ def process_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_between(source: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Rows of the source files whose names are the daily names of ``first`` .. ``last``."""
-    d = file_date_from_name(F.col("source_file_name"))
-    return source.where(
-        d.between(F.lit(first), F.lit(last)) & (F.col("source_file_name") == file_name_for_date(d))
-    )
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    names = [f"{config.SOURCE_FILE_PREFIX}{day:%m%d%Y}{config.SOURCE_FILE_SUFFIX}" for day in days]
+    # literal names, so the scan can skip other files
+    return source.where(F.col("source_file_name").isin(names))
 
 
 def landed_rows(files: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -50,18 +52,23 @@ def http_price_source(spark: SparkSession, url_template: str, fetch=None, partit
     """A source for :func:`ingest_prices_job` that downloads each day's CSV over HTTP on the executors.
 
     ``url_template`` holds ``{file_name}``, e.g. ``https://host/daily/{file_name}``.
-    Days whose download fails produce no rows, so they are neither landed nor logged.
+    Each file is a task of its own unless ``partitions`` sets fewer.  Files are downloaded once: their
+    rows are stored in the shared work folder first.  A day whose download fails comes as one row with
+    a ``fetch_error``; a day without a file gives no row.
     """
-    from pricefold.sources import http
-
     def source(first: dt.date, last: dt.date) -> DataFrame:
-        days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("d"))
+        count = (last - first).days + 1
+        numbers = spark.range(0, count, 1, min(partitions or count, count))
+        days = numbers.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("d"))
         names = days.select(file_name_for_date(F.col("d")).alias("source_file_name"))
         prefix, _, suffix = url_template.partition("{file_name}")
         files = names.withColumn("url", F.concat(F.lit(prefix), F.col("source_file_name"), F.lit(suffix)))
         fetched = http.fetch_csv_files(files, "url", "source_file_name", schemas.RAW_PRICE_FIELDS,
-                                       fetch or http.urllib_fetch, partitions)
-        return fetched.where(F.col("fetch_error").isNull()).drop("fetch_error")
+                                       fetch or http.urllib_fetch)
+        path = work_dir(spark, "downloads")
+        fetched.write.parquet(path)
+        return spark.read.schema(fetched.schema).parquet(path).where(
+            F.col("fetch_error").isNull() | (F.col("fetch_error") != http.NOT_FOUND))
 
     return source
 
@@ -73,22 +80,25 @@ def ingest_prices_job(spark: SparkSession, source, raw_path: str, log_path: str,
     """Land the files from the next unloaded date on (``days`` of them, or through ``end_date``).
 
     ``source`` is a DataFrame of raw rows with ``source_file_name``, or a callable
-    ``(first_date, last_date) -> DataFrame`` such as :func:`http_price_source`.
-    Returns the file dates landed and logged.
+    ``(first_date, last_date) -> DataFrame`` such as :func:`http_price_source`, whose failed files
+    are rows with a ``fetch_error``.  Returns the file dates logged: those landed before the first
+    failed one.  Files after it are landed too, and replaced when a later run lands them again.
     """
     first = runlog.next_file_date(runlog.read(spark, log_path), process).first()["next_file_date"]
     last = end_date if end_date is not None else first + dt.timedelta(days=days - 1)
     if last < first:
         return []
     rows_in = source(first, last) if callable(source) else source
-    rows = landed_rows(files_between(rows_in, first, last), run_ts).cache()
-    try:
-        present = sorted(r["d"] for r in rows.select(file_date_from_name(F.col("source_file_name")).alias("d"))
-                         .distinct().collect())
-        if present:
-            raw_prices.land(rows, raw_path)
-    finally:
-        rows.unpersist()
+    chosen = files_between(rows_in, first, last)
+    failed = F.col("fetch_error").isNotNull() if "fetch_error" in chosen.columns else F.lit(False)
+    found = chosen.groupBy(file_date_from_name(F.col("source_file_name")).alias("d")).agg(
+        F.bool_or(failed).alias("failed")).collect()
+    present = sorted(r["d"] for r in found if not r["failed"])
+    first_failed = min((r["d"] for r in found if r["failed"]), default=None)
+    if present:
+        raw_prices.land(landed_rows(chosen.where(~failed), run_ts), raw_path)
+    if first_failed is not None:
+        present = [d for d in present if d < first_failed]
     if stop_before_log:
         return []
     runlog.append(spark, log_path, [(process, d, config.STATUS_COMPLETED, None) for d in present])
@@ -97,8 +107,6 @@ def ingest_prices_job(spark: SparkSession, source, raw_path: str, log_path: str,
 
 def _ingest_into_work(spark: SparkSession, folder: str, run_ts: dt.datetime, days: int = 1,
                       end_date: dt.date | None = None, work: str | None = None) -> DataFrame:
-    from pricefold.session import work_dir
-
     work = work or work_dir(spark, "ingest")
     raw_path, log_path = f"{work}/raw/daily_pricing", f"{work}/run_log"
     inputs.run_log(spark, folder).write.mode("overwrite").parquet(log_path)
@@ -129,8 +137,6 @@ def snapshot_reference_table(spark: SparkSession, folder: str, table: str = "ref
     table; with a database, pass ``reference_db.read_jdbc_table(...)`` to
     ``reference_db.snapshot`` instead.
     """
-    from pricefold.session import work_dir
-
     source = read_table(spark, folder, table.rpartition(".")[2])
     root = root or work_dir(spark, "reference")
     written = reference_db.snapshot(source, root, table)

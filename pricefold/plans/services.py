@@ -2,9 +2,9 @@
 
 Requests are rows (one per market, one per place) built by Spark from the
 dimensions and places.  ``fetch_requests`` performs the GETs on the executors
-(see ``sources.http``).  Fetched responses are landed in the raw layer as
-JSON lines *before* anything reads them, so later steps never repeat a
-request; failures are landed beside them as rows.  Landed bodies are parsed
+(see ``sources.http``).  Everything fetched is landed in the raw layer as
+JSON lines in one write *before* anything reads it, so each request is sent once;
+answers and failures land in folders of their own.  Landed bodies are parsed
 with declared schemas; weather bodies are tagged with the market and the
 coordinates that were requested, because the service answers for a nearby
 grid point rather than the requested one.
@@ -19,29 +19,33 @@ from pyspark.sql import types as T
 from pricefold import schemas
 from pricefold.sources import http
 
-RESPONSE_COLUMNS = ["status", "body", "error"]
-
 
 def fetch_requests(requests: DataFrame, base_url: str, fetch: http.Fetch = http.urllib_fetch,
-                   partitions: int | None = None) -> DataFrame:
-    """Call ``base_url?<request_query>`` for every request row; adds status, body and error."""
+                   partitions: int = 16) -> DataFrame:
+    """Call ``base_url?<request_query>`` for every request row; adds status, body and error.
+
+    ``partitions`` bounds how many requests the service gets at a time.
+    """
     urls = requests.withColumn("url", F.concat(F.lit(base_url.rstrip("?") + "?"), F.col("request_query")))
     return http.fetch_all(urls, "url", fetch, partitions)
 
 
-def _ok() -> F.Column:
-    return (F.col("status") == 200) & F.col("body").isNotNull()
+def _answered() -> F.Column:
+    """Status 200 and a JSON object; an error page sent with status 200 is a failure."""
+    is_object = F.get_json_object("body", "$").startswith("{")
+    return F.coalesce((F.col("status") == 200) & is_object, F.lit(False))
 
 
 def land_responses(fetched: DataFrame, raw_path: str) -> None:
-    """Replace the landing folder with the fetched responses: successes and failures apart."""
-    fetched.where(_ok()).write.mode("overwrite").json(f"{raw_path}/responses")
-    fetched.where(~_ok()).write.mode("overwrite").json(f"{raw_path}/failures")
+    """Replace the landing folder with the fetched rows, divided into ``answered=true`` and ``=false``."""
+    fetched.withColumn("answered", _answered()).write.mode("overwrite").partitionBy("answered").json(raw_path)
 
 
-def read_landed(spark: SparkSession, raw_path: str, request_schema: T.StructType) -> DataFrame:
-    schema = T.StructType(list(request_schema.fields) + list(http.RESPONSE_FIELDS))
-    return spark.read.schema(schema).json(f"{raw_path}/responses")
+def read_landed(spark: SparkSession, raw_path: str, request_schema: T.StructType, answered: bool = True) -> DataFrame:
+    """The landed answers, or with ``answered=False`` the failed requests."""
+    columns = T.StructType(list(request_schema.fields) + list(http.RESPONSE_FIELDS))
+    schema = T.StructType(columns.fields + [T.StructField("answered", T.BooleanType())])
+    return spark.read.schema(schema).json(raw_path).where(F.col("answered") == answered).select(*columns.names)
 
 
 def geocodes_from_landed(landed: DataFrame) -> DataFrame:

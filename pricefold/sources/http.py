@@ -26,6 +26,8 @@ RESPONSE_FIELDS = [
     T.StructField("error", T.StringType()),
 ]
 
+NOT_FOUND = "HTTP 404"
+
 Fetch = Callable[[str], tuple[int, str]]
 
 
@@ -79,8 +81,8 @@ def fetch_csv_files(files: DataFrame, url_col: str, name_col: str, fields: list[
 
     Returns one row per CSV record with ``fields`` (missing columns NULL, empty
     fields empty text) plus ``name_col``.  A file that cannot be fetched yields
-    a single row whose fields are NULL and whose ``fetch_error`` says why, so a
-    failed day is visible and is not logged as landed.
+    a single row whose fields are NULL and whose ``fetch_error`` says why
+    (``NOT_FOUND`` if the server has no such file).  A task holds one file at a time.
     """
     import csv
     import io
@@ -92,16 +94,15 @@ def fetch_csv_files(files: DataFrame, url_col: str, name_col: str, fields: list[
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for url, name in zip(pdf[url_col], pdf[name_col]):
+                out = []
                 status, body, error = _with_retries(fetch, url, attempts, backoff)
                 if status != 200 or body is None:
-                    out.append({**{f: None for f in fields}, name_col: name,
-                                "fetch_error": error or f"HTTP {status}"})
-                    continue
-                for record in csv.DictReader(io.StringIO(body)):
-                    lowered = {k.strip().lower(): v for k, v in record.items() if k is not None}
-                    out.append({**{f: lowered.get(f) for f in fields}, name_col: name, "fetch_error": None})
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                    out.append({name_col: name, "fetch_error": error or f"HTTP {status}"})
+                else:
+                    for record in csv.DictReader(io.StringIO(body)):
+                        lowered = {k.strip().lower(): v for k, v in record.items() if k is not None}
+                        out.append({**{f: lowered.get(f) for f in fields}, name_col: name})
+                yield pd.DataFrame(out, columns=schema.fieldNames(), dtype=object)
 
     return files.mapInPandas(run, schema)
