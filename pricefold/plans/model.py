@@ -5,15 +5,17 @@ market's premium, and so on), so the model is additive in the log modal
 price: an overall mean, one effect per value of each category (product,
 market, state, variety, origin) and a linear term in the day's weather and
 arrivals.  Category effects are fitted by backfitting: each pass sets a
-category's effects to the shrunk mean residual of its rows, which is one
-grouped aggregation (partial aggregation absorbs hot values) and one join.
+category's effects to the shrunk mean residual of its rows.  The passes work on
+the sum of log prices and the number of rows of each combination of categories,
+not on the rows themselves.
 Effects are tables, never driver-side vectors, so the model grows with the
 number of distinct values without limit; only the three numeric
 coefficients come from Spark ML's linear regression.
 
 Each price row appears once per matching place and weather series in the
 feature table, so rows are first reduced to one per row id (weather averaged)
-to avoid weighting fanned-out rows more.  The last month is held out and
+to avoid weighting fanned-out rows more; a row id quoted on several days counts
+with its latest day.  The last month is held out and
 scored; predictions are per distinct test row id.
 """
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config
 from pricefold.plans import features
-from pricefold.session import cut
+from pricefold.session import cut, work_dir
 
 CATEGORIES = ["product_name", "market_name", "state_name", "variety", "origin"]
 NUMERIC = ["max_temperature", "daily_rainfall", "arrival"]
@@ -40,14 +42,14 @@ PASSES = 4
 def model_rows(feature_rows: DataFrame) -> DataFrame:
     """One row per row id: its categories, mean weather and arrivals, and the label."""
     rows = feature_rows.where(F.col("row_id").isNotNull() & F.col("modal_price").isNotNull())
-    return rows.groupBy("row_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in CATEGORIES],
-        F.first("date_of_pricing", ignorenulls=True).alias("date_of_pricing"),
-        F.first(F.col("modal_price").cast("double")).alias("modal_price"),
+    latest = ["date_of_pricing", "modal_price", *CATEGORIES]
+    grouped = rows.groupBy("row_id").agg(
+        F.max(F.struct(*latest)).alias("latest"),
         F.coalesce(F.avg("market_max_temperature"), F.lit(0.0)).alias("max_temperature"),
         F.coalesce(F.avg("market_daily_rainfall"), F.lit(0.0)).alias("daily_rainfall"),
         F.coalesce(F.avg(F.col("arrival_in_tonnes").cast("double")), F.lit(0.0)).alias("arrival"),
     )
+    return grouped.select("row_id", "latest.*", *NUMERIC).withColumn("modal_price", F.col("modal_price").cast("double"))
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -59,21 +61,23 @@ def _effect(c: str) -> str:
     return f"effect_{c}"
 
 
+def with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Rows with the effect of each of their categories; a value not seen in training has none."""
+    out = _labelled(rows)
+    for c in CATEGORIES:
+        out = out.join(effects[c], c, "left").withColumn(_effect(c), F.coalesce(_effect(c), F.lit(0.0)))
+    return out
+
+
 class AdditivePriceModel:
     """Fitted model: mean log price, category effect tables, numeric regression."""
 
     def __init__(self, mean: float, effects: dict[str, DataFrame], numeric: LinearRegressionModel):
         self.mean, self.effects, self.numeric = mean, effects, numeric
 
-    def _with_effects(self, rows: DataFrame) -> DataFrame:
-        out = _labelled(rows)
-        for c in CATEGORIES:
-            out = out.join(self.effects[c], c, "left").withColumn(_effect(c), F.coalesce(_effect(c), F.lit(0.0)))
-        return out
-
     def predict(self, rows: DataFrame) -> DataFrame:
         scored = self.numeric.transform(
-            VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(self._with_effects(rows)))
+            VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(with_effects(rows, self.effects)))
         log_price = F.lit(self.mean) + sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0)) + F.col("numeric_part")
         return scored.select("row_id", F.exp(log_price).alias("predicted_modal_price"))
 
@@ -94,23 +98,24 @@ class AdditivePriceModel:
 
 def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> AdditivePriceModel:
     """Fit the additive log-price model on rows with a positive modal price."""
-    data = _labelled(rows.where(F.col("modal_price") > 0)).select(
-        "row_id", *CATEGORIES, *NUMERIC, F.log("modal_price").alias("y"))
-    mean = data.agg(F.avg("y")).first()[0]
-    work = cut(data.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}))
+    data = rows.where(F.col("modal_price") > 0).withColumn("y", F.log("modal_price"))
+    cells = _labelled(data).groupBy(*CATEGORIES).agg(F.sum("y").alias("total"), F.count(F.lit(1)).alias("n"))
+    work = cut(cells.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}))
+    mean = work.agg(F.sum("total") / F.sum("n")).first()[0]
     effects: dict[str, DataFrame] = {}
     for _ in range(passes):
         for c in CATEGORIES:
             others: Column = sum((F.col(_effect(o)) for o in CATEGORIES if o != c), F.lit(0.0))
-            residual = F.col("y") - F.lit(mean) - others
-            table = work.groupBy(c).agg((F.sum(residual) / (F.count(F.lit(1)) + shrink)).alias(_effect(c)))
+            residual = F.col("total") - F.col("n") * (F.lit(mean) + others)
+            table = work.groupBy(c).agg((F.sum(residual) / (F.sum("n") + shrink)).alias(_effect(c)))
             effects[c] = table
             work = work.drop(_effect(c)).join(table, c, "left")
         work = cut(work)
     effects = {c: cut(table) for c, table in effects.items()}
     # The numeric drivers explain what the category effects leave.
     left = F.col("y") - F.lit(mean) - sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0))
-    assembled = VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(work.withColumn("residual", left))
+    assembled = VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(
+        with_effects(data, effects).withColumn("residual", left))
     numeric = LinearRegression(featuresCol="numeric", labelCol="residual", predictionCol="numeric_part",
                                regParam=0.01).fit(assembled)
     return AdditivePriceModel(mean, effects, numeric)
@@ -118,13 +123,17 @@ def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> Addi
 
 def price_model(spark: SparkSession, folder: str, test_from: dt.date = config.MODEL_TEST_FROM,
                 model_path: str | None = None) -> DataFrame:
-    """Train on prices before ``test_from``, store the model, and predict each later row id."""
-    from pricefold.session import work_dir
+    """Train on prices before ``test_from``, store the model, and predict each later row id.
 
+    The predictions are stored beside the model, in ``predictions``.
+    """
+    model_path = model_path or work_dir(spark, "price-model")
     rows = cut(model_rows(features.price_features(spark, folder)))
     model = train(rows.where(F.col("date_of_pricing") < F.lit(test_from)))
-    model.save(model_path or work_dir(spark, "price-model"))
-    return model.predict(rows.where(F.col("date_of_pricing") >= F.lit(test_from)))
+    model.save(model_path)
+    predicted = model.predict(rows.where(F.col("date_of_pricing") >= F.lit(test_from)))
+    predicted.write.mode("overwrite").parquet(f"{model_path}/predictions")
+    return spark.read.schema(predicted.schema).parquet(f"{model_path}/predictions")
 
 
 def mean_absolute_errors(spark: SparkSession, folder: str, predictions: DataFrame,

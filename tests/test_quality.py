@@ -38,9 +38,10 @@ def test_approx_quantiles_within_one_percent_rank(spark, data_root):
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= tol
 
 
-def test_price_model_beats_product_mean(spark, data_root):
+def test_price_model_beats_product_mean(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
-    predictions = model.price_model(spark, folder).cache()
+    predictions = model.price_model(spark, folder, model_path=f"{scratch}/model")
+    assert spark.read.parquet(f"{scratch}/model/predictions").exceptAll(predictions).isEmpty()
     assert predictions.count() == predictions.select("row_id").distinct().count() > 0
     assert predictions.where(F.isnan("predicted_modal_price") | F.col("predicted_modal_price").isNull()).count() == 0
     mae, baseline = model.mean_absolute_errors(spark, folder, predictions)
