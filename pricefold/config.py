@@ -31,6 +31,7 @@ PROCESS_SILVER = "daily_pricing_silver"
 PROCESS_DIMENSIONS = "reportingDimensionTablesLoad"
 PROCESS_PRODUCT_SCD2 = "reportingDimensionTablesLoadScdType2"
 PROCESS_FACT = "reportingFactTableLoad"
+PROCESS_REBUILD = "reportingTablesRebuild"
 STATUS_COMPLETED = "Completed"
 
 # Daily source files are named PW_MW_DR_<MMddyyyy>.csv.

@@ -12,7 +12,7 @@ losing rows.  Steps run in order and stop on the first failure.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,24 @@ from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
 from pricefold.operators import features as features_op
 from pricefold.operators import keys, scd2
-from pricefold.operators.star import lookup_keys
-from pricefold.plans import inputs, silver
+from pricefold.plans import facts, inputs, silver
 from pricefold.plans.dimensions import NAME_DIMENSIONS, assert_dimensions, dimension_violations
 from pricefold.plans.ingest import ingest_prices_job
+from pricefold.session import work_dir
 from pricefold.sources import files, raw_prices, runlog
 from pricefold.sources.tables import PRODUCT_HISTORY, read_table
 
 
 @dataclass(frozen=True)
 class Lakehouse:
+    """Paths of a lakehouse.
+
+    The reporting tables (dimensions and fact) live in one folder per ``generation``.  Rebuilding
+    them fills the next folder, and one write to the run log makes it the current one.
+    """
+
     root: str
+    generation: int = 0
 
     @property
     def raw_prices(self) -> str:
@@ -47,10 +54,10 @@ class Lakehouse:
 
     @property
     def fact(self) -> str:
-        return f"{self.root}/gold/fact_daily_pricing"
+        return f"{self.root}/reporting/{self.generation}/fact_daily_pricing"
 
     def dimension(self, which: str) -> str:
-        return f"{self.root}/gold/dim_{which}"
+        return f"{self.root}/reporting/{self.generation}/dim_{which}"
 
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
@@ -59,14 +66,34 @@ class Lakehouse:
         return f"{self.root}/gold/{name}"
 
 
+def current(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
+    """``lake`` with its current generation: the number of rebuilds logged."""
+    rebuilds = runlog.read(spark, lake.run_log).where(
+        (F.col("process_name") == config.PROCESS_REBUILD) & (F.col("process_status") == config.STATUS_COMPLETED))
+    return replace(lake, generation=rebuilds.count())
+
+
+def _create_price_tables(spark: SparkSession, lake: Lakehouse) -> None:
+    """Create the silver and fact tables with an empty typed partition each, where they don't exist."""
+    typed = silver.type_batch(spark.createDataFrame([], schemas.RAW_PRICES), config.DEFAULT_RUN_TS)
+    if not files.exists(spark, lake.silver_prices):
+        typed.write.parquet(f"{lake.silver_prices}/{silver.BATCH_COLUMN}=empty")
+    if not files.exists(spark, lake.fact):
+        dims = {which: spark.createDataFrame([], schemas.dimension_schema(name_col, key_col))
+                for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
+        dims["product"] = spark.createDataFrame([], schemas.PRODUCT_DIMENSION)
+        facts.fact_rows(typed, dims, config.DEFAULT_RUN_TS).write.parquet(f"{lake.fact}/{silver.BATCH_COLUMN}=empty")
+
+
 def setup_lakehouse(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
                     calendar: tuple[dt.date, dt.date] = (config.CALENDAR_START, config.CALENDAR_END)) -> None:
     """Create every table of the lakehouse that does not exist yet, empty and typed; reload the calendar.
 
-    Existing tables are never touched, so running it again is harmless.  The
-    calendar is replaced by writing a new version (its previous version stays
-    readable until the new one is complete).
+    Existing tables are never touched, so running it again is harmless; to start
+    over, set up a lakehouse in another folder.  The calendar is replaced by writing a
+    new version (its previous version stays readable until the new one is complete).
     """
+    lake = current(spark, lake)
     if not files.exists(spark, lake.run_log):
         spark.createDataFrame([], schemas.RUN_LOG).write.parquet(lake.run_log)
     for which, (_, name_col, key_col) in NAME_DIMENSIONS.items():
@@ -77,6 +104,7 @@ def setup_lakehouse(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime =
         files.write_version(spark.createDataFrame([], schemas.PRODUCT_DIMENSION), lake.dimension("product"), "0")
     files.write_version(keys.date_dimension(spark, calendar[0], calendar[1], run_ts), lake.dimension("date"),
                         silver.batch_id(run_ts))
+    _create_price_tables(spark, lake)
 
 
 def bootstrap(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
@@ -85,6 +113,7 @@ def bootstrap(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
     for which, (table, _, _) in NAME_DIMENSIONS.items():
         files.write_version(read_table(spark, folder, table), lake.dimension(which), "0")
     files.write_version(read_table(spark, folder, PRODUCT_HISTORY), lake.dimension("product"), "0")
+    _create_price_tables(spark, lake)
 
 
 def _batch(spark: SparkSession, lake: Lakehouse, process: str) -> tuple[DataFrame, dt.datetime, dt.datetime | None]:
@@ -96,11 +125,20 @@ def _batch(spark: SparkSession, lake: Lakehouse, process: str) -> tuple[DataFram
     return rows, low, high
 
 
+def _dimensions(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
+    """Each dimension as of the last logged load."""
+    marks = runlog.read_marks(runlog.read(spark, lake.run_log), [config.PROCESS_DIMENSIONS, config.PROCESS_PRODUCT_SCD2])
+    names = silver.batch_id(marks[config.PROCESS_DIMENSIONS])
+    dims = {which: files.read_latest(spark, lake.dimension(which), names) for which in NAME_DIMENSIONS}
+    products = silver.batch_id(marks[config.PROCESS_PRODUCT_SCD2])
+    return {**dims, "product": files.read_latest(spark, lake.dimension("product"), products)}
+
+
 def load_dimensions(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -> None:
-    rows, _, high = _batch(spark, lake, config.PROCESS_DIMENSIONS)
+    rows, low, high = _batch(spark, lake, config.PROCESS_DIMENSIONS)
     if high is None:
         return
-    existing = {which: (files.read_latest(spark, lake.dimension(which)), name_col, key_col)
+    existing = {which: (files.read_latest(spark, lake.dimension(which), silver.batch_id(low)), name_col, key_col)
                 for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
     for which, grown in keys.grow_dimensions(existing, rows, run_ts).items():
         files.write_version(grown, lake.dimension(which), silver.batch_id(high))
@@ -108,11 +146,11 @@ def load_dimensions(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -
 
 
 def load_product_history(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -> None:
-    rows, _, high = _batch(spark, lake, config.PROCESS_PRODUCT_SCD2)
+    rows, low, high = _batch(spark, lake, config.PROCESS_PRODUCT_SCD2)
     if high is None:
         return
     # The new state is staged as its own version; the previous one stays readable until the log moves.
-    history = files.read_latest(spark, lake.dimension("product"))
+    history = files.read_latest(spark, lake.dimension("product"), silver.batch_id(low))
     nxt = scd2.apply_batch(history, scd2.batch_groups(rows), run_ts)
     files.write_version(nxt, lake.dimension("product"), silver.batch_id(high))
     runlog.append(spark, lake.run_log, [(config.PROCESS_PRODUCT_SCD2, None, config.STATUS_COMPLETED, high)])
@@ -122,9 +160,7 @@ def load_fact(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -> str
     rows, low, high = _batch(spark, lake, config.PROCESS_FACT)
     if high is None:
         return None
-    dims = {w: files.read_latest(spark, lake.dimension(w)) for w in ["state", "market", "variety", "product"]}
-    fact = lookup_keys(rows, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
-                       dims["variety"], dims["product"], run_ts)
+    fact = facts.fact_rows(rows, _dimensions(spark, lake), run_ts)
     batch = silver.batch_id(low)
     (fact.withColumn(silver.BATCH_COLUMN, F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(silver.BATCH_COLUMN).parquet(lake.fact))
@@ -133,11 +169,19 @@ def load_fact(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -> str
 
 
 def run_day(spark: SparkSession, lake: Lakehouse, source: DataFrame, run_ts: dt.datetime) -> str | None:
-    """Run every step once for the next unloaded day; returns the fact batch written, if any."""
+    """Run every step once for the next unloaded day; returns the fact batch written, if any.
+
+    The silver load opens only raw files written since its mark, which holds as long as ``run_ts``
+    is not in the future: a file is written after the load time that its rows carry.
+    """
+    if run_ts > dt.datetime.now(config.UTC):
+        raise ValueError(f"run_ts {run_ts} is in the future")
+    lake = current(spark, lake)
     ingest_prices_job(spark, source, lake.raw_prices, lake.run_log, run_ts)
     if files.exists(spark, lake.raw_prices):
-        silver.load_silver_job(spark, raw_prices.scan(spark, lake.raw_prices), lake.run_log, lake.silver_prices,
-                               run_ts)
+        mark = runlog.read_mark(runlog.read(spark, lake.run_log), config.PROCESS_SILVER)
+        silver.load_silver_job(spark, raw_prices.scan(spark, lake.raw_prices, written_after=mark), lake.run_log,
+                               lake.silver_prices, run_ts)
     if not files.exists(spark, lake.silver_prices):
         return None
     load_dimensions(spark, lake, run_ts)
@@ -148,8 +192,38 @@ def run_day(spark: SparkSession, lake: Lakehouse, source: DataFrame, run_ts: dt.
 
 def check_dimensions(spark: SparkSession, lake: Lakehouse) -> None:
     """Fail the run before the fact load when any stored dimension is inconsistent."""
-    latest = {w: files.read_latest(spark, lake.dimension(w)) for w in ["state", "market", "variety", "product"]}
-    assert_dimensions(dimension_violations(latest["state"], latest["market"], latest["variety"], latest["product"]))
+    dims = _dimensions(spark, lake)
+    assert_dimensions(dimension_violations(dims["state"], dims["market"], dims["variety"], dims["product"]))
+
+
+def rebuild_reporting(spark: SparkSession, lake: Lakehouse, raw: DataFrame,
+                      run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> Lakehouse:
+    """Replace all dimensions and the fact by tables built from every loaded row of ``raw``.
+
+    The tables fill the next generation's folder.  The marks of the reporting loads then move to
+    the highest load time of ``raw`` in the same log write that makes that generation current, so
+    a stop before it changes nothing and a rerun starts again.
+    """
+    new = replace(lake, generation=current(spark, lake).generation + 1)
+    for which, table in facts.rebuilt_dimensions(spark, raw, run_ts).items():
+        files.write_version(table, new.dimension(which), "0")
+    files.write_version(keys.date_dimension(spark, config.CALENDAR_START, config.CALENDAR_END, run_ts),
+                        new.dimension("date"), silver.batch_id(run_ts))
+    dims = {which: files.read_latest(spark, new.dimension(which)) for which in [*NAME_DIMENSIONS, "product"]}
+    loaded = raw.where(F.col("source_file_load_date").isNotNull())
+    facts.fact_rows(type_prices(loaded), dims, run_ts).write.mode("overwrite").parquet(
+        f"{new.fact}/{silver.BATCH_COLUMN}=rebuilt")
+    high = loaded.agg(F.max("source_file_load_date")).first()[0]
+    marks = [config.PROCESS_DIMENSIONS, config.PROCESS_PRODUCT_SCD2, config.PROCESS_FACT] if high else []
+    runlog.append(spark, lake.run_log, [(config.PROCESS_REBUILD, None, config.STATUS_COMPLETED, run_ts)]
+                  + [(process, None, config.STATUS_COMPLETED, high) for process in marks])
+    return new
+
+
+def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
+    """The whole fact after rebuilding the reporting tables from every loaded price row of ``folder``."""
+    lake = rebuild_reporting(spark, Lakehouse(work_dir(spark, "rebuild")), inputs.price_feed(spark, folder), run_ts)
+    return spark.read.parquet(lake.fact).drop(silver.BATCH_COLUMN)
 
 
 def publish_features(spark: SparkSession, lake: Lakehouse, folder: str,
@@ -174,11 +248,7 @@ def publish_features(spark: SparkSession, lake: Lakehouse, folder: str,
 
 def run_daily_load(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Run the next day end to end in a fresh lakehouse started from ``folder``; returns the fact rows added."""
-    from pricefold.session import work_dir
-
     lake = Lakehouse(work_dir(spark, "lakehouse"))
     bootstrap(spark, lake, folder)
     batch = run_day(spark, lake, inputs.price_feed(spark, folder), run_ts)
-    if batch is None:
-        return type_prices(inputs.price_feed(spark, folder)).limit(0)
-    return spark.read.parquet(lake.fact).where(F.col(silver.BATCH_COLUMN) == batch).drop(silver.BATCH_COLUMN)
+    return spark.read.parquet(lake.fact).where(F.col(silver.BATCH_COLUMN) == (batch or "empty")).drop(silver.BATCH_COLUMN)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
-from pricefold.operators import keys
+from pricefold.operators import keys, scd2
 from pricefold.operators.star import lookup_keys
 from pricefold.plans import dimensions, inputs
 
@@ -66,16 +66,21 @@ def fact_daily_market_summary(spark: SparkSession, folder: str,
     return daily_market_summary(fact, dimensions.dim_date(spark, run_ts=run_ts), market)
 
 
-def rebuild_fact_prices(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
-    """The whole fact rebuilt from every loaded price row, with dimensions rebuilt from empty."""
-    raw = inputs.price_feed(spark, folder)
-    batch = type_prices(raw.where(F.col("source_file_load_date").isNotNull()))
-    products = dimensions.product_history_replay(spark, folder)
+def rebuilt_dimensions(spark: SparkSession, raw: DataFrame, run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """Every dimension built from empty: names of all loaded rows, products by replaying every daily file."""
+    ts = F.lit(run_ts).cast("timestamp")
     empty = {which: (spark.createDataFrame([], schemas.dimension_schema(name_col, key_col)), name_col, key_col)
              for which, (_, name_col, key_col) in dimensions.NAME_DIMENSIONS.items()}
-    dims = keys.grow_dimensions(empty, batch, run_ts)
-    return lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
-                       dims["variety"], products, run_ts)
+    loaded = type_prices(raw.where(F.col("source_file_load_date").isNotNull()))
+    products = scd2.replay_history(dimensions.file_batches(raw), "source_file_name", "batch_ts")
+    return {**keys.grow_dimensions(empty, loaded, run_ts),
+            "product": products.withColumns({c: ts for c in schemas.AUDIT_COLUMNS})}
+
+
+def fact_rows(typed: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
+    """Typed price rows with their names replaced by the keys of ``dims``."""
+    return lookup_keys(typed, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
+                       dims["variety"], dims["product"], run_ts)
 
 
 # Reference SQL (DuckDB dialect).  Placeholders: ``{typed}``, ``{fact_mark}``,

@@ -27,15 +27,16 @@ def best_places(spark: SparkSession, folder: str, country: str = config.HOME_COU
     return features.best_places(inputs.places(spark, folder), country)
 
 
-def priced_prices_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.typed_loaded_prices(spark, folder).select("state_name", "market_name")
+def priced_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (state, market name) of the loaded price rows once; a busy market is one row before any join."""
+    loaded = inputs.price_feed(spark, folder).where(F.col("source_file_load_date").isNotNull())
+    return loaded.select("state_name", "market_name").distinct()
 
 
 def priced_places(spark: SparkSession, folder: str, country: str = config.HOME_COUNTRY) -> DataFrame:
     """Distinct home-country places whose state and market name occur among the typed prices."""
     home = features.home_places(inputs.places(spark, folder), country)
-    keys = priced_prices_keys(spark, folder)
-    return home.join(keys, ["state_name", "market_name"], "left_semi").select(*PLACE_FIELDS).distinct()
+    return home.join(priced_markets(spark, folder), ["state_name", "market_name"], "left_semi").select(*PLACE_FIELDS).distinct()
 
 
 def geocode_requests(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
@@ -118,9 +119,3 @@ SELECT *, home_places * weather_series AS max_rows_per_price FROM (
   FROM ({price_markets}) m
 )
 """
-
-GEOCODE_REQUESTS_SQL = """
-SELECT market_name, 'name=' || replace(url_encode(market_name), '%20', '+') || '&count=10&language=en&format=json'
-  AS request_query
-FROM ({dim_market}) WHERE market_name IS NOT NULL
-"""

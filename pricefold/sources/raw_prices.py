@@ -10,6 +10,8 @@ commas and line breaks are quoted, and load times keep microseconds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefold import schemas
@@ -51,9 +53,17 @@ def land(rows: DataFrame, raw_path: str, max_records_per_file: int = 1_000_000)
      .partitionBy(FILE_COLUMN).csv(raw_path))
 
 
-def scan(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Read the raw folder with the declared schema (no inference); the file name comes from the folder."""
-    return spark.read.schema(schemas.RAW_PRICES).options(**READ_OPTIONS).csv(raw_path)
+def scan(spark: SparkSession, raw_path: str, written_after: dt.datetime | None = None) -> DataFrame:
+    """Read the raw folder with the declared schema (no inference); the file name comes from the folder.
+
+    With ``written_after``, files last written more than a day before it are not opened (the day
+    allows for clocks that differ between the storage and the jobs).
+    """
+    options = dict(READ_OPTIONS)
+    if written_after is not None and written_after.year > 1970:
+        bound = written_after.astimezone(dt.timezone.utc) - dt.timedelta(days=1)
+        options |= {"modifiedAfter": bound.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
+    return spark.read.schema(schemas.RAW_PRICES).options(**options).csv(raw_path)
 
 
 def register(spark: SparkSession, raw_path: str, view: str = "raw_daily_pricing") -> DataFrame:

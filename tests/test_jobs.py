@@ -152,6 +152,8 @@ def test_setup_creates_empty_tables_once_and_a_day_loads_into_them(spark, data_r
     assert files.read_latest(spark, lake.dimension("date")).count() == 1096
     assert files.read_latest(spark, lake.dimension("state")).count() == 0
     assert runlog.read(spark, lake.run_log).count() == 0
+    assert spark.read.parquet(lake.silver_prices).count() == spark.read.parquet(lake.fact).count() == 0
+    assert dict(spark.read.parquet(lake.fact).dtypes)["arrival_in_tonnes"] == "decimal(18,2)"
     batch = daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
     assert batch is not None
     states = files.read_latest(spark, lake.dimension("state"))
@@ -187,7 +189,7 @@ def test_daily_load_stops_on_a_broken_dimension(spark, data_root, scratch):
     files.write_version(broken, lake.dimension("state"), "1")
     with pytest.raises(RuntimeError, match="state/duplicate_key/1"):
         daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
-    assert not files.exists(spark, lake.fact)
+    assert spark.read.parquet(lake.fact).count() == 0
 
 
 def test_publish_features_replaces_tables_by_version(spark, data_root, scratch):
@@ -208,9 +210,10 @@ def test_publish_features_replaces_tables_by_version(spark, data_root, scratch):
 def test_quarantine_splits_rows_and_passes_good_ones_unchanged(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     raw = inputs.price_feed(spark, folder)
-    silver.quarantine_job(raw, f"{scratch}/quarantine", f"{scratch}/passed")
-    bad = spark.read.parquet(f"{scratch}/quarantine")
-    good = spark.read.parquet(f"{scratch}/passed")
+    for _ in range(2):  # the second run replaces the first
+        silver.quarantine_job(raw, f"{scratch}/quarantine", f"{scratch}/passed", "a")
+    bad = spark.read.parquet(f"{scratch}/quarantine").drop(silver.BATCH_COLUMN)
+    good = spark.read.parquet(f"{scratch}/passed").drop(silver.BATCH_COLUMN)
     assert bad.count() + good.count() == raw.count()
     assert _multiset(bad) == _multiset(silver.validate_prices(spark, folder))
     assert _multiset(good.unionByName(bad.drop("failed_fields"))) == _multiset(raw)

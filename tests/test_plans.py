@@ -1,6 +1,6 @@
 """Physical plan shapes that the jobs rely on at scale."""
 
-from pricefold.plans import features, inputs, silver, weather
+from pricefold.plans import features, geo, silver, weather
 
 
 def plan(df):
@@ -30,3 +30,9 @@ def test_feature_join_deduplicates_inputs_not_output(spark, data_root):
     # Distinct inputs make distinct outputs: the joined rows are projected, never aggregated again.
     assert lines[0].startswith("Project") and "Join" in lines[1]
     assert "PythonUDF" not in plan(df)
+
+
+def test_priced_places_join_distinct_markets(spark, data_root):
+    p = geo.priced_places(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    after_join = p[p.index("LeftSemi"):]
+    assert "Aggregate [state_name" in after_join

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from pricefold.plans import dimensions, facts, features, geo, ingest, reports, silver, streams, weather
+from pricefold.plans import daily, dimensions, facts, features, geo, ingest, reports, silver, streams, weather
 from pricefold.plans.reference import reference_sql
 
 QUERIES = {
@@ -22,7 +22,7 @@ QUERIES = {
     "fact_prices": facts.fact_prices,
     "fact_key_misses": facts.fact_key_misses,
     "fact_daily_market_summary": facts.fact_daily_market_summary,
-    "rebuild_fact_prices": facts.rebuild_fact_prices,
+    "rebuild_fact_prices": daily.rebuild_fact_prices,
     "flatten_geocodes": geo.flatten_geocodes,
     "best_places": geo.best_places,
     "priced_places": geo.priced_places,
