@@ -145,3 +145,15 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     scored = language_model.score_documents(docs, F.col("doc_id") % 5 != 0)
     held = scored.where("not training").agg(F.sum("score").alias("s"), F.sum("base_score").alias("b")).first()
     assert held["s"] > held["b"] and scored.count() == 301
+
+
+def test_language_model_learns_pairs_of_ordinary_words(spark):
+    """Made-up texts in which each word has one partner, next to it or one word further on."""
+    draw = random.Random(6)
+    near = lambda: " ".join(f"a{k} b{k}" for k in draw.choices(range(400), k=60))
+    far = lambda: " ".join(f"c{k} x{draw.randrange(400)} d{k}" for k in draw.choices(range(400), k=40))
+    rows = [(i, (near, far)[i % 2]()) for i in range(400)]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+    held = {r["far"]: r["s"] for r in scored.where("not training").groupBy((F.col("doc_id") % 2).alias("far")).agg(F.avg(F.col("score") / F.col("n_tokens")).alias("s")).collect()}
+    # without pairs every word is one of 400 and costs 2.6
+    assert min(held.values()) > -2.6
