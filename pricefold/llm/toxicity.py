@@ -3,7 +3,8 @@
 Learning uses labelled documents only, up to ``per_label`` of each label (chosen by a hash of the
 id, so reruns agree):
 
-* Terms are whole words and word beginnings that occur in toxic documents and hardly in others.
+* Terms are whole words and word beginnings that are much likelier in toxic documents than in others.
+  Others may quote them; telling that apart is left to the context.
   Their support is the number of different words found before them, so that copies and near
   copies of one document count once.
 * A logistic model weighs what the matches of a document look like.
@@ -40,6 +41,7 @@ from pricefold.session import cut
 PER_LABEL = 10_000
 MAX_TERMS = 2_000
 MIN_SUPPORT = 3
+MIN_ODDS = 5
 STEMS = (4, 5, 6)
 STEM_END = "*"
 FUZZY_LENGTH = 5
@@ -213,14 +215,19 @@ def learn_terms(sample: DataFrame) -> list[str]:
     totals = Counter({r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()})
     odds = (F.col("toxic") + 0.5) / (totals[1] + 1) / ((F.col("other") + 0.5) / (totals[0] + 1))
     likely = term_counts(sample).where(F.col("toxic") >= MIN_SUPPORT).withColumn("odds", odds)
-    likely = likely.where((F.col("odds") >= 5) & (F.col("toxic") >= 50 * F.col("other")))
+    likely = likely.where(F.col("odds") >= MIN_ODDS)
     likely = likely.orderBy(F.desc(F.col("toxic") * F.log("odds")), "term").limit(10 * MAX_TERMS).collect()
     if not likely:
         return []
-    toxic = {r["term"]: r["toxic"] for r in likely}
+    toxic, odds = ({r["term"]: r[name] for r in likely} for name in ("toxic", "odds"))
     support = words_before(sample.where("toxic = 1"), list(toxic)).collect()
-    least = max(MIN_SUPPORT, totals[1] // 200)
-    found = {r["term"]: r["support"] for r in support if r["support"] >= least}
+    found = {r["term"]: r["support"] for r in support if r["support"] >= MIN_SUPPORT}
+    # a beginning that harmless words share says less than the words it stands for
+    best = Counter()
+    for word in found:
+        for size in STEMS if not word.endswith(STEM_END) else ():
+            best[word[:size] + STEM_END] = max(best[word[:size] + STEM_END], odds[word])
+    found = {term: n for term, n in found.items() if odds[term] >= best[term] / 2}
     terms: list[str] = []
     for term in sorted(found, key=lambda t: (len(t), t)):  # a word adds nothing to its beginning
         if not any(term[:size] + STEM_END in terms for size in STEMS if term[:size] + STEM_END != term):

@@ -124,6 +124,13 @@ def test_quotation_is_not_abuse():
     assert features[:, 1].tolist() == [1, 0, 0] and features[1, 5] > 0
 
 
+def test_terms_that_others_quote_are_learned(spark):
+    """Made-up labelled texts: one term is quoted by a tenth as many others, one has few contexts in many texts."""
+    rows = [(f"you w{i} rotten lot", 1) for i in range(60)] + [(f"v{i} ninny", 1) for i in range(3)] + [("go away", 1)] * 800
+    rows += [(f'they said "u{i} rotten" once', 0) for i in range(6)] + [("good day", 0)] * 800
+    assert {"rotten", "ninny"} <= set(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+
+
 def test_quality_counts():
     text = "a b c d e f g h\nx\na b c d e f g h\n \nx #"
     counts = quality.document_counts(pa.array([text, ""]))
