@@ -228,17 +228,17 @@ def learn_terms(sample: DataFrame) -> list[str]:
         for size in STEMS if not word.endswith(STEM_END) else ():
             best[word[:size] + STEM_END] = max(best[word[:size] + STEM_END], odds[word])
     found = {term: n for term, n in found.items() if odds[term] >= best[term] / 2}
-    terms: list[str] = []
-    for term in sorted(found, key=lambda t: (len(t), t)):  # a word adds nothing to its beginning
-        if not any(term[:size] + STEM_END in terms for size in STEMS if term[:size] + STEM_END != term):
-            terms.append(term)
-    # a beginning that only one word has is that word
-    alone = {w for w in found if not w.endswith(STEM_END)}
-    for i, term in enumerate(terms):
-        whole = [w for w in alone if term.endswith(STEM_END) and w.startswith(term[:-1])]
-        if len(whole) == 1 and toxic[whole[0]] >= 0.98 * toxic[term]:
-            terms[i] = whole[0]
-    return sorted(set(terms), key=lambda t: (-found[t], t))[:MAX_TERMS]
+    # whole words stay beside their beginnings, as only they are found when misspelled
+    terms = [term for term in found if not term.endswith(STEM_END)]
+    stems: set[str] = set()
+    for stem in sorted(found.keys() - set(terms), key=len):
+        if any(stem[:size] + STEM_END in stems for size in STEMS if size < len(stem) - 1):
+            continue  # a shorter beginning covers it
+        whole = [word for word in terms if word.startswith(stem[:-1])]
+        if len(whole) != 1 or toxic[whole[0]] < 0.98 * toxic[stem]:  # else the beginning is that word
+            stems.add(stem)
+    terms += stems
+    return sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:

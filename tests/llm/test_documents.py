@@ -131,6 +131,13 @@ def test_terms_that_others_quote_are_learned(spark):
     assert {"rotten", "ninny"} <= set(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
 
 
+def test_misspelled_terms_with_inflected_forms_are_found(spark):
+    """Made-up labelled texts."""
+    rows = [(f"w{i} {term} v{i}", 1) for i in range(20) for term in ("idiot", "idiots")] + [("good day", 0)] * 100
+    lexicon = toxicity.Lexicon(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+    assert lexicon.match(pa.array(["idiot", "idiots", "iddiot", "idiotic", "day"])).tolist() == [1, 1, 2, 1, 0]
+
+
 def test_quality_counts():
     text = "a b c d e f g h\nx\na b c d e f g h\n \nx #"
     counts = quality.document_counts(pa.array([text, ""]))
