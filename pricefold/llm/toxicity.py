@@ -13,7 +13,7 @@ Matching: the terms form a trie.  Levenshtein automata of distance one run over
 pass over a word finds every term within one edit of it (beginnings and short terms must match
 exactly).  The product is a deterministic automaton that reads all distinct words of many texts in step.
 
-Context: a match between two near quotation marks counts as quoted, not as abuse, and
+Context: a match between an opening and a closing quotation mark of its text counts as quoted, not as abuse, and
 matches that other matches surround count as a cluster.
 
 Every document gets a score from 0 to 1 from its whole text; null text counts as empty, and an empty
@@ -45,8 +45,9 @@ MIN_ODDS = 5
 STEMS = (4, 5, 6)
 STEM_END = "*"
 FUZZY_LENGTH = 5
-QUOTES = '"“”„«»'
-QUOTE_REACH = 80
+#: Quotation marks, and those that end what each of them begins.
+QUOTES = {'"': '"', "“": '”"', "”": "”", "„": '“”"', "«": "»", "»": "«»"}
+BEFORE_QUOTES = frozenset(" \t\r\n\u00a0\u202f([{<-–—/'‘*_>=:")
 CLUSTER_WORDS = 50
 NO_MATCH, EXACT, MISSPELLED = 0, 1, 2
 
@@ -127,6 +128,29 @@ def letter_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.nd
     return distinct_spans(raw_bytes(texts)[0], offsets[starts], offsets[ends]), starts, np.searchsorted(starts, bounds), points
 
 
+def quotations(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the opening and of the closing mark of each quotation; none reaches from one text into another.
+
+    Marks that can be both are opening ones if they stand before a word and not after one.
+    """
+    marks = np.flatnonzero(np.isin(points, [ord(c) for c in QUOTES]))
+    texts = np.searchsorted(bounds, marks, side="right") - 1
+    found, text, start, opened = [], -1, 0, ""
+    for at, own in zip(marks.tolist(), texts.tolist()):
+        if own != text:
+            text, opened = own, ""
+        mark = chr(points[at])
+        first, last = at == bounds[own], at + 1 == bounds[own + 1]
+        begins = (first or chr(points[at - 1]) in BEFORE_QUOTES) and not last and not chr(points[at + 1]).isspace()
+        if opened and mark in QUOTES[opened] and not (begins and mark == opened):
+            found.append((start, at))
+            opened = ""
+        elif mark == "«" or (begins and (not opened or mark == opened)):
+            start, opened = at, mark
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
+
+
 N_FEATURES = 7
 
 
@@ -143,10 +167,9 @@ def match_features(texts: pa.Array, lexicon: Lexicon, window: int = CLUSTER_WORD
     if not len(hits):
         return out
     text = np.searchsorted(bounds, hits, side="right") - 1
-    marks = np.flatnonzero(np.isin(points, [ord(c) for c in QUOTES]))
-    far = np.concatenate([[-QUOTE_REACH - 1], marks, [len(points) + QUOTE_REACH + 1]])
-    after = np.searchsorted(marks, places[hits]) + 1
-    quoted = (far[after] - places[hits] <= QUOTE_REACH) & (places[hits] - far[after - 1] <= QUOTE_REACH)
+    opening, closing = quotations(points, np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64)))
+    last = np.searchsorted(opening, places[hits]) - 1
+    quoted = (last >= 0) & (places[hits] < np.append(closing, 0)[last])
     exact = kind[hits] == EXACT
     abuse = exact & ~quoted
     from_, to = np.maximum(hits - window, bounds[text]), np.minimum(hits + window, bounds[text + 1] - 1)

@@ -124,6 +124,14 @@ def test_quotation_is_not_abuse():
     assert features[:, 1].tolist() == [1, 0, 0] and features[1, 5] > 0
 
 
+def test_quotation_needs_a_pair_of_marks_around_the_match():
+    """Made-up abuse; the marks of neighbouring texts and of other quotations don't excuse it."""
+    abuse = ['"Hi" you rotten lot "bye"', 'so "', "you rotten lot", '" so', '5" of rotten wood, 6" of oak']
+    quoted = ['he said "what a rotten lot"', "„rotten“, »rotten« and « rotten »", f'"{"so " * 60}rotten{" so" * 60}"']
+    features = toxicity.match_features(pa.array(abuse + quoted), toxicity.Lexicon(["rotten"]))
+    assert features[:, 1].tolist() == [1, 0, 1, 0, 1, 0, 0, 0] and (features[5:, 5] > 0).all()
+
+
 def test_terms_that_others_quote_are_learned(spark):
     """Made-up labelled texts: one term is quoted by a tenth as many others, one has few contexts in many texts."""
     rows = [(f"you w{i} rotten lot", 1) for i in range(60)] + [(f"v{i} ninny", 1) for i in range(3)] + [("go away", 1)] * 800
