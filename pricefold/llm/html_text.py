@@ -8,8 +8,8 @@ elements by tag and class, in which siblings of the same kind are one slot.  The
    nodes that keeps ancestors and order.
 3. Over all pages of the host, a slot whose text never changes is template, and one whose
    text varies is content.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
-   comments vary too, so slots that say what they are by tag, class or id are left out; in what
-   remains, the smallest part that holds nearly all varying text is the article.
+   comments vary too, so slots that say what they are by tag, class or id are left out.  An article or
+   main element with most of what remains is the article; without one, all that remains is.
 4. Each page's blocks in the article make its text.  Parts that the wrapper doesn't know follow the
    nearest part that it knows.
 
@@ -60,8 +60,8 @@ ASIDE_NAMES = re.compile(
     r"|comments?|disqus|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|site-header|share|sharing|social|related"
     r"|pagination|pager|search|login|widget|complementary|contentinfo)(?:$|[ _-])"
 )
-#: Part of the varying text that the article must hold.
-NEARLY_ALL = 0.9
+#: Part of the varying text that an article or main element must hold to be the article.
+MOST = 0.5
 
 Layout = tuple[tuple[int, str], ...]  # parent and kind of each node; a parent comes before its children
 
@@ -156,31 +156,38 @@ def align(layout: Layout, wrapper: Layout) -> tuple[int, ...]:
     return tuple(partners)
 
 
+@functools.lru_cache(maxsize=50_000)
+def asides(layout: Layout) -> frozenset[int]:
+    """Nodes that are or stand in something else than an article."""
+    found: set[int] = set()
+    for node, (parent, _) in enumerate(layout):
+        if parent in found or is_aside(layout, node):
+            found.add(node)
+    return frozenset(found)
+
+
+def article_top(layout: Layout, texts: list[tuple[int, int]]) -> int:
+    """The outermost article or main element that holds most of the characters of ``texts``, or else the root."""
+    held = [0] * len(layout)
+    for node, chars in texts:
+        held[node] += chars
+    for node in range(len(layout) - 1, 0, -1):
+        held[layout[node][0]] += held[node]
+    tops = (n for n, (_, kind) in enumerate(layout) if kind.partition(" ")[0] in ("article", "main") and held[n] > MOST * held[0])
+    return next(tops, 0)
+
+
 @functools.lru_cache(maxsize=50_000)
 def article_slots(wrapper: Layout, slots: tuple[tuple[int, bool, int], ...]) -> frozenset[int]:
     """Nodes of ``wrapper`` that hold article text.
 
     ``slots`` has for each node whether its text is always the same, and the characters of text in all pages.
     """
-    aside = set()
-    for node, (parent, _) in enumerate(wrapper):
-        if parent in aside or is_aside(wrapper, node):
-            aside.add(node)
+    aside = asides(wrapper)
     constant = {node for node, same, _ in slots if same}
     if not any(node not in aside | constant for node, _, _ in slots):
         constant = set()  # nothing varies: all pages are copies
-    held = [0] * len(wrapper)
-    for node, _, chars in slots:
-        if node not in aside | constant:
-            held[node] += chars
-    for node in range(len(wrapper) - 1, 0, -1):
-        held[wrapper[node][0]] += held[node]
-    top = 0
-    while True:
-        inner = [n for n, (parent, _) in enumerate(wrapper) if parent == top and held[n] >= NEARLY_ALL * held[0] > 0]
-        if not inner or wrapper[inner[0]][1].partition(" ")[0] in ("p", "pre", "li", "td", "blockquote"):
-            break
-        top = inner[0]
+    top = article_top(wrapper, [(node, chars) for node, _, chars in slots if node not in aside | constant])
     inside = {top}
     for node, (parent, _) in enumerate(wrapper):
         if parent in inside and node not in aside:

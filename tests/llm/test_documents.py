@@ -159,6 +159,19 @@ def test_article_without_menus_and_adverts(spark):
     assert texts == {**{i: f"T{i}\n\nA & b c{i}\n\nd" for i in range(5)}, 5: ""}
 
 
+def page_texts(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = [(i, f"https://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_article_keeps_headline_and_lead(spark):
+    page = '<body><nav>M{0}</nav><article><h1>T{0}</h1><p class="lead">L{0}</p><div class="entry"><p>{1}</p></div></article>'
+    long = [f"text {i} " * 50 for i in range(5)]
+    assert page_texts(spark, [page.format(i, long[i]) for i in range(5)]) == [f"T{i}\n\nL{i}\n\n{long[i].strip()}" for i in range(5)]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(5)
     words = [[f"{kind}{i}" for i in range(60)] for kind in "xy"]
