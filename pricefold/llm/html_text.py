@@ -6,8 +6,8 @@ elements by tag and class, in which siblings of the same kind are one slot.  The
 1. The most frequent layout of a host is its wrapper.
 2. Every page is aligned with the wrapper by simple tree matching, the largest set of pairs of equal
    nodes that keeps ancestors and order.
-3. Over all pages of the host, a slot whose text never changes is template, and one whose
-   text varies is content.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
+3. Over all pages of the host, a slot whose text never changes on a large part of its different
+   pages is template, and any other is content; copies of a page count once.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
    comments vary too, so slots that say what they are by tag, class or id are left out.  An article or
    main element with most of what remains is the article; without one, all that remains is.
 4. Each page's blocks in the article make its text.  Parts that the wrapper doesn't know follow the
@@ -62,6 +62,9 @@ ASIDE_NAMES = re.compile(
 )
 #: Part of the varying text that an article or main element must hold to be the article.
 MOST = 0.5
+#: Part of a host's different pages on which a template's text stands.
+TEMPLATE = 0.5
+ALL_PAGES = -1  # stands for a slot where pages are counted
 
 Layout = tuple[tuple[int, str], ...]  # parent and kind of each node; a parent comes before its children
 
@@ -195,6 +198,13 @@ def article_slots(wrapper: Layout, slots: tuple[tuple[int, bool, int], ...]) ->
     return frozenset(inside - constant)
 
 
+def own_article(layout: Layout, blocks: list[tuple[int, str]]) -> tuple[int, int]:
+    """Where the article of a page seems to stand, judged by this page alone, and a checksum of its text."""
+    kept = [(node, text) for node, text in blocks if node not in asides(layout)]
+    check = zlib.crc32("\n".join(text for _, text in kept).encode("utf-8", "replace"))
+    return article_top(layout, [(node, len(text)) for node, text in kept]), check
+
+
 def article(page: str, wrapper: Layout, slots: tuple[tuple[int, bool, int], ...]) -> str:
     """The text of the blocks of ``page`` that stand in the article."""
     layout, blocks = parse(page)
@@ -238,27 +248,27 @@ def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int], list[int]] = {}
+            rows = []
             for host, page, wrapper in zip(*(texts(column) for column in batch.columns)):
                 layout, blocks = parse(page)
                 partners, own = align(layout, read_layout(wrapper)), {}
                 for node, text in blocks:
                     own.setdefault(partners[node], []).append(text)
+                check = own_article(layout, blocks)[1]
+                rows.append((host, ALL_PAGES, check, 0, 0))
                 for slot, parts in own.items():
                     text = "\n".join(parts)
-                    check = zlib.crc32(text.encode("utf-8", "replace"))
-                    stats = seen.setdefault((host, slot), [check, check, 0, 0])
-                    stats[:] = min(stats[0], check), max(stats[1], check), stats[2] + 1, stats[3] + len(text)
-            rows = [(*key, *stats) for key, stats in seen.items() if key[1] >= 0]
-            kinds = [pa.string(), pa.int32(), *[pa.int64()] * 4]
+                    if slot >= 0:
+                        rows.append((host, slot, check, zlib.crc32(text.encode("utf-8", "replace")), len(text)))
+            kinds = [pa.string(), pa.int32(), *[pa.int64()] * 3]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "slot", "least", "most", "n", "chars"])
+            yield pa.RecordBatch.from_arrays(columns, ["host", "slot", "page", "text", "chars"])
 
-    schema = "host string, slot int, least long, most long, n long, chars long"
+    schema = "host string, slot int, page long, text long, chars long"
     found = pages.select("host", "html").join(wrappers, "host").select("host", "html", "wrapper").mapInArrow(slots, schema)
-    found = found.groupBy("host", "slot").agg(F.min("least").alias("least"), F.max("most").alias("most"), F.sum("n").alias("n"), F.sum("chars").alias("chars"))
-    constant = ((F.col("least") == F.col("most")) & (F.col("n") > 2)).alias("constant")
-    entries = F.sort_array(F.collect_list(F.struct("slot", constant, "chars")))  # as many as the wrapper has nodes
+    same = (F.min("text") == F.max("text")).alias("same")
+    found = found.groupBy("host", "slot").agg(same, F.approx_count_distinct("page", 0.02).alias("n"), F.sum("chars").alias("chars"))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "same", "n", "chars")))  # as many as the wrapper has nodes
     found.groupBy("host").agg(F.to_json(entries).alias("slots")).join(wrappers, "host", "right").select(
         "host", "wrapper", F.coalesce("slots", F.lit("[]")).alias("slots")
     ).write.parquet(f"{folder}/slots")
@@ -267,7 +277,9 @@ def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
 
 @functools.lru_cache(maxsize=50_000)
 def read_slots(text: str) -> tuple[tuple[int, bool, int], ...]:
-    return tuple((s["slot"], s["constant"], s["chars"]) for s in json.loads(text))
+    found = json.loads(text)
+    least = max([3, *(TEMPLATE * s["n"] for s in found if s["slot"] == ALL_PAGES)])
+    return tuple((s["slot"], s["same"] and s["n"] >= least, s["chars"]) for s in found if s["slot"] != ALL_PAGES)
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

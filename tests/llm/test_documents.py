@@ -172,6 +172,12 @@ def test_article_keeps_headline_and_lead(spark):
     assert page_texts(spark, [page.format(i, long[i]) for i in range(5)]) == [f"T{i}\n\nL{i}\n\n{long[i].strip()}" for i in range(5)]
 
 
+def test_copies_of_a_page_keep_their_only_quotation(spark):
+    pages = [f"<body><article><p>text {i}</p></article>" for i in range(6)]
+    copy = "<body><article><p>copied</p><blockquote>said once</blockquote></article>"
+    assert page_texts(spark, pages + [copy] * 4)[6:] == ["copied\n\nsaid once"] * 4
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(5)
     words = [[f"{kind}{i}" for i in range(60)] for kind in "xy"]
