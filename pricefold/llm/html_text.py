@@ -3,9 +3,10 @@
 Pages of a host come from one template.  Each page is reduced to its layout: the tree of its block
 elements by tag and class, in which siblings of the same kind are one slot.  Then:
 
-1. The most frequent layout of a host is its wrapper.
-2. Every page is aligned with the wrapper by simple tree matching, the largest set of pairs of equal
-   nodes that keeps ancestors and order.
+1. Layouts whose article seems to stand in the same place, by tags, form a cluster.  The most frequent
+   layout of each cluster of a host is a wrapper.
+2. Every page is aligned with its cluster's wrapper by simple tree matching, the largest set of pairs of
+   like nodes that keeps ancestors and order.  Nodes of one tag match if their names differ, but less.
 3. Over all pages of the host, a slot whose text never changes on a large part of its different
    pages is template, and any other is content; copies of a page count once.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
    comments vary too, so slots that say what they are by tag, class or id are left out.  An article or
@@ -135,17 +136,19 @@ def align(layout: Layout, wrapper: Layout) -> tuple[int, ...]:
     """For each node of ``layout`` its partner in ``wrapper``, or -1, by simple tree matching."""
     children = [[i for i, (parent, _) in enumerate(tree) if parent == node] for tree in (layout, wrapper) for node in range(len(tree))]
     own, other = children[: len(layout)], children[len(layout) :]
+    tags = [[kind.partition(" ")[0] for _, kind in tree] for tree in (layout, wrapper)]
 
     @functools.cache
-    def match(a: int, b: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """Size of the best matching of two nodes of the same kind, and the pairs of children in it."""
+    def match(a: int, b: int) -> tuple[float, tuple[tuple[int, int], ...]]:
+        """Size of the best matching of two like nodes, and the pairs of children in it."""
         best = [[(0, ())] * (len(other[b]) + 1) for _ in range(len(own[a]) + 1)]
         for i, x in enumerate(own[a], 1):
             for j, y in enumerate(other[b], 1):
                 best[i][j] = max(best[i - 1][j], best[i][j - 1], key=lambda m: m[0])
-                if layout[x][1] == wrapper[y][1]:
+                same = layout[x][1] == wrapper[y][1]
+                if same or (tags[0][x] == tags[1][y] and (x in asides(layout)) == (y in asides(wrapper))):
                     size, pairs = best[i - 1][j - 1]
-                    size += match(x, y)[0]
+                    size += match(x, y)[0] - (0 if same else 0.5)
                     if size > best[i][j][0]:
                         best[i][j] = size, (*pairs, (x, y))
         size, pairs = best[-1][-1]
@@ -205,14 +208,27 @@ def own_article(layout: Layout, blocks: list[tuple[int, str]]) -> tuple[int, int
     return article_top(layout, [(node, len(text)) for node, text in kept]), check
 
 
-def article(page: str, wrapper: Layout, slots: tuple[tuple[int, bool, int], ...]) -> str:
+def cluster_of(layout: Layout, top: int) -> str:
+    """The tags from the root to the article."""
+    path = []
+    while top > 0:
+        path.append(layout[top][1].partition(" ")[0])
+        top = layout[top][0]
+    return "/".join(reversed(path))
+
+
+def article(page: str, wrappers: str, slots: str) -> str:
     """The text of the blocks of ``page`` that stand in the article."""
     layout, blocks = parse(page)
+    top = own_article(layout, blocks)[0]
+    cluster = cluster_of(layout, top)
+    wrapper, slots = read_wrappers(wrappers)[cluster], read_slots(slots).get(cluster, ())
     partners, chosen = align(layout, wrapper), article_slots(wrapper, slots)
     inside: list[bool] = []
     for node, (parent, _) in enumerate(layout):
         known = partners[node] >= 0
-        inside.append(partners[node] in chosen if known else inside[parent] and not is_aside(layout, node))
+        # an article that the wrapper doesn't know is taken from the page's own tree
+        inside.append(partners[node] in chosen if known else (node == top or inside[parent]) and not is_aside(layout, node))
     return "\n\n".join(text for node, text in blocks if inside[node])
 
 
@@ -225,12 +241,17 @@ def read_layout(text: str) -> Layout:
     return tuple((parent, kind) for parent, kind in json.loads(text))
 
 
+@functools.lru_cache(maxsize=10_000)
+def read_wrappers(text: str) -> dict[str, Layout]:
+    return {cluster: read_layout(layout) for cluster, layout in json.loads(text).items()}
+
+
 def texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
 
 def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
-    """``host``, its ``wrapper``, and what is known of the wrapper's ``slots``, stored below ``folder``.
+    """``host``, the ``wrapper`` of each cluster, and what is known of the wrappers' ``slots``, stored below ``folder``.
 
     The tables are stored as their size then decides how they are joined.
     """
@@ -238,12 +259,17 @@ def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
 
     def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [write_layout(parse(page)[0]) for page in texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["host", "layout"])
+            parsed = [parse(page) for page in texts(batch.column(1))]
+            clusters = pa.array([cluster_of(layout, own_article(layout, blocks)[0]) for layout, blocks in parsed], pa.string())
+            found = pa.array([write_layout(layout) for layout, _ in parsed], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), clusters, found], ["host", "cluster", "layout"])
 
-    counts = pages.select("host", "html").mapInArrow(layouts, "host string, layout string").groupBy("host", "layout").count()
+    counts = pages.select("host", "html").mapInArrow(layouts, "host string, cluster string, layout string")
+    counts = counts.groupBy("host", "cluster", "layout").count()
     most = F.max_by("layout", F.struct("count", "layout")).alias("wrapper")
-    counts.groupBy("host").agg(most).write.parquet(f"{folder}/wrappers")
+    found = counts.groupBy("host", "cluster").agg(most).groupBy("host")
+    by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster", "wrapper")))
+    found.agg(F.to_json(by_cluster).alias("wrapper")).write.parquet(f"{folder}/wrappers")
     wrappers = spark.read.schema("host string, wrapper string").parquet(f"{folder}/wrappers")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,24 +277,25 @@ def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
             rows = []
             for host, page, wrapper in zip(*(texts(column) for column in batch.columns)):
                 layout, blocks = parse(page)
-                partners, own = align(layout, read_layout(wrapper)), {}
+                top, check = own_article(layout, blocks)
+                cluster = cluster_of(layout, top)
+                partners, own = align(layout, read_wrappers(wrapper)[cluster]), {}
                 for node, text in blocks:
                     own.setdefault(partners[node], []).append(text)
-                check = own_article(layout, blocks)[1]
-                rows.append((host, ALL_PAGES, check, 0, 0))
+                rows.append((host, cluster, ALL_PAGES, check, 0, 0))
                 for slot, parts in own.items():
                     text = "\n".join(parts)
                     if slot >= 0:
-                        rows.append((host, slot, check, zlib.crc32(text.encode("utf-8", "replace")), len(text)))
-            kinds = [pa.string(), pa.int32(), *[pa.int64()] * 3]
+                        rows.append((host, cluster, slot, check, zlib.crc32(text.encode("utf-8", "replace")), len(text)))
+            kinds = [pa.string(), pa.string(), pa.int32(), *[pa.int64()] * 3]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "slot", "page", "text", "chars"])
+            yield pa.RecordBatch.from_arrays(columns, ["host", "cluster", "slot", "page", "text", "chars"])
 
-    schema = "host string, slot int, page long, text long, chars long"
+    schema = "host string, cluster string, slot int, page long, text long, chars long"
     found = pages.select("host", "html").join(wrappers, "host").select("host", "html", "wrapper").mapInArrow(slots, schema)
     same = (F.min("text") == F.max("text")).alias("same")
-    found = found.groupBy("host", "slot").agg(same, F.approx_count_distinct("page", 0.02).alias("n"), F.sum("chars").alias("chars"))
-    entries = F.sort_array(F.collect_list(F.struct("slot", "same", "n", "chars")))  # as many as the wrapper has nodes
+    found = found.groupBy("host", "cluster", "slot").agg(same, F.approx_count_distinct("page", 0.02).alias("n"), F.sum("chars").alias("chars"))
+    entries = F.sort_array(F.collect_list(F.struct("cluster", "slot", "same", "n", "chars")))  # as many as the wrappers have nodes
     found.groupBy("host").agg(F.to_json(entries).alias("slots")).join(wrappers, "host", "right").select(
         "host", "wrapper", F.coalesce("slots", F.lit("[]")).alias("slots")
     ).write.parquet(f"{folder}/slots")
@@ -276,10 +303,16 @@ def induce_wrappers(pages: DataFrame, folder: str) -> DataFrame:
 
 
 @functools.lru_cache(maxsize=50_000)
-def read_slots(text: str) -> tuple[tuple[int, bool, int], ...]:
-    found = json.loads(text)
-    least = max([3, *(TEMPLATE * s["n"] for s in found if s["slot"] == ALL_PAGES)])
-    return tuple((s["slot"], s["same"] and s["n"] >= least, s["chars"]) for s in found if s["slot"] != ALL_PAGES)
+def read_slots(text: str) -> dict[str, tuple[tuple[int, bool, int], ...]]:
+    """For each cluster its slots, whether they are template, and their characters."""
+    found: dict[str, list[dict]] = {}
+    for entry in json.loads(text):
+        found.setdefault(entry["cluster"], []).append(entry)
+    out = {}
+    for cluster, entries in found.items():
+        least = max([3, *(TEMPLATE * s["n"] for s in entries if s["slot"] == ALL_PAGES)])
+        out[cluster] = tuple((s["slot"], s["same"] and s["n"] >= least, s["chars"]) for s in entries if s["slot"] != ALL_PAGES)
+    return out
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
@@ -288,7 +321,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(texts(batch.column(i)) for i in (2, 3, 4)))
-            found = [article(page, read_layout(wrapper), read_slots(slots)) for page, wrapper, slots in rows]
+            found = [article(*row) for row in rows]
             lengths = pa.array([len(text) for text in found], pa.int64())
             columns = [batch.column(0), batch.column(1), pa.array(found, pa.string()), lengths]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])

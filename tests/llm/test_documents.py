@@ -178,6 +178,13 @@ def test_copies_of_a_page_keep_their_only_quotation(spark):
     assert page_texts(spark, pages + [copy] * 4)[6:] == ["copied\n\nsaid once"] * 4
 
 
+def test_hosts_with_several_layouts(spark):
+    pages = [f"<body><article><p>a{i}</p></article>" for i in range(6)]
+    pages += [f'<body><div class="content"><p>b{i}</p></div>' for i in range(3)]
+    pages += [f'<body><article class="category-{name}"><p>{name}</p></article>' for name in ("news", "sport")]
+    assert page_texts(spark, pages) == [*(f"a{i}" for i in range(6)), "b0", "b1", "b2", "news", "sport"]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(5)
     words = [[f"{kind}{i}" for i in range(60)] for kind in "xy"]
