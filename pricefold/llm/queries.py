@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm import exact_dedup, html_text, language_model, mixture, near_dedup, packing, quality, token_files, toxicity
+from pricefold.llm import (
+    exact_dedup, html_text, language_id, language_model, mixture, near_dedup, packing, quality, token_files, toxicity,
+)
 from pricefold.llm import token_counts as counting
 from pricefold.llm.tokenizer import tokenizer_file
 from pricefold.session import work_dir
@@ -81,3 +83,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages."""
     return html_text.extract_texts(read_table(spark, folder, PAGES))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, by profiles learned from three of four folds."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    held_out = F.coalesce(toxicity.id_remainder(4) == 2, F.lit(False))
+    found = language_id.identify_languages(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
