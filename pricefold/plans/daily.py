@@ -16,13 +16,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
 from pricefold.operators import features as features_op
 from pricefold.operators import keys, scd2
 from pricefold.plans import facts, inputs, silver
-from pricefold.plans.dimensions import NAME_DIMENSIONS, assert_dimensions, dimension_violations
+from pricefold.plans.dimensions import NAME_DIMENSIONS, assert_dimensions, calendar_range, dimension_violations
 from pricefold.plans.ingest import ingest_prices_job
 from pricefold.session import work_dir
 from pricefold.sources import files, raw_prices, runlog
@@ -34,11 +35,17 @@ class Lakehouse:
     """Paths of a lakehouse.
 
     The reporting tables (dimensions and fact) live in one folder per ``generation``.  Rebuilding
-    them fills the next folder, and one write to the run log makes it the current one.
+    them fills the next folder, and one write to the run log makes it the current one.  Silver prices and
+    reporting tables together live in one folder per reset; a reset fills the next one with empty tables.
     """
 
     root: str
     generation: int = 0
+    resets: int = 0
+
+    @property
+    def base(self) -> str:
+        return f"{self.root}/reset-{self.resets}" if self.resets else self.root
 
     @property
     def raw_prices(self) -> str:
@@ -46,18 +53,22 @@ class Lakehouse:
 
     @property
     def silver_prices(self) -> str:
-        return f"{self.root}/silver/daily_pricing"
+        return f"{self.base}/silver/daily_pricing"
 
     @property
     def run_log(self) -> str:
         return f"{self.root}/logs/process_runs"
 
+    @property
+    def reset_log(self) -> str:
+        return f"{self.root}/logs/resets"
+
     @property
     def fact(self) -> str:
-        return f"{self.root}/reporting/{self.generation}/fact_daily_pricing"
+        return f"{self.base}/reporting/{self.generation}/fact_daily_pricing"
 
     def dimension(self, which: str) -> str:
-        return f"{self.root}/reporting/{self.generation}/dim_{which}"
+        return f"{self.base}/reporting/{self.generation}/dim_{which}"
 
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
@@ -67,53 +78,88 @@ class Lakehouse:
 
 
 def current(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
-    """``lake`` with its current generation: the number of rebuilds logged."""
+    """``lake`` with its current folders: the numbers of rebuilds logged and of resets completed."""
     rebuilds = runlog.read(spark, lake.run_log).where(
         (F.col("process_name") == config.PROCESS_REBUILD) & (F.col("process_status") == config.STATUS_COMPLETED))
-    return replace(lake, generation=rebuilds.count())
+    return replace(lake, generation=rebuilds.count(), resets=len(files.complete_versions(spark, lake.reset_log)))
 
 
-def _create_price_tables(spark: SparkSession, lake: Lakehouse) -> None:
-    """Create the silver and fact tables with an empty typed partition each, where they don't exist."""
-    typed = silver.type_batch(spark.createDataFrame([], schemas.RAW_PRICES), config.DEFAULT_RUN_TS)
-    if not files.exists(spark, lake.silver_prices):
-        typed.write.parquet(f"{lake.silver_prices}/{silver.BATCH_COLUMN}=empty")
-    if not files.exists(spark, lake.fact):
-        dims = {which: spark.createDataFrame([], schemas.dimension_schema(name_col, key_col))
-                for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
-        dims["product"] = spark.createDataFrame([], schemas.PRODUCT_DIMENSION)
-        facts.fact_rows(typed, dims, config.DEFAULT_RUN_TS).write.parquet(f"{lake.fact}/{silver.BATCH_COLUMN}=empty")
+def dimension_schemas() -> dict[str, StructType]:
+    names = {which: schemas.dimension_schema(name_col, key_col) for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
+    return {**names, "product": schemas.PRODUCT_DIMENSION, "date": schemas.DATE_DIMENSION}
 
 
-def setup_lakehouse(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime = config.DEFAULT_RUN_TS,
-                    calendar: tuple[dt.date, dt.date] = (config.CALENDAR_START, config.CALENDAR_END)) -> None:
-    """Create every table of the lakehouse that does not exist yet, empty and typed; reload the calendar.
-
-    Existing tables are never touched, so running it again is harmless; to start
-    over, set up a lakehouse in another folder.  The calendar is replaced by writing a
-    new version (its previous version stays readable until the new one is complete).
-    """
-    lake = current(spark, lake)
+def create_missing_tables(spark: SparkSession, lake: Lakehouse) -> None:
+    """Create every table that does not exist, empty and typed; existing ones stay as they are."""
     if not files.exists(spark, lake.run_log):
-        spark.createDataFrame([], schemas.RUN_LOG).write.parquet(lake.run_log)
-    for which, (_, name_col, key_col) in NAME_DIMENSIONS.items():
+        runlog.log_rows(spark, []).write.parquet(lake.run_log)
+    files.create_folder(spark, lake.raw_prices)
+    dims = {which: spark.createDataFrame([], schema) for which, schema in dimension_schemas().items()}
+    for which, empty in dims.items():
         if not files.complete_versions(spark, lake.dimension(which)):
-            files.write_version(spark.createDataFrame([], schemas.dimension_schema(name_col, key_col)),
-                                lake.dimension(which), "0")
-    if not files.complete_versions(spark, lake.dimension("product")):
-        files.write_version(spark.createDataFrame([], schemas.PRODUCT_DIMENSION), lake.dimension("product"), "0")
-    files.write_version(keys.date_dimension(spark, calendar[0], calendar[1], run_ts), lake.dimension("date"),
-                        silver.batch_id(run_ts))
-    _create_price_tables(spark, lake)
+            files.write_version(empty, lake.dimension(which), "0")
+    typed = silver.type_batch(spark.createDataFrame([], schemas.RAW_PRICES), config.DEFAULT_RUN_TS)
+    fact = facts.fact_rows(typed, dims, config.DEFAULT_RUN_TS)
+    for path, empty in [(lake.silver_prices, typed), (lake.fact, fact)]:
+        if not files.complete_versions(spark, path, f"{silver.BATCH_COLUMN}="):
+            empty.write.mode("overwrite").parquet(f"{path}/{silver.BATCH_COLUMN}=empty")
 
 
-def bootstrap(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
-    """Start a lakehouse from the stored run log and reporting dimensions of ``folder``."""
+def setup_lakehouse(spark: SparkSession, lake: Lakehouse, reset: bool = False) -> Lakehouse:
+    """Create the tables of the lakehouse that do not exist yet; returns its current paths.
+
+    Running it again is harmless.  With ``reset`` the silver prices and all reporting tables become empty; raw files and the run
+    log stay, so later loads go on after the last logged marks, and :func:`rebuild_reporting` fills the
+    reporting tables from the raw files again.  Nothing is deleted: the new empty tables get a folder of their own, and a
+    mark written last makes it the current one.  A stop before that changes nothing.
+    """
+    lake = current(spark, lake)
+    if reset:
+        lake = replace(lake, resets=lake.resets + 1)
+    create_missing_tables(spark, lake)
+    if reset:
+        files.write_version(spark.range(1), lake.reset_log, f"{lake.resets:06d}")
+    return lake
+
+
+def read_tables(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
+    """Every table of the lakehouse by name, with its own columns only."""
+    stored = {f"dim_{which}": files.read_latest(spark, lake.dimension(which)) for which in dimension_schemas()}
+    return {
+        "raw_prices": raw_prices.scan(spark, lake.raw_prices).select(*schemas.RAW_PRICES.fieldNames()),
+        "run_log": runlog.read(spark, lake.run_log),
+        "silver_prices": spark.read.parquet(lake.silver_prices).drop(silver.BATCH_COLUMN),
+        "fact_prices": spark.read.parquet(lake.fact).drop(silver.BATCH_COLUMN),
+        **stored,
+    }
+
+
+def store_known(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
+    """Store the run log and the reporting dimensions of ``folder`` in a new lakehouse."""
     inputs.run_log(spark, folder).write.mode("overwrite").parquet(lake.run_log)
     for which, (table, _, _) in NAME_DIMENSIONS.items():
         files.write_version(read_table(spark, folder, table), lake.dimension(which), "0")
     files.write_version(read_table(spark, folder, PRODUCT_HISTORY), lake.dimension("product"), "0")
-    _create_price_tables(spark, lake)
+
+
+def bootstrap(spark: SparkSession, lake: Lakehouse, folder: str) -> None:
+    """Start a lakehouse from the stored run log and reporting dimensions of ``folder``."""
+    store_known(spark, lake, folder)
+    create_missing_tables(spark, lake)
+
+
+def lakehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of all tables, and their rows after setup and after a reset, in a lakehouse started from ``folder``."""
+    lake = Lakehouse(work_dir(spark, "lakehouse"))
+    store_known(spark, lake, folder)
+    runs = []
+    for reset in (False, True):
+        tables = read_tables(spark, setup_lakehouse(spark, lake, reset))
+        runs.append({name: table.count() for name, table in tables.items()})
+    rows = [(name, column, position, kind, runs[0][name], runs[1][name])
+            for name, table in tables.items() for position, (column, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, column_type string, "
+                                       "rows_after_setup bigint, rows_after_reset bigint")
 
 
 def _batch(spark: SparkSession, lake: Lakehouse, process: str) -> tuple[DataFrame, dt.datetime, dt.datetime | None]:
@@ -142,6 +188,10 @@ def load_dimensions(spark: SparkSession, lake: Lakehouse, run_ts: dt.datetime) -
                 for which, (_, name_col, key_col) in NAME_DIMENSIONS.items()}
     for which, grown in keys.grow_dimensions(existing, rows, run_ts).items():
         files.write_version(grown, lake.dimension(which), silver.batch_id(high))
+    # The calendar grows to cover the days of the batch.
+    known = files.read_latest(spark, lake.dimension("date"), silver.batch_id(low)).select(F.col("calendar_date").alias("date_of_pricing"))
+    first, last = calendar_range(known.unionByName(rows.select("date_of_pricing")))
+    files.write_version(keys.date_dimension(spark, first, last, run_ts), lake.dimension("date"), silver.batch_id(high))
     runlog.append(spark, lake.run_log, [(config.PROCESS_DIMENSIONS, None, config.STATUS_COMPLETED, high)])
 
 
@@ -204,14 +254,15 @@ def rebuild_reporting(spark: SparkSession, lake: Lakehouse, raw: DataFrame,
     the highest load time of ``raw`` in the same log write that makes that generation current, so
     a stop before it changes nothing and a rerun starts again.
     """
-    new = replace(lake, generation=current(spark, lake).generation + 1)
+    lake = current(spark, lake)
+    new = replace(lake, generation=lake.generation + 1)
     for which, table in facts.rebuilt_dimensions(spark, raw, run_ts).items():
         files.write_version(table, new.dimension(which), "0")
-    files.write_version(keys.date_dimension(spark, config.CALENDAR_START, config.CALENDAR_END, run_ts),
-                        new.dimension("date"), silver.batch_id(run_ts))
-    dims = {which: files.read_latest(spark, new.dimension(which)) for which in [*NAME_DIMENSIONS, "product"]}
     loaded = raw.where(F.col("source_file_load_date").isNotNull())
-    facts.fact_rows(type_prices(loaded), dims, run_ts).write.mode("overwrite").parquet(
+    priced = type_prices(loaded)
+    files.write_version(keys.date_dimension(spark, *calendar_range(priced), run_ts), new.dimension("date"), "0")
+    dims = {which: files.read_latest(spark, new.dimension(which)) for which in [*NAME_DIMENSIONS, "product"]}
+    facts.fact_rows(priced, dims, run_ts).write.mode("overwrite").parquet(
         f"{new.fact}/{silver.BATCH_COLUMN}=rebuilt")
     high = loaded.agg(F.max("source_file_load_date")).first()[0]
     marks = [config.PROCESS_DIMENSIONS, config.PROCESS_PRODUCT_SCD2, config.PROCESS_FACT] if high else []

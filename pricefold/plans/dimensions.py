@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefold import config
-from pricefold.functions.cleanse import type_prices
+from pricefold.functions.cleanse import parse_pricing_date, type_prices
 from pricefold.functions.text import file_date_from_name, utc_midnight
 from pricefold.operators import keys, scd2
 from pricefold.plans import inputs
@@ -55,10 +55,16 @@ def dim_variety(spark: SparkSession, folder: str, run_ts: dt.datetime = config.D
     return _grow(spark, folder, "variety", run_ts)
 
 
-def dim_date(spark: SparkSession, start: dt.date = config.CALENDAR_START, end: dt.date = config.CALENDAR_END,
-             run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
-    """The calendar dimension, keyed by ``yyyyMMdd``."""
-    return keys.date_dimension(spark, start, end, run_ts)
+def calendar_range(days: DataFrame, column: str = "date_of_pricing") -> tuple[dt.date, dt.date]:
+    """The default calendar, widened to hold every day of ``column`` (two scalars to the driver)."""
+    first, last = days.agg(F.min(column), F.max(column)).first()
+    return min(first or config.CALENDAR_START, config.CALENDAR_START), max(last or config.CALENDAR_END, config.CALENDAR_END)
+
+
+def dim_date(spark: SparkSession, folder: str, run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
+    """The calendar dimension over a range that covers every priced day, keyed by ``yyyyMMdd``."""
+    priced = inputs.price_feed(spark, folder).select(parse_pricing_date(F.col("date_of_pricing")).alias("date_of_pricing"))
+    return keys.date_dimension(spark, *calendar_range(priced), run_ts)
 
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +278,13 @@ SELECT productgroup_name, product_name,
 FROM s WHERE prev_file IS NULL OR productgroup_name IS DISTINCT FROM prev_group
 """
 
+DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS calendar_date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS BIGINT) AS date_id,
+       {run_ts} AS lakehouse_inserted_date, {run_ts} AS lakehouse_updated_date
+FROM (SELECT least(DATE '2023-01-01', min(date_of_pricing)) AS first, greatest(DATE '2025-12-31', max(date_of_pricing)) AS last
+      FROM ({typed})), generate_series(first, last, INTERVAL 1 DAY) t(d)
+"""
+
 PRODUCT_ASOF_SQL = """
 SELECT product_name, productgroup_name, product_id, start_date, end_date FROM (
   SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY start_date DESC, product_id DESC) AS rn

@@ -26,8 +26,8 @@ def _fact_and_markets(spark: SparkSession, folder: str, run_ts: dt.datetime) ->
     known = inputs.marks(spark, folder)
     batch = type_prices(inputs.batch_after_mark(spark, folder, config.PROCESS_FACT, known))
     dims = dimensions.name_dimensions(spark, folder, run_ts, known)
-    fact = lookup_keys(batch, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
-                       dims["variety"], dimensions.dim_product_scd2(spark, folder, run_ts, known), run_ts)
+    fact = lookup_keys(batch, dims["state"], dims["market"], dims["variety"],
+                       dimensions.dim_product_scd2(spark, folder, run_ts, known), run_ts)
     return fact, dims["market"]
 
 
@@ -63,7 +63,7 @@ def fact_daily_market_summary(spark: SparkSession, folder: str,
                               run_ts: dt.datetime = config.DEFAULT_RUN_TS) -> DataFrame:
     """Daily prices per market read from the star schema of this run."""
     fact, market = _fact_and_markets(spark, folder, run_ts)
-    return daily_market_summary(fact, dimensions.dim_date(spark, run_ts=run_ts), market)
+    return daily_market_summary(fact, dimensions.dim_date(spark, folder, run_ts), market)
 
 
 def rebuilt_dimensions(spark: SparkSession, raw: DataFrame, run_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -79,17 +79,11 @@ def rebuilt_dimensions(spark: SparkSession, raw: DataFrame, run_ts: dt.datetime)
 
 def fact_rows(typed: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
     """Typed price rows with their names replaced by the keys of ``dims``."""
-    return lookup_keys(typed, (config.CALENDAR_START, config.CALENDAR_END), dims["state"], dims["market"],
-                       dims["variety"], dims["product"], run_ts)
+    return lookup_keys(typed, dims["state"], dims["market"], dims["variety"], dims["product"], run_ts)
 
 
 # Reference SQL (DuckDB dialect).  Placeholders: ``{typed}``, ``{fact_mark}``,
 # ``{run_ts}`` and the dimension queries ``{dim_state}`` ... ``{dim_product}``.
-CALENDAR_SQL = """
-SELECT CAST(d AS DATE) AS calendar_date, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id
-FROM generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
-"""
-
 FACT_LOOKUP_SQL = """
 SELECT cal.date_id, ds.state_id, dm.market_id, dp.product_id, dv.variety_id, b.row_id, b.arrival_in_tonnes,
        b.minimum_price, b.maximum_price, b.modal_price, {run_ts} AS lakehouse_inserted_date,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold import config
-from pricefold.functions.text import geocode_query
+from pricefold.functions.text import geocode_query, normalized_name
 from pricefold.operators import features
 from pricefold.plans import dimensions, inputs
 from pricefold.sources.tables import WEATHER_RESPONSES, read_table
@@ -79,6 +79,24 @@ def place_match_fanout(spark: SparkSession, folder: str, country: str = config.H
                       ws.alias("weather_series"), (hp * ws).alias("max_rows_per_price"))
 
 
+def resolve_market_places(spark: SparkSession, folder: str, country: str = config.HOME_COUNTRY) -> DataFrame:
+    """The home-country place of every priced market, found by its exact names or else by their normal forms.
+
+    Spellings that differ in case or white space are one place, so all of them get the same coordinates.  Both sides
+    are reduced before they meet: prices to their markets, places to one row per normal form.
+    """
+    home = features.home_places(inputs.places(spark, folder), country).dropna(
+        subset=["state_name", "market_name", "latitude", "longitude"])
+    form = [normalized_name(F.col(c)).alias(f"{c}_form") for c in ("state_name", "market_name")]
+    keys = ["state_name_form", "market_name_form"]
+    places = home.groupBy(*form).agg(F.min(F.struct("position", "latitude", "longitude")).alias("place"))
+    exact = home.select("state_name", "market_name").distinct().withColumn("exact", F.lit(True))
+    found = _price_markets(spark, folder).join(exact, ["state_name", "market_name"], "left")
+    found = found.select("*", *form).join(places, keys, "left")
+    match = F.when(F.col("exact"), "exact").when(F.col("place").isNotNull(), "normalized").otherwise("none")
+    return found.select("state_name", "market_name", match.alias("match_type"), "place.latitude", "place.longitude", "price_rows")
+
+
 # Reference SQL (DuckDB dialect); ``{places}`` is the flattened places, ``{typed}`` the typed prices.
 BEST_PLACES_SQL = """
 SELECT query_name, position, state_name, district_name, country_name, latitude, longitude, market_name, population
@@ -119,3 +137,20 @@ SELECT *, home_places * weather_series AS max_rows_per_price FROM (
   FROM ({price_markets}) m
 )
 """
+
+RESOLVE_MARKET_PLACES_SQL = """
+WITH home AS (
+  SELECT *, {state_form} AS state_form, {market_form} AS market_form FROM ({places})
+  WHERE country_name = 'India' AND state_name IS NOT NULL AND market_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state_form, market_form ORDER BY position, latitude, longitude) AS n FROM home)
+  WHERE n = 1
+)
+SELECT m.state_name, m.market_name,
+       CASE WHEN EXISTS (SELECT 1 FROM home h WHERE h.state_name = m.state_name AND h.market_name = m.market_name) THEN 'exact'
+            WHEN b.position IS NOT NULL THEN 'normalized' ELSE 'none' END AS match_type,
+       b.latitude, b.longitude, m.price_rows
+FROM (SELECT *, {state_form} AS state_form, {market_form} AS market_form FROM ({price_markets})) m
+LEFT JOIN best b USING (state_form, market_form)
+"""

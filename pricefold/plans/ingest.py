@@ -3,8 +3,8 @@
 Ingestion is driven by the run log.  ``ingest_prices_job`` lands the files
 of the next unloaded dates (all of them in one parallel Spark job) and then
 logs one completed row per landed file date; an absent file lands nothing
-and is not logged.  If a file fails, only the dates before it are logged, so the
-next run starts with it.  Each file is its own output folder written with dynamic
+and is not logged.  If a file fails, only the files before it are landed and logged, so the
+next run starts with it and lands the later ones once, with one load time.  Each file is its own output folder written with dynamic
 partition overwrite, so a rerun lands no file twice.
 """
 
@@ -81,8 +81,9 @@ def ingest_prices_job(spark: SparkSession, source, raw_path: str, log_path: str,
 
     ``source`` is a DataFrame of raw rows with ``source_file_name``, or a callable
     ``(first_date, last_date) -> DataFrame`` such as :func:`http_price_source`, whose failed files
-    are rows with a ``fetch_error``.  Returns the file dates logged: those landed before the first
-    failed one.  Files after it are landed too, and replaced when a later run lands them again.
+    are rows with a ``fetch_error``.  Returns the file dates landed and logged: those before the first
+    failed one.  Files after it wait for the next run: landed now, they would be landed again then with a newer
+    load time, and a silver load in between would have taken their rows already.
     """
     first = runlog.next_file_date(runlog.read(spark, log_path), process).first()["next_file_date"]
     last = end_date if end_date is not None else first + dt.timedelta(days=days - 1)
@@ -95,10 +96,11 @@ def ingest_prices_job(spark: SparkSession, source, raw_path: str, log_path: str,
         F.bool_or(failed).alias("failed")).collect()
     present = sorted(r["d"] for r in found if not r["failed"])
     first_failed = min((r["d"] for r in found if r["failed"]), default=None)
-    if present:
-        raw_prices.land(landed_rows(chosen.where(~failed), run_ts), raw_path)
     if first_failed is not None:
         present = [d for d in present if d < first_failed]
+        chosen = files_between(chosen, first, first_failed - dt.timedelta(days=1))
+    if present:
+        raw_prices.land(landed_rows(chosen, run_ts), raw_path)
     if stop_before_log:
         return []
     runlog.append(spark, log_path, [(process, d, config.STATUS_COMPLETED, None) for d in present])

@@ -8,7 +8,7 @@ fills them in, giving one statement over views named after the stored tables.
 from __future__ import annotations
 
 from pricefold import config
-from pricefold.plans import dimensions, facts, features, geo, ingest, inputs, reports, silver, streams, weather
+from pricefold.plans import dimensions, facts, features, geo, ingest, inputs, nearby, replay, reports, silver, streams, weather
 
 RUN_TS = silver.RUN_TS_SQL
 
@@ -48,7 +48,7 @@ def _dims() -> dict[str, str]:
         "dim_market": _full(dimensions.DIM_MARKET_SQL),
         "dim_variety": _full(dimensions.DIM_VARIETY_SQL),
         "dim_product": _full(dimensions.DIM_PRODUCT_SCD2_SQL),
-        "calendar": facts.CALENDAR_SQL,
+        "calendar": _full(dimensions.DIM_DATE_SQL),
     }
 
 
@@ -63,7 +63,7 @@ def _rebuild_fact_sql() -> str:
         "dim_market": render(facts.rebuilt_dimension_sql("market_name", "market_id"), batch=batch),
         "dim_variety": render(facts.rebuilt_dimension_sql("variety", "variety_id"), batch=batch),
         "dim_product": _full(dimensions.PRODUCT_HISTORY_REPLAY_SQL),
-        "calendar": facts.CALENDAR_SQL,
+        "calendar": _full(dimensions.DIM_DATE_SQL),
     }
     return _full(facts.FACT_LOOKUP_SQL, {"batch": batch, **dims})
 
@@ -82,6 +82,7 @@ def reference_sql() -> dict[str, str]:
         "dim_market": _full(dimensions.DIM_MARKET_SQL),
         "dim_variety": _full(dimensions.DIM_VARIETY_SQL),
         "dim_product_scd2": _full(dimensions.DIM_PRODUCT_SCD2_SQL),
+        "dim_date": _full(dimensions.DIM_DATE_SQL),
         "product_history_replay": _full(dimensions.PRODUCT_HISTORY_REPLAY_SQL),
         "product_asof": dimensions.PRODUCT_ASOF_SQL,
         "product_price_history": _full(dimensions.PRODUCT_PRICE_HISTORY_SQL),
@@ -94,6 +95,11 @@ def reference_sql() -> dict[str, str]:
         "priced_places": _full(geo.PRICED_PLACES_SQL),
         "unmatched_price_places": _full(geo.UNMATCHED_PRICE_PLACES_SQL, {"price_markets": price_markets}),
         "place_match_fanout": _full(geo.PLACE_MATCH_FANOUT_SQL, {"price_markets": price_markets}),
+        "resolve_market_places": _full(geo.RESOLVE_MARKET_PLACES_SQL, {
+            "price_markets": price_markets, "state_form": reports.normal_form_sql("state_name"),
+            "market_form": reports.normal_form_sql("market_name")}),
+        "nearby_market_prices": _full(nearby.NEARBY_MARKET_PRICES_SQL, {"best_places": _full(geo.BEST_PLACES_SQL)}),
+        "fact_incremental_replay": _full(replay.FACT_INCREMENTAL_REPLAY_SQL),
         "flatten_weather": inputs.FLAT_WEATHER_SQL,
         "weather_requests": _full(weather.WEATHER_REQUESTS_SQL),
         "weather_coverage": _full(weather.WEATHER_COVERAGE_SQL),
@@ -120,6 +126,6 @@ def reference_sql() -> dict[str, str]:
                  "price_change_day_over_day", "modal_price_moving_average", "market_price_rank",
                  "price_volatility", "market_activity", "price_spread", "product_seasonality",
                  "price_inconsistencies", "product_group_changes", "file_load_report", "late_files_report",
-                 "market_name_variants", "market_reporting_gaps"]:
+                 "market_name_variants", "market_reporting_gaps", "state_price_index"]:
         out[name] = _full(getattr(reports, name.upper() + "_SQL"))
     return out

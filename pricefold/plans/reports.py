@@ -8,6 +8,8 @@ series' trading days, never a hot key's raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,6 +266,26 @@ def market_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def state_price_index(spark: SparkSession, folder: str, base_month: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Monthly price level of each state for the products and quantities it traded in ``base_month`` (index 100).
+
+    A month is compared with the base month only over the products that have a price in both, so a product that pauses
+    doesn't move the index.
+    """
+    rows = _nonnull(inputs.latest_prices(spark, folder), "state_name", "product_name", "date_of_pricing")
+    month = F.trunc("date_of_pricing", "month").alias("month")
+    months = rows.groupBy("state_name", "product_name", month).agg(
+        F.avg(_modal()).alias("price"), F.sum("arrival_in_tonnes").cast("double").alias("arrival"))
+    # one row per month of a product in a state, so its base month is found without a join
+    product = Window.partitionBy("state_name", "product_name")
+    base = F.when(F.col("month") == F.lit(base_month), F.struct("price", F.col("arrival").alias("weight")))
+    basket = months.withColumn("base", F.max(base).over(product)).where(
+        (F.col("base.price") > 0) & (F.col("base.weight") > 0) & F.col("price").isNotNull())
+    value = lambda price: F.sum(F.col(price) * F.col("base.weight"))
+    return basket.groupBy("state_name", "month").agg(
+        F.count(F.lit(1)).alias("products"), (100 * value("price") / value("base.price")).alias("price_index"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns; ``{latest}``
 # is replaced by the current-rows query and ``{typed}`` by the typed rows.
 DAILY_PRODUCT_PRICES_SQL = """
@@ -442,10 +464,26 @@ FROM (
 ) WHERE prev IS NOT NULL AND date_of_pricing - prev - 1 >= 1
 """
 
-MARKET_NAME_VARIANTS_SQL = """
+def normal_form_sql(name: str) -> str:
+    return f"lower(regexp_replace(regexp_replace({name}, '\\s+', ' ', 'g'), '^ | $', '', 'g'))"
+
+
+MARKET_NAME_VARIANTS_SQL = f"""
 SELECT normalized_name, list_sort(list(market_name)) AS variants, sum(n) AS rows FROM (
-  SELECT lower(regexp_replace(regexp_replace(market_name, '\\s+', ' ', 'g'), '^ | $', '', 'g'))
-           AS normalized_name, market_name, count(*) AS n
+  SELECT {normal_form_sql('market_name')} AS normalized_name, market_name, count(*) AS n
   FROM price_feed WHERE market_name IS NOT NULL GROUP BY market_name
 ) GROUP BY normalized_name HAVING count(*) >= 2
 """
+
+STATE_PRICE_INDEX_SQL = """
+WITH m AS (
+  SELECT state_name, product_name, CAST(date_trunc('month', date_of_pricing) AS DATE) AS month,
+         avg(CAST(modal_price AS DOUBLE)) AS price, CAST(sum(arrival_in_tonnes) AS DOUBLE) AS arrival
+  FROM ({latest}) WHERE state_name IS NOT NULL AND product_name IS NOT NULL AND date_of_pricing IS NOT NULL GROUP BY ALL
+)
+SELECT m.state_name, m.month, count(*) AS products,
+       100 * sum(m.price * b.arrival) / sum(b.price * b.arrival) AS price_index
+FROM m JOIN m b ON m.state_name = b.state_name AND m.product_name = b.product_name
+WHERE b.month = DATE '2023-01-01' AND b.price > 0 AND b.arrival > 0 AND m.price IS NOT NULL
+GROUP BY ALL
+"""

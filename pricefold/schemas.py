@@ -157,3 +157,12 @@ PRODUCT_DIMENSION = T.StructType(
         T.StructField("lakehouse_updated_date", T.TimestampType()),
     ]
 )
+
+DATE_DIMENSION = T.StructType(
+    [
+        T.StructField("calendar_date", T.DateType()),
+        T.StructField("date_id", T.LongType()),
+        T.StructField("lakehouse_inserted_date", T.TimestampType()),
+        T.StructField("lakehouse_updated_date", T.TimestampType()),
+    ]
+)

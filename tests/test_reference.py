@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from pricefold.plans import daily, dimensions, facts, features, geo, ingest, reports, silver, streams, weather
+from pricefold.plans import daily, dimensions, facts, features, geo, ingest, nearby, replay, reports, silver, streams, weather
 from pricefold.plans.reference import reference_sql
 
 QUERIES = {
@@ -16,6 +16,7 @@ QUERIES = {
     "dim_market": dimensions.dim_market,
     "dim_variety": dimensions.dim_variety,
     "dim_product_scd2": dimensions.dim_product_scd2,
+    "dim_date": dimensions.dim_date,
     "product_history_replay": dimensions.product_history_replay,
     "product_asof": dimensions.product_asof,
     "product_price_history": dimensions.product_price_history,
@@ -23,6 +24,10 @@ QUERIES = {
     "fact_key_misses": facts.fact_key_misses,
     "fact_daily_market_summary": facts.fact_daily_market_summary,
     "rebuild_fact_prices": daily.rebuild_fact_prices,
+    "fact_incremental_replay": replay.fact_incremental_replay,
+    "nearby_market_prices": nearby.nearby_market_prices,
+    "resolve_market_places": geo.resolve_market_places,
+    "state_price_index": reports.state_price_index,
     "flatten_geocodes": geo.flatten_geocodes,
     "best_places": geo.best_places,
     "priced_places": geo.priced_places,
