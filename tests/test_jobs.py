@@ -6,13 +6,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import compare
 from pricefold import config, schemas
 from pricefold.plans import daily, ingest, inputs, silver
 from pricefold.plans.reference import reference_sql
-from pricefold.sources import raw_prices, runlog
+from pricefold.sources import files, raw_prices, runlog
 from pricefold.operators.dedup import latest_price_rows
 from pricefold.streaming import prices as streams
 
@@ -104,17 +105,29 @@ def test_silver_stream_restarts_exactly(spark, data_root, scratch):
     compare.assert_same(streams.read_silver_sink(spark, sink), con, reference_sql()["stream_silver_prices"])
 
 
-def test_daily_summary_stream_restarts_exactly(spark, data_root, scratch):
-    files = _split_feed(data_root, scratch, 5)
-    src = f"{scratch}/incoming"
+def test_daily_summary_stream_restarts_and_folds_exactly(spark, data_root, scratch, monkeypatch):
+    incoming = _split_feed(data_root, scratch, 7)
+    src, sink, cp = f"{scratch}/incoming", f"{scratch}/sink", f"{scratch}/cp"
     os.makedirs(src)
-    shutil.copy(files[0], src)
-    sink, cp = f"{scratch}/sink", f"{scratch}/cp"
-    streams.start_daily_summary_stream(streams.price_stream(spark, src), sink, cp).awaitTermination()
-    for f in files[1:]:
-        shutil.copy(f, src)
-    streams.start_daily_summary_stream(streams.price_stream(spark, src, max_files_per_trigger=1), sink,
-                                       cp).awaitTermination()
+
+    def run(arrived):
+        for f in arrived:
+            shutil.copy(f, src)
+        stream = streams.price_stream(spark, src, max_files_per_trigger=1)
+        streams.start_daily_summary_stream(stream, sink, cp, fold_every=2).awaitTermination()
+
+    run(incoming[:3])
+    # The fourth batch's fold stops half-way: its base version has rows but no mark of completion.
+    def stopped(df, path, version):
+        df.limit(1).write.parquet(f"{path}/version={version}")
+        os.remove(f"{path}/version={version}/_SUCCESS")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(files, "write_version", stopped)
+        run(incoming[3:4])
+    run(incoming[4:])
+    assert [os.path.basename(f) for f in streams.summary_folders(spark, sink)] == ["version=000000000005", "batch-000000000006"]
     con = compare.duck(f"{data_root}/odd")
     compare.assert_same(streams.read_daily_summary(spark, sink), con, reference_sql()["stream_daily_product_prices"])
 
@@ -144,20 +157,34 @@ def test_ingest_from_http_source_logs_only_fetched_days(spark, scratch):
     assert runlog.next_file_date(runlog.read(spark, log)).first()[0] == dt.date(2023, 1, 2)
 
 
-def test_setup_creates_empty_tables_once_and_a_day_loads_into_them(spark, data_root, scratch):
-    lake = daily.Lakehouse(scratch)
-    daily.setup_lakehouse(spark, lake, RUN)
-    daily.setup_lakehouse(spark, lake, RUN)
-    from pricefold.sources import files
-    assert files.read_latest(spark, lake.dimension("date")).count() == 1096
-    assert files.read_latest(spark, lake.dimension("state")).count() == 0
-    assert runlog.read(spark, lake.run_log).count() == 0
-    assert spark.read.parquet(lake.silver_prices).count() == spark.read.parquet(lake.fact).count() == 0
-    assert dict(spark.read.parquet(lake.fact).dtypes)["arrival_in_tonnes"] == "decimal(18,2)"
-    batch = daily.run_day(spark, lake, inputs.price_feed(spark, f"{data_root}/sf0.001"), RUN)
-    assert batch is not None
+def _counts(spark, lake):
+    return {name: table.count() for name, table in daily.read_tables(spark, lake).items()}
+
+
+def test_setup_keeps_what_exists_and_a_reset_empties_all_but_raw_files_and_log(spark, data_root, scratch, monkeypatch):
+    lake = daily.setup_lakehouse(spark, daily.Lakehouse(scratch))
+    assert set(_counts(spark, lake).values()) == {0}
+    source = inputs.price_feed(spark, f"{data_root}/sf0.001")
+    assert daily.run_day(spark, lake, source, RUN) is not None
     states = files.read_latest(spark, lake.dimension("state"))
     assert sorted(r.state_id for r in states.collect()) == list(range(1, states.count() + 1))
+    full = _counts(spark, lake)
+    assert full["dim_date"] == 1096 and min(full.values()) > 0
+    assert daily.setup_lakehouse(spark, lake) == lake and _counts(spark, lake) == full
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        def stop(*_):
+            raise RuntimeError("stopped")
+        patch.setattr(files, "write_version", stop)
+        daily.setup_lakehouse(spark, lake, reset=True)
+    assert daily.current(spark, lake) == lake
+    emptied = daily.setup_lakehouse(spark, lake, reset=True)
+    assert daily.current(spark, lake) == emptied != lake
+    kept = {name: full[name] for name in ("raw_prices", "run_log")}
+    assert _counts(spark, emptied) == {**dict.fromkeys(full, 0), **kept}
+    # the reporting tables can be built from the raw files again
+    rebuilt = daily.rebuild_reporting(spark, emptied, raw_prices.scan(spark, lake.raw_prices), RUN)
+    assert spark.read.parquet(rebuilt.fact).count() == full["fact_prices"]
 
 
 def test_upsert_job_merges_batches_and_ignores_a_rerun(spark, data_root, scratch):
@@ -177,12 +204,8 @@ def test_upsert_job_merges_batches_and_ignores_a_rerun(spark, data_root, scratch
 
 
 def test_daily_load_stops_on_a_broken_dimension(spark, data_root, scratch):
-    import pytest
-
-    from pricefold.sources import files
-
     lake = daily.Lakehouse(scratch)
-    daily.setup_lakehouse(spark, lake, RUN)
+    daily.setup_lakehouse(spark, lake)
     # Two states sharing one key, made up for the test.
     broken = spark.createDataFrame([("A", 1, RUN, RUN), ("B", 1, RUN, RUN)], schemas.dimension_schema("state_name",
                                                                                                        "state_id"))
@@ -194,7 +217,6 @@ def test_daily_load_stops_on_a_broken_dimension(spark, data_root, scratch):
 
 def test_publish_features_replaces_tables_by_version(spark, data_root, scratch):
     from pricefold.plans import features
-    from pricefold.sources import files
 
     folder = f"{data_root}/sf0.001"
     lake = daily.Lakehouse(scratch)

@@ -72,14 +72,21 @@ def test_a_failed_day_is_loaded_by_the_next_run(spark, scratch):
 
         return ingest.http_price_source(spark, "https://prices.example/{file_name}", fetch)
 
-    log, raw = f"{scratch}/log", f"{scratch}/raw"
-    assert ingest.ingest_prices_job(spark, service(2, 0), raw, log, RUN, days=3) == [dt.date(2023, 1, 1)]
+    log, raw, table = f"{scratch}/log", f"{scratch}/raw", f"{scratch}/silver"
+
+    def load(source, day):
+        landed = ingest.ingest_prices_job(spark, source, raw, log, RUN + dt.timedelta(days=day), days=3)
+        silver.load_silver_job(spark, raw_prices.scan(spark, raw), log, table)
+        return [d.day for d in landed]
+
+    assert load(service(2, 0), 0) == [1]
     assert runlog.next_file_date(runlog.read(spark, log)).first()[0] == dt.date(2023, 1, 2)
-    # the next run has no file for the third day, whose absence does not hold back the fourth
-    assert ingest.ingest_prices_job(spark, service(0, 3), raw, log, RUN, days=3) == [dt.date(2023, 1, 2),
-                                                                                     dt.date(2023, 1, 4)]
+    # the next run starts with the failed day; a day without a file does not hold back the next one
+    assert load(service(0, 3), 1) == [2, 4]
+    assert load(service(0, 0), 2) == [5, 6, 7]
     landed = raw_prices.scan(spark, raw).collect()
-    assert sorted(r.date_of_pricing for r in landed) == [f"0{n}/01/2023" for n in (1, 2, 3, 4)]
+    assert sorted(int(r.date_of_pricing[:2]) for r in landed) == [1, 2, 4, 5, 6, 7]
+    assert sorted(r.date_of_pricing.day for r in spark.read.parquet(table).collect()) == [1, 2, 4, 5, 6, 7]
     assert len({r.row_id for r in landed}) > 1
 
 
@@ -105,7 +112,7 @@ def test_each_request_is_sent_once_and_lands_in_one_place(spark, scratch):
 def test_rebuild_after_loss_and_next_day_adds_only_new_rows(spark, data_root, scratch, monkeypatch):
     folder = f"{data_root}/sf0.001"
     lake = daily.Lakehouse(scratch)
-    daily.setup_lakehouse(spark, lake, RUN)
+    daily.setup_lakehouse(spark, lake)
     source = inputs.price_feed(spark, folder)
     daily.run_day(spark, lake, source, RUN)
     raw = raw_prices.scan(spark, lake.raw_prices)
