@@ -7,6 +7,7 @@ elements by tag and class, in which siblings of the same kind are one slot.  The
    layout of each cluster of a host is a wrapper.
 2. Every page is aligned with its cluster's wrapper by simple tree matching, the largest set of pairs of
    like nodes that keeps ancestors and order.  Nodes of one tag match if their names differ, but less.
+   Neither the depth nor the number of elements is limited.
 3. Over all pages of the host, a slot whose text never changes on a large part of its different
    pages is template, and any other is content; copies of a page count once.  Menus, headers, footers, sidebars, notices, adverts, forms and reader
    comments vary too, so slots that say what they are by tag, class or id are left out.  An article or
@@ -29,6 +30,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +40,12 @@ from pricefold.session import work_dir
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    # a quotation mark counts as such only after "="; a tag that never ends takes the rest of the page
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure"
     " footer form frameset h1 h2 h3 h4 h5 h6 head header html legend li main menu nav ol option p pre search section"
@@ -56,10 +59,19 @@ ENDED_BY = {
 }
 SPACES = frozenset({"br", "hr"})
 ASIDE_TAGS = frozenset("head nav aside footer form menu dialog select fieldset search".split())
+#: Side matter by one of these in a class name, id or role ...
+ASIDE_WORDS = (
+    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|comments?|disqus|respond"
+    r"|sidebar|menu|nav[a-z]*|breadcrumbs?|footer|masthead|share|sharing|social|related|pagination|pager|search|login|widgets?|complementary"
+    r"|contentinfo)"
+)
+#: ... if the rest of the name only says where or what it is: "site-footer" and "comment-list", but not "has-sidebar".
+PLACE_WORDS = (
+    r"(?:site|main|page|post|posts|entry|article|blog|top|bottom|left|right|primary|secondary|mobile|global|area|box|bar|list|item|body|form"
+    r"|section|block|links?|buttons?|icons?|signup|slot|unit|header|text|title|reply|thread)"
+)
 ASIDE_NAMES = re.compile(
-    r"(?:^|[ _-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|comments?|disqus|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|site-header|share|sharing|social|related"
-    r"|pagination|pager|search|login|widget|complementary|contentinfo)(?:$|[ _-])"
+    rf"(?:^| )(?:site-header|(?:(?:{PLACE_WORDS}|{ASIDE_WORDS})[_-]+)*{ASIDE_WORDS}(?:[_-]+(?:{PLACE_WORDS}|{ASIDE_WORDS}))*)[_-]*(?:$| )"
 )
 #: Part of the varying text that an article or main element must hold to be the article.
 MOST = 0.5
@@ -131,45 +143,115 @@ def is_aside(layout: Layout, node: int) -> bool:
     return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
 
 
+def children_of(layout: Layout) -> list[dict[str, int]]:
+    """The children of each node by kind, in order; siblings have different kinds."""
+    children: list[dict[str, int]] = [{} for _ in layout]
+    for node, (parent, kind) in enumerate(layout[1:], 1):
+        children[parent][kind] = node
+    return children
+
+
+def best_pairs(weights: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs (row, column) of greatest total weight that keep the order of both; weight 0 is no pair."""
+    best = np.zeros(weights.shape[1] + 1)
+    paired = np.zeros(weights.shape, dtype=bool)
+    better = np.zeros(weights.shape, dtype=bool)  # than without this row
+    for i, row in enumerate(weights):
+        with_pair = np.where(row > 0, best[:-1] + row, 0)
+        fresh = np.maximum(best[1:], with_pair)
+        total = np.maximum.accumulate(fresh)
+        paired[i], better[i] = with_pair == total, total > best[1:]
+        best[1:] = total
+    pairs, i, j = [], len(weights) - 1, weights.shape[1] - 1
+    while i >= 0 and j >= 0:
+        if not better[i, j]:
+            i -= 1
+        elif paired[i, j]:
+            pairs.append((i, j))
+            i, j = i - 1, j - 1
+        else:
+            j -= 1
+    return pairs
+
+
 @functools.lru_cache(maxsize=50_000)
 def align(layout: Layout, wrapper: Layout) -> tuple[int, ...]:
-    """For each node of ``layout`` its partner in ``wrapper``, or -1, by simple tree matching."""
-    children = [[i for i, (parent, _) in enumerate(tree) if parent == node] for tree in (layout, wrapper) for node in range(len(tree))]
-    own, other = children[: len(layout)], children[len(layout) :]
-    tags = [[kind.partition(" ")[0] for _, kind in tree] for tree in (layout, wrapper)]
-
-    @functools.cache
-    def match(a: int, b: int) -> tuple[float, tuple[tuple[int, int], ...]]:
-        """Size of the best matching of two like nodes, and the pairs of children in it."""
-        best = [[(0, ())] * (len(other[b]) + 1) for _ in range(len(own[a]) + 1)]
-        for i, x in enumerate(own[a], 1):
-            for j, y in enumerate(other[b], 1):
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], key=lambda m: m[0])
-                same = layout[x][1] == wrapper[y][1]
-                if same or (tags[0][x] == tags[1][y] and (x in asides(layout)) == (y in asides(wrapper))):
-                    size, pairs = best[i - 1][j - 1]
-                    size += match(x, y)[0] - (0 if same else 0.5)
-                    if size > best[i][j][0]:
-                        best[i][j] = size, (*pairs, (x, y))
-        size, pairs = best[-1][-1]
-        return size + 1, pairs
-
-    partners, waiting = [-1] * len(layout), [(0, 0)]
-    while waiting:
-        a, b = waiting.pop()
-        partners[a] = b
-        waiting += match(a, b)[1]
+    """For each node of ``layout`` its partner in ``wrapper``, or -1, by simple tree matching.
+
+    A node has at most one partner of its own kind below a pair of parents, which weighs as much as the whole matching below the
+    two.  Nodes of one tag but different names weigh less than any such pair, and more if they hold similarly many nodes;
+    what is below them is matched once they are chosen.  So there are no more pairs to weigh than nodes, at any depth.
+    """
+    own, other = children_of(layout), children_of(wrapper)
+    sizes = []
+    for tree in (layout, wrapper):
+        size = [1] * len(tree)
+        for node in range(len(tree) - 1, 0, -1):
+            size[tree[node][0]] += size[node]
+        sizes.append(size)
+    # nodes can only be partners under different names if they agree in this
+    sort = [[(kind.partition(" ")[0], node in asides(tree)) for node, (_, kind) in enumerate(tree)] for tree in (layout, wrapper)]
+    weight: dict[int, float] = {}
+    chosen: dict[int, list[tuple[int, int]]] = {}
+
+    def match_children(a: int, b: int) -> None:
+        x, y = list(own[a].values()), list(other[b].values())
+        kinds = list(own[a]), list(other[b])
+        first, last, pairs = 0, 0, []
+        while first < min(len(x), len(y)) and kinds[0][first] == kinds[1][first]:
+            pairs.append((x[first], y[first]))
+            first += 1
+        while last < min(len(x), len(y)) - first and kinds[0][-1 - last] == kinds[1][-1 - last]:
+            last += 1
+            pairs.append((x[-last], y[-last]))
+        x, y = x[first : len(x) - last], y[first : len(y) - last]
+        if x and y:
+            codes = {kind: code for code, kind in enumerate({sort[0][n] for n in x} | {sort[1][n] for n in y})}
+            like = np.array([codes[sort[0][n]] for n in x])[:, None] == np.array([codes[sort[1][n]] for n in y])
+            size_x, size_y = np.array([sizes[0][n] for n in x])[:, None], np.array([sizes[1][n] for n in y])
+            weights = np.where(like, 0.5 + 0.4 * np.minimum(size_x, size_y) / np.maximum(size_x, size_y), 0)
+            column = {n: j for j, n in enumerate(y)}
+            for i, n in enumerate(x):
+                if (j := column.get(other[b].get(layout[n][1], -1))) is not None:
+                    weights[i, j] = weight[n]
+            pairs += [(x[i], y[j]) for i, j in best_pairs(weights)]
+        chosen[a] = pairs
+        weight[a] = 1 + sum(weight[n] if layout[n][1] == wrapper[m][1] else 0.5 for n, m in pairs)
+
+    partners, roots = [-1] * len(layout), [(0, 0)]
+    while roots:
+        below = [roots.pop()]
+        for a, b in below:  # grows while it is read: all pairs of one kind below the first
+            below += [(n, other[b][kind]) for kind, n in own[a].items() if kind in other[b]]
+        for a, b in reversed(below):
+            match_children(a, b)
+        found = [below[0]]
+        for a, b in found:
+            partners[a] = b
+            for n, m in chosen[a]:
+                (found if layout[n][1] == wrapper[m][1] else roots).append((n, m))
     return tuple(partners)
 
 
 @functools.lru_cache(maxsize=50_000)
 def asides(layout: Layout) -> frozenset[int]:
-    """Nodes that are or stand in something else than an article."""
-    found: set[int] = set()
-    for node, (parent, _) in enumerate(layout):
-        if parent in found or is_aside(layout, node):
-            found.add(node)
-    return frozenset(found)
+    """Nodes that are or stand in something else than an article.
+
+    If all article and main elements do, what stands around them frames the page instead, whatever its name.
+    """
+    frame: set[int] = set()
+    while True:
+        found: set[int] = set()
+        for node, (parent, _) in enumerate(layout):
+            if parent in found or (node not in frame and is_aside(layout, node)):
+                found.add(node)
+        tops = [node for node, (_, kind) in enumerate(layout) if kind.partition(" ")[0] in ("article", "main")]
+        if frame or not tops or not found.issuperset(tops):
+            return frozenset(found)
+        for node in tops:
+            while node > 0:
+                node = layout[node][0]
+                frame.add(node)
 
 
 def article_top(layout: Layout, texts: list[tuple[int, int]]) -> int:

@@ -185,6 +185,28 @@ def test_hosts_with_several_layouts(spark):
     assert page_texts(spark, pages) == [*(f"a{i}" for i in range(6)), "b0", "b1", "b2", "news", "sport"]
 
 
+@pytest.mark.parametrize("frame", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'form id="search"'])
+def test_article_inside_a_frame_named_like_side_matter(spark, frame):
+    page = '<body><{0}><article><div class="elementor-widget"><p>a{1}</p></div></article><div class="main-sidebar">s{1}</div><ol class="comment-list"><li>c{1}</ol></{2}>'
+    assert page_texts(spark, [page.format(frame, i, frame[:4].strip()) for i in range(5)]) == [f"a{i}" for i in range(5)]
+
+
+def test_deep_pages_and_quotation_marks_outside_values(spark):
+    deep = "<body><article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>end</article>"
+    quoted = "<body><article><p class=it's>Don't <b>stop</b> now<p title=\"a > b\">x</article>"
+    assert page_texts(spark, [deep, quoted, deep, "<body><article><p>a</p><p <p <p"]) == ["deep\n\nend", "Don't stop now\n\nx", "deep\n\nend", "a"]
+
+
+def test_wide_pages_and_unclosed_tags_take_time_in_proportion():
+    import time
+
+    wide = [html_text.parse("<body><article>" + "".join(f"<p class={name}{chr(97 + i % 26)}{'x' * (i // 26)}>t" for i in range(2000)))[0] for name in "ab"]
+    start = time.process_time()
+    partners = html_text.align(*wide)
+    html_text.parse("<div " * 50_000)
+    assert time.process_time() - start < 2 and len(set(partners)) == len(wide[0]) > 2000
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(5)
     words = [[f"{kind}{i}" for i in range(60)] for kind in "xy"]
