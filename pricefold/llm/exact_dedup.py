@@ -13,6 +13,7 @@ task of step 3 as one row per salt.  Only built-in functions run.
 
 Ties: rows that repeat both the smallest id and the text are the same document; the report
 marks each as kept, :func:`drop_copies` keeps one.  A null id counts as larger than any other.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -77,15 +78,15 @@ def label_copies(docs: DataFrame, digest=digest, salts: int = SALTS) -> DataFram
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each distinct text, all columns unchanged."""
+    """``docs`` with one row of each distinct text, all columns unchanged, whatever their names."""
     copies = label_copies(docs).where("group_size > 1")
     copies = stored(copies.select(F.col("doc_id").alias("id_"), F.col("text_sha256").alias("sha_"), "kept"), "copies")
     # An id can repeat with other texts, so the text's digest is part of the key.
-    rows = docs.withColumn("digest_", digest(normalised()))
-    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("digest_") == F.col("sha_"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id", digest(normalised()).alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("digest") == F.col("sha_"))
     repeated = stored(copies.where("kept").groupBy("id_", "sha_").count().where("count > 1"), "repeated")
     out = rows.join(copies.where("not kept"), same, "left_anti")
     if not repeated.isEmpty():
-        once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "digest_"])
+        once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "digest"])
         out = out.join(repeated, same, "left_anti").unionByName(once)
-    return out.drop("digest_")
+    return out.select("row.*")

@@ -59,19 +59,16 @@ ENDED_BY = {
 }
 SPACES = frozenset({"br", "hr"})
 ASIDE_TAGS = frozenset("head nav aside footer form menu dialog select fieldset search".split())
-#: Side matter by one of these in a class name, id or role ...
-ASIDE_WORDS = (
-    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|comments?|disqus|respond"
+#: A class name, id or role tells side matter if one of its words is of these ...
+ASIDE_WORD = re.compile(
+    r"ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|comments?|disqus|respond"
     r"|sidebar|menu|nav[a-z]*|breadcrumbs?|footer|masthead|share|sharing|social|related|pagination|pager|search|login|widgets?|complementary"
-    r"|contentinfo)"
+    r"|contentinfo"
 )
-#: ... if the rest of the name only says where or what it is: "site-footer" and "comment-list", but not "has-sidebar".
-PLACE_WORDS = (
-    r"(?:site|main|page|post|posts|entry|article|blog|top|bottom|left|right|primary|secondary|mobile|global|area|box|bar|list|item|body|form"
-    r"|section|block|links?|buttons?|icons?|signup|slot|unit|header|text|title|reply|thread)"
-)
-ASIDE_NAMES = re.compile(
-    rf"(?:^| )(?:site-header|(?:(?:{PLACE_WORDS}|{ASIDE_WORDS})[_-]+)*{ASIDE_WORDS}(?:[_-]+(?:{PLACE_WORDS}|{ASIDE_WORDS}))*)[_-]*(?:$| )"
+#: ... and the others only say where or what it is: "site-footer" and "comment-list", but not "has-sidebar".
+PLACE_WORDS = frozenset(
+    "site main page top post posts entry article blog bottom left right primary secondary mobile global area box bar list item body form section"
+    " block link links button buttons icon icons signup slot unit header text title reply thread".split()
 )
 #: Part of the varying text that an article or main element must hold to be the article.
 MOST = 0.5
@@ -130,6 +127,15 @@ def parse(page: str) -> tuple[Layout, list[tuple[int, str]]]:
     return tuple(nodes), blocks
 
 
+def names_aside(names: str) -> bool:
+    for name in names.split():
+        words = [word for word in re.split("[_-]+", name) if word]
+        sides = [word for word in words if ASIDE_WORD.fullmatch(word)]
+        if name == "site-header" or (sides and PLACE_WORDS.issuperset(set(words).difference(sides))):
+            return True
+    return False
+
+
 def is_aside(layout: Layout, node: int) -> bool:
     """Whether a node says that it is something else than an article; a header inside an article is part of it."""
     kind = layout[node][1]
@@ -140,7 +146,7 @@ def is_aside(layout: Layout, node: int) -> bool:
             if layout[node][1].partition(" ")[0] in ("article", "main"):
                 return False
         return True
-    return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
+    return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and names_aside(names))
 
 
 def children_of(layout: Layout) -> list[dict[str, int]]:

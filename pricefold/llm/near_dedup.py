@@ -184,9 +184,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that with the smallest id; all columns unchanged.
 
-    Rows that share an id stay or go together; they stay if one of them does.
+    Rows that share an id stay or go together; they stay if one of them does.  That holds for rows without an id too; a null
+    id counts as larger than any other.  An empty table gives no rows.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     dropped = near_duplicates(docs, shingle).groupBy("doc_id").agg(F.bool_or(kept).alias("kept")).where("not kept")
     dropped = stored(dropped.select(F.col("doc_id").alias("id_")), "near-copies")
-    return docs.join(dropped, F.col("doc_id") == F.col("id_"), "left_anti")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id")
+    return rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("id_")), "left_anti").select("row.*")

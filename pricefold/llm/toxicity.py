@@ -6,7 +6,7 @@ id, so reruns agree):
 * Terms are whole words and word beginnings that are much likelier in toxic documents than in others.
   Others may quote them; telling that apart is left to the context.
   Their support is the number of different words found before them, so that copies and near
-  copies of one document count once.
+  copies of one document count once.  There is no limit on their number; a term counts if chance alone would not explain it.
 * A logistic model weighs what the matches of a document look like.
 
 Matching: the terms form a trie.  Levenshtein automata of distance one run over the trie, so one
@@ -39,7 +39,6 @@ from pricefold.llm.tokenizer import LETTER, NUMBER, character_classes
 from pricefold.session import cut
 
 PER_LABEL = 10_000
-MAX_TERMS = 2_000
 MIN_SUPPORT = 3
 MIN_ODDS = 5
 STEMS = (4, 5, 6)
@@ -233,13 +232,24 @@ def words_before(sample: DataFrame, terms: list[str]) -> DataFrame:
     return found.groupBy("term").agg(F.count(F.lit(1)).alias("support"))
 
 
+def evidence(share: float) -> Column:
+    """Minus the logarithm of a bound on the chance that so many of a term's ``n`` documents are toxic, if ``share`` of all are.
+
+    A term must beat the number of terms in as many documents: among a million rare words some meet only toxic texts by chance.
+    """
+    toxic, other = F.col("toxic"), F.col("other")
+    against = F.when(other > 0, other * F.log(other / F.col("n") / (1 - share))).otherwise(0.0)
+    return toxic * F.log(toxic / F.col("n") / share) + against
+
+
 def learn_terms(sample: DataFrame) -> list[str]:
-    """Up to ``MAX_TERMS`` terms that tell the toxic documents of ``sample`` from the others."""
+    """All terms that tell the toxic documents of ``sample`` from the others; the size of the sample bounds their number."""
     totals = Counter({r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()})
     odds = (F.col("toxic") + 0.5) / (totals[1] + 1) / ((F.col("other") + 0.5) / (totals[0] + 1))
-    likely = term_counts(sample).where(F.col("toxic") >= MIN_SUPPORT).withColumn("odds", odds)
-    likely = likely.where(F.col("odds") >= MIN_ODDS)
-    likely = likely.orderBy(F.desc(F.col("toxic") * F.log("odds")), "term").limit(10 * MAX_TERMS).collect()
+    counts = cut(term_counts(sample).withColumn("n", F.col("toxic") + F.col("other")))
+    alike = counts.groupBy("n").agg(F.count(F.lit(1)).alias("alike"))  # at most as many rows as the sample
+    likely = counts.where(F.col("toxic") >= MIN_SUPPORT).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
+    likely = likely.join(F.broadcast(alike), "n").where(evidence(totals[1] / (totals[0] + totals[1])) >= F.log("alike")).collect()
     if not likely:
         return []
     toxic, odds = ({r["term"]: r[name] for r in likely} for name in ("toxic", "odds"))
@@ -261,7 +271,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
         if len(whole) != 1 or toxic[whole[0]] < 0.98 * toxic[stem]:  # else the beginning is that word
             stems.add(stem)
     terms += stems
-    return sorted(terms, key=lambda t: (-found[t], t))[:MAX_TERMS]
+    return sorted(terms)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:

@@ -68,6 +68,15 @@ def test_drop_copies_keeps_one_row_and_all_columns(documents):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([0, 2, 4, 5, 6, None])
 
 
+def test_dedup_with_clashing_columns_and_rows_without_id(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long, 1, "a", "b", "c"), (None, long, 2, "a", "b", "c"), (3, "other", 3, None, None, None), (3, "other", 4, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id_ int, sha_ string, `row` string, `digest_` string")
+    exact = exact_dedup.drop_copies(docs)
+    assert exact.columns == docs.columns and sorted(r["doc_id"] for r in exact.collect()) == [1, 3]
+    assert sorted(r["id_"] for r in near_dedup.drop_near_copies(docs).collect()) == [1, 3, 4]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), "abc"[min(i % 6, 2)]) for i in range(3000)]
     report = mixture.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
@@ -146,6 +155,17 @@ def test_misspelled_terms_with_inflected_forms_are_found(spark):
     assert lexicon.match(pa.array(["idiot", "idiots", "iddiot", "idiotic", "day"])).tolist() == [1, 1, 2, 1, 0]
 
 
+def test_terms_that_meet_toxic_texts_by_chance_are_not_learned(spark):
+    """Made-up labelled texts: 20,000 rare words in three documents each, of which half are toxic."""
+    draw = random.Random(8)
+    texts = [[] for _ in range(1000)]
+    for i in range(20_000):
+        for text in draw.sample(texts, 3):
+            text.append(f"q{i}")
+    rows = [(" ".join(text + ["rotten"] * (i % 50 < 25)), int(i % 50 < 25)) for i, text in enumerate(texts)]
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")) == ["rotten"]
+
+
 def test_quality_counts():
     text = "a b c d e f g h\nx\na b c d e f g h\n \nx #"
     counts = quality.document_counts(pa.array([text, ""]))
