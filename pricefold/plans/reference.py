@@ -8,7 +8,9 @@ fills them in, giving one statement over views named after the stored tables.
 from __future__ import annotations
 
 from pricefold import config
-from pricefold.plans import dimensions, facts, features, geo, ingest, inputs, nearby, replay, reports, silver, streams, weather
+from pricefold.plans import (
+    dimensions, facts, features, gaps, geo, ingest, inputs, nearby, repair, replay, reports, silver, streams, weather,
+)
 
 RUN_TS = silver.RUN_TS_SQL
 
@@ -76,6 +78,7 @@ def reference_sql() -> dict[str, str]:
         "load_silver": _full(silver.LOAD_SILVER_SQL),
         "resume_silver_load": _full(silver.LOAD_SILVER_SQL),
         "validate_prices": _full(silver.VALIDATE_PRICES_SQL),
+        "repair_quarantined_prices": _full(repair.REPAIR_QUARANTINED_PRICES_SQL),
         "latest_price_rows": inputs.LATEST_ROWS_SQL,
         "upsert_latest_prices": inputs.LATEST_ROWS_SQL,
         "dim_state": _full(dimensions.DIM_STATE_SQL),
@@ -101,6 +104,7 @@ def reference_sql() -> dict[str, str]:
         "nearby_market_prices": _full(nearby.NEARBY_MARKET_PRICES_SQL, {"best_places": _full(geo.BEST_PLACES_SQL)}),
         "fact_incremental_replay": _full(replay.FACT_INCREMENTAL_REPLAY_SQL),
         "flatten_weather": inputs.FLAT_WEATHER_SQL,
+        "fill_weather_gaps": _full(gaps.FILL_WEATHER_GAPS_SQL),
         "weather_requests": _full(weather.WEATHER_REQUESTS_SQL),
         "weather_coverage": _full(weather.WEATHER_COVERAGE_SQL),
         "weather_extremes": _full(weather.WEATHER_EXTREMES_SQL),

@@ -3,13 +3,16 @@
 import pytest
 
 import compare
-from pricefold.plans import daily, dimensions, facts, features, geo, ingest, nearby, replay, reports, silver, streams, weather
+from pricefold.plans import (
+    daily, dimensions, facts, features, gaps, geo, ingest, nearby, repair, replay, reports, silver, streams, weather,
+)
 from pricefold.plans.reference import reference_sql
 
 QUERIES = {
     "load_silver": silver.load_silver,
     "resume_silver_load": silver.resume_silver_load,
     "validate_prices": silver.validate_prices,
+    "repair_quarantined_prices": repair.repair_quarantined_prices,
     "latest_price_rows": silver.latest_price_rows,
     "upsert_latest_prices": silver.upsert_latest_prices,
     "dim_state": dimensions.dim_state,
@@ -34,6 +37,7 @@ QUERIES = {
     "unmatched_price_places": geo.unmatched_price_places,
     "place_match_fanout": geo.place_match_fanout,
     "flatten_weather": weather.flatten_weather,
+    "fill_weather_gaps": gaps.fill_weather_gaps,
     "weather_requests": weather.weather_requests,
     "weather_coverage": weather.weather_coverage,
     "weather_extremes": weather.weather_extremes,
