@@ -145,16 +145,18 @@ def test_fact_keeps_prices_and_misses(spark):
     typed = spark.createDataFrame(
         [(dt.date(2023, 3, 1), 1, "S", "M", "G", "P", "V", "o", Decimal("1.00"), Decimal("900.00"),
           Decimal("1400.00"), Decimal("1000.00")),
-         (dt.date(2030, 1, 1), 2, "S", "unknown", "G", "P", "V", "o", None, None, None, None)],
+         (dt.date(2030, 1, 1), 2, "S", "unknown", "G", "P", "V", "o", None, None, None, None),
+         (None, 3, None, "M", None, "P", "V", "o", None, None, None, None)],
         schemas.TYPED_PRICE_FIELDS)
     dim = lambda n, k, v: spark.createDataFrame([(v, 1, RUN, RUN)], schemas.dimension_schema(n, k))
     product = spark.createDataFrame([("G", "P", 7, RUN, None, RUN, RUN)], EMPTY_HISTORY)
-    rows = {r.row_id: r for r in lookup_keys(typed, (dt.date(2023, 1, 1), dt.date(2025, 12, 31)),
-                                             dim("state_name", "state_id", "S"), dim("market_name", "market_id", "M"),
+    rows = {r.row_id: r for r in lookup_keys(typed, dim("state_name", "state_id", "S"), dim("market_name", "market_id", "M"),
                                              dim("variety", "variety_id", "V"), product, RUN).collect()}
     assert rows[1].minimum_price == Decimal("900.00") and rows[1].maximum_price == Decimal("1400.00")
     assert (rows[1].date_id, rows[1].product_id, rows[1].market_id) == (20230301, 7, 1)
-    assert rows[2].market_id is None and rows[2].date_id is None and rows[2].state_id == 1
+    # the calendar covers every priced day, so only a row without a day has no date key
+    assert (rows[2].market_id, rows[2].date_id, rows[2].state_id) == (None, 20300101, 1)
+    assert (rows[3].market_id, rows[3].date_id, rows[3].state_id, rows[3].product_id) == (1, None, None, None)
 
 
 def test_flatten_geocodes_edge_responses(spark):
