@@ -56,6 +56,17 @@ def test_dearest_neighbour_with_ties_and_far_markets(spark):
     assert {(r.market_name, r.nearby_markets, r.best_market_name, int(r.price_gain)) for r in got} == {("A", 2, "B", 10), ("B", 2, "C", 0), ("C", 2, "B", 0)}
 
 
+def test_a_price_is_offered_per_region_not_per_neighbour(spark):
+    day, names = dt.date(2023, 1, 1), [f"m{i}" for i in range(40)]
+    prices = nearby.day_prices(price_rows(spark, [("S", m, f"P{i % 20}", day, str(i), None) for i, m in enumerate(names)]))
+    places = spark.createDataFrame([("S", m, 20.0 + i / 100, 80.0) for i, m in enumerate(names)], "state_name string, market_name string, latitude double, longitude double")
+    markets = nearby.market_regions(places, 100.0)
+    regions = markets.select("region").distinct().count()
+    assert nearby.regional_offers(prices, markets, 100.0).count() == len(names) * regions <= 2 * len(names)
+    got = {r.market_name: (r.nearby_markets, r.best_market_name) for r in nearby.dearest_neighbours(prices, places).collect()}
+    assert got == {f"m{i}": (1, f"m{(i + 20) % 40}") for i in range(40)}
+
+
 def test_forecast_beats_the_latest_price_and_ignores_later_rows(spark, data_root):
     rows = inputs.latest_prices(spark, f"{data_root}/sf0.01").cache()
     predicted = forecast.forecast(rows, START).cache()
