@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.operators import spatial
 from pricefold.plans import inputs
+from pricefold.session import cut, work_dir
 
 PLACE = ["requested_latitude", "requested_longitude"]
 MEASURES = ["max_temperature", "min_temperature", "rainfall"]
 MAX_KM = 100.0
+#: How far each search for the nearest place goes, as parts of the greatest distance.
+SEARCH = [1 / 32, 1 / 6, 1]
 
 
 def place_days(weather: DataFrame) -> DataFrame:
@@ -19,23 +24,42 @@ def place_days(weather: DataFrame) -> DataFrame:
     return weather.where(valid).groupBy(*PLACE, "weather_date").agg(*[F.avg(m).alias(m) for m in MEASURES])
 
 
-def filled_days(days: DataFrame, max_km: float = MAX_KM) -> DataFrame:
-    """``days`` with each missing measure taken from the nearest place within ``max_km`` that has its own that day.
-
-    Only days with a gap look for neighbours, so complete series cost nothing but their last join.
-    """
-    places = days.select(*PLACE).distinct()
-    near = spatial.neighbours(places.select(*PLACE, F.col(PLACE[0]).alias("latitude"), F.col(PLACE[1]).alias("longitude")), max_km)
+def nearest_values(gaps: DataFrame, days: DataFrame, km: float) -> DataFrame:
+    """For each row of ``gaps``, as ``near_<measure>``, each measure of the nearest other place within ``km`` that has it that day."""
+    located = [*PLACE, F.col(PLACE[0]).alias("latitude"), F.col(PLACE[1]).alias("longitude")]
+    near = spatial.neighbours(days.select(*PLACE).distinct().select(*located), km, gaps.select(*PLACE).distinct().select(*located))
     near = near.select(*[F.col(f"a.{c}").alias(c) for c in PLACE], F.col("b").alias("donor"), "distance_km")
-    gaps = days.where(" or ".join(f"{m} is null" for m in MEASURES)).select(*PLACE, "weather_date")
     own = days.where(" or ".join(f"{m} is not null" for m in MEASURES)).select(
         F.struct(*PLACE).alias("donor"), "weather_date", *MEASURES)
-    offers = gaps.join(near, PLACE).join(own, ["donor", "weather_date"])
+    offers = gaps.select(*PLACE, "weather_date").join(near, PLACE).join(own, ["donor", "weather_date"])
     nearest = [F.min(F.when(F.col(m).isNotNull(), F.struct("distance_km", "donor", m)))[m].alias(f"near_{m}") for m in MEASURES]
-    found = days.join(offers.groupBy(*PLACE, "weather_date").agg(*nearest), [*PLACE, "weather_date"], "left")
+    return offers.groupBy(*PLACE, "weather_date").agg(*nearest)
+
+
+def filled_days(days: DataFrame, max_km: float = MAX_KM) -> DataFrame:
+    """``days`` with each missing measure taken from the nearest place within ``max_km`` that has its own that day.
+
+    Only days with a gap look for neighbours, first close by and then farther off for what is still missing.  So a gap meets
+    a few places, however densely they lie.
+    """
+    key = [*PLACE, "weather_date"]
+    path = work_dir(days.sparkSession, "place-days")  # each search reads the days again
+    days.write.parquet(path)
+    days = days.sparkSession.read.schema(days.schema).parquet(path)
+    gaps = cut(days.where(" or ".join(f"{m} is null" for m in MEASURES)).select(*key, *[F.col(m).isNull().alias(m) for m in MEASURES]))
+    found = []
+    for part in SEARCH:
+        near = cut(gaps.join(nearest_values(gaps, days, max_km * part), key, "left"))
+        open_ = [F.col(m) & F.col(f"near_{m}").isNull() for m in MEASURES]
+        found.append(near.select(*key, *[F.when(F.col(m), F.col(f"near_{m}")).alias(f"near_{m}") for m in MEASURES]))
+        gaps = near.select(*key, *[c.alias(m) for c, m in zip(open_, MEASURES)]).where(" or ".join(MEASURES))
+        if gaps.isEmpty():
+            break
+    # a measure is found in one search at most
+    offers = reduce(DataFrame.unionByName, found).groupBy(*key).agg(*[F.max(f"near_{m}").alias(f"near_{m}") for m in MEASURES])
     taken = [F.when(F.col(m).isNull() & F.col(f"near_{m}").isNotNull(), F.lit(m)) for m in MEASURES]
-    return found.select(*PLACE, "weather_date", *[F.coalesce(m, f"near_{m}").alias(m) for m in MEASURES],
-                        F.array_compact(F.array(*taken)).alias("filled_fields"))
+    return days.join(offers, key, "left").select(*key, *[F.coalesce(m, f"near_{m}").alias(m) for m in MEASURES],
+                                                 F.array_compact(F.array(*taken)).alias("filled_fields"))
 
 
 def fill_weather_gaps(spark: SparkSession, folder: str, max_km: float = MAX_KM) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pricefold import schemas
 from pricefold.functions.cleanse import failed_fields
+from pricefold.operators import spatial
 from pricefold.plans import gaps, repair, silver
 from pricefold.sources import files
 
@@ -53,3 +54,18 @@ def test_gaps_take_the_nearest_own_value_of_that_day(spark):
     assert len(got) == 6
     assert got[10.0, 20.0, DAY] == (30.0, 5.0, 1.0, ["max_temperature", "rainfall"])
     assert got[10.1, 20.0, DAY] == (30.0, 9.0, 1.0, ["max_temperature"]) and got[10.0, 20.0, later] == (None, None, None, [])
+
+
+def test_a_gap_among_many_places_meets_only_the_closest(spark, monkeypatch):
+    met, neighbours = [], spatial.neighbours
+
+    def counted(*args):
+        found = neighbours(*args)
+        met.append(found.count())
+        return found
+
+    monkeypatch.setattr(spatial, "neighbours", counted)
+    rows = [(10 + i / 100, 20.0, DAY, None if i == 25 else float(i), 1.0, 1.0) for i in range(50)]
+    days = spark.createDataFrame(rows, "requested_latitude double, requested_longitude double, weather_date date, max_temperature double, min_temperature double, rainfall double")
+    filled = [r.max_temperature for r in gaps.filled_days(days).collect() if r.filled_fields]
+    assert filled in ([24.0], [26.0]) and sum(met) <= 4
