@@ -32,6 +32,13 @@ def test_feature_join_deduplicates_inputs_not_output(spark, data_root):
     assert "PythonUDF" not in plan(df)
 
 
+def test_feature_join_shuffles_prices_once(spark, data_root):
+    for job in (features.price_features,):
+        shuffles = [line for line in plan(job(spark, f"{data_root}/sf0.001")).split("\n") if "Exchange hashpartitioning" in line]
+        assert sum("date_of_pricing" in line for line in shuffles) == 2  # prices, and weather with its places
+        assert not any("row_id" in line for line in shuffles)
+
+
 def test_priced_places_join_distinct_markets(spark, data_root):
     p = geo.priced_places(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     after_join = p[p.index("LeftSemi"):]
