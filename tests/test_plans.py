@@ -33,7 +33,7 @@ def test_feature_join_deduplicates_inputs_not_output(spark, data_root):
 
 
 def test_feature_join_shuffles_prices_once(spark, data_root):
-    for job in (features.price_features,):
+    for job in (features.price_features, features.price_features_best):
         shuffles = [line for line in plan(job(spark, f"{data_root}/sf0.001")).split("\n") if "Exchange hashpartitioning" in line]
         assert sum("date_of_pricing" in line for line in shuffles) == 2  # prices, and weather with its places
         assert not any("row_id" in line for line in shuffles)
