@@ -37,7 +37,9 @@ PASSES = 5
 def series_cells(rows: DataFrame, start: dt.date) -> DataFrame:
     """One row per series: its latest price, and sums of log prices per period before ``start`` (period 0 is the latest)."""
     known = rows.dropna(subset=[*SERIES, "date_of_pricing", "modal_price"]).where(F.col("date_of_pricing") < F.lit(start))
-    days = known.groupBy(*SERIES, "date_of_pricing").agg(F.avg(F.col("modal_price").cast("double")).alias("price"))
+    # All further groups lie within a series, so one shuffle serves them all.
+    prices = known.select(*SERIES, "date_of_pricing", F.col("modal_price").cast("double").alias("price")).repartition(*SERIES)
+    days = prices.groupBy(*SERIES, "date_of_pricing").agg(F.avg("price").alias("price"))
     age = F.datediff(F.lit(start), "date_of_pricing")
     log_price, weight = F.when(F.col("price") > 0, F.log("price")), F.exp(-age / MEMORY_DAYS)
     periods = days.groupBy(*SERIES, F.floor((age - 1) / PERIOD_DAYS).cast("int").alias("period")).agg(

@@ -1,6 +1,8 @@
 """Physical plan shapes that the jobs rely on at scale."""
 
-from pricefold.plans import features, geo, silver, weather
+import datetime as dt
+
+from pricefold.plans import features, forecast, geo, silver, weather
 
 
 def plan(df):
@@ -43,3 +45,9 @@ def test_priced_places_join_distinct_markets(spark, data_root):
     p = geo.priced_places(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     after_join = p[p.index("LeftSemi"):]
     assert "Aggregate [state_name" in after_join
+
+
+def test_forecast_sums_shuffle_series_once(spark, data_root):
+    rows = silver.latest_price_rows(spark, f"{data_root}/sf0.001")
+    p = plan(forecast.series_cells(rows, dt.date(2023, 12, 1)))
+    assert p.count("Exchange hashpartitioning") == 2  # by row id for the current rows, then by series
