@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pricefold import config
 from pricefold.plans import features
-from pricefold.session import cut, work_dir
+from pricefold.session import work_dir
 
 CATEGORIES = ["product_name", "market_name", "state_name", "variety", "origin"]
 NUMERIC = ["max_temperature", "daily_rainfall", "arrival"]
@@ -43,12 +43,14 @@ def model_rows(feature_rows: DataFrame) -> DataFrame:
     """One row per row id: its categories, mean weather and arrivals, and the label."""
     rows = feature_rows.where(F.col("row_id").isNotNull() & F.col("modal_price").isNotNull())
     latest = ["date_of_pricing", "modal_price", *CATEGORIES]
-    grouped = rows.groupBy("row_id").agg(
+    drivers = {"max_temperature": F.col("market_max_temperature"), "daily_rainfall": F.col("market_daily_rainfall"),
+               "arrival": F.col("arrival_in_tonnes").cast("double")}
+    # A price's feature rows lie together by state, market and day, so they are summed up where they are.
+    prices = rows.groupBy("row_id", *latest).agg(
+        *[F.sum(c).alias(name) for name, c in drivers.items()], *[F.count(c).alias(f"n_{name}") for name, c in drivers.items()])
+    grouped = prices.groupBy("row_id").agg(
         F.max(F.struct(*latest)).alias("latest"),
-        F.coalesce(F.avg("market_max_temperature"), F.lit(0.0)).alias("max_temperature"),
-        F.coalesce(F.avg("market_daily_rainfall"), F.lit(0.0)).alias("daily_rainfall"),
-        F.coalesce(F.avg(F.col("arrival_in_tonnes").cast("double")), F.lit(0.0)).alias("arrival"),
-    )
+        *[F.coalesce(F.try_divide(F.sum(name), F.sum(f"n_{name}")), F.lit(0.0)).alias(name) for name in NUMERIC])
     return grouped.select("row_id", "latest.*", *NUMERIC).withColumn("modal_price", F.col("modal_price").cast("double"))
 
 
@@ -61,12 +63,21 @@ def _effect(c: str) -> str:
     return f"effect_{c}"
 
 
+def _add_effects(labelled: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    for c, table in effects.items():
+        labelled = labelled.join(table, c, "left").withColumn(_effect(c), F.coalesce(_effect(c), F.lit(0.0)))
+    return labelled
+
+
 def with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
     """Rows with the effect of each of their categories; a value not seen in training has none."""
-    out = _labelled(rows)
-    for c in CATEGORIES:
-        out = out.join(effects[c], c, "left").withColumn(_effect(c), F.coalesce(_effect(c), F.lit(0.0)))
-    return out
+    return _add_effects(_labelled(rows), effects)
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """The table read back from files, whose size tells Spark whether a join needs to shuffle the other side."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 class AdditivePriceModel:
@@ -100,18 +111,17 @@ def train(rows: DataFrame, passes: int = PASSES, shrink: float = SHRINK) -> Addi
     """Fit the additive log-price model on rows with a positive modal price."""
     data = rows.where(F.col("modal_price") > 0).withColumn("y", F.log("modal_price"))
     cells = _labelled(data).groupBy(*CATEGORIES).agg(F.sum("y").alias("total"), F.count(F.lit(1)).alias("n"))
-    work = cut(cells.withColumns({_effect(c): F.lit(0.0) for c in CATEGORIES}))
-    mean = work.agg(F.sum("total") / F.sum("n")).first()[0]
+    folder = work_dir(rows.sparkSession, "price-effects")
+    cells = _stored(cells, f"{folder}/cells")
+    mean = cells.agg(F.sum("total") / F.sum("n")).first()[0]
     effects: dict[str, DataFrame] = {}
-    for _ in range(passes):
+    for n in range(passes):
         for c in CATEGORIES:
-            others: Column = sum((F.col(_effect(o)) for o in CATEGORIES if o != c), F.lit(0.0))
-            residual = F.col("total") - F.col("n") * (F.lit(mean) + others)
-            table = work.groupBy(c).agg((F.sum(residual) / (F.sum("n") + shrink)).alias(_effect(c)))
-            effects[c] = table
-            work = work.drop(_effect(c)).join(table, c, "left")
-        work = cut(work)
-    effects = {c: cut(table) for c, table in effects.items()}
+            others = {o: table for o, table in effects.items() if o != c}
+            known: Column = sum((F.col(_effect(o)) for o in others), F.lit(0.0))
+            residual = F.col("total") - F.col("n") * (F.lit(mean) + known)
+            table = _add_effects(cells, others).groupBy(c).agg((F.sum(residual) / (F.sum("n") + shrink)).alias(_effect(c)))
+            effects[c] = _stored(table, f"{folder}/{n}/{c}")
     # The numeric drivers explain what the category effects leave.
     left = F.col("y") - F.lit(mean) - sum((F.col(_effect(c)) for c in CATEGORIES), F.lit(0.0))
     assembled = VectorAssembler(inputCols=NUMERIC, outputCol="numeric").transform(
@@ -128,7 +138,7 @@ def price_model(spark: SparkSession, folder: str, test_from: dt.date = config.MO
     The predictions are stored beside the model, in ``predictions``.
     """
     model_path = model_path or work_dir(spark, "price-model")
-    rows = cut(model_rows(features.price_features(spark, folder)))
+    rows = _stored(model_rows(features.price_features(spark, folder)), work_dir(spark, "price-rows"))
     model = train(rows.where(F.col("date_of_pricing") < F.lit(test_from)))
     model.save(model_path)
     predicted = model.predict(rows.where(F.col("date_of_pricing") >= F.lit(test_from)))

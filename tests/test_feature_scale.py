@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricefold import schemas
 from pricefold.operators import features
+from pricefold.plans import model
 
 DAY = dt.date(2023, 5, 1)
 
@@ -22,3 +23,13 @@ def test_the_feature_join_takes_more_tasks_for_more_prices(spark, monkeypatch):
     joined = features.join_by_name(prices, places, weather)
     assert joined.rdd.getNumPartitions() == 20
     assert sorted(r.row_id for r in joined.collect()) == list(range(40))
+
+
+def test_effects_are_files_of_known_size(spark):
+    category = {c: F.concat(F.lit(c), F.col("id") % 3) for c in model.CATEGORIES}
+    rows = spark.range(30).select(F.col("id").alias("row_id"), (F.col("id") % 3 + 10.0).alias("modal_price"),
+                                  *[c.alias(name) for name, c in category.items()], *[F.rand(1).alias(n) for n in model.NUMERIC])
+    fitted = model.train(rows)
+    assert all(table.inputFiles() and table.count() == 3 for table in fitted.effects.values())
+    predicted = {r.row_id: r.predicted_modal_price for r in fitted.predict(rows).collect()}
+    assert all(abs(predicted[i] - (i % 3 + 10)) < 0.5 for i in range(30))
