@@ -21,10 +21,11 @@ from pricefold.sources import http
 
 
 def fetch_requests(requests: DataFrame, base_url: str, fetch: http.Fetch = http.urllib_fetch,
-                   partitions: int = 16) -> DataFrame:
+                   partitions: int | None = 16) -> DataFrame:
     """Call ``base_url?<request_query>`` for every request row; adds status, body and error.
 
-    ``partitions`` bounds how many requests the service gets at a time.
+    ``partitions`` bounds how many requests the service gets at a time.  With None, ``requests`` keeps its own
+    partitions and their order.
     """
     urls = requests.withColumn("url", F.concat(F.lit(base_url.rstrip("?") + "?"), F.col("request_query")))
     return http.fetch_all(urls, "url", fetch, partitions)
