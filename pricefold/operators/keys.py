@@ -124,4 +124,4 @@ def date_dimension(spark, start: dt.date, end: dt.date, run_ts: dt.datetime) ->
 
 def date_key(d: Column) -> Column:
     """The date dimension key of a date: ``yyyyMMdd`` as bigint."""
-    return F.date_format(d, "yyyyMMdd").cast("long")
+    return F.year(d).cast("long") * 10000 + F.month(d) * 100 + F.dayofmonth(d)

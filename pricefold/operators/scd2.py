@@ -26,10 +26,15 @@ from pricefold.operators.keys import assign_dense_keys, max_key
 def batch_groups(typed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One group per product (and per ``by`` columns): from its latest row of the batch."""
     by = by or []
+    # The highest row id of a day and group is found without sorting the rows; few rows are left to compare.
+    days = (
+        typed.where(F.col("product_name").isNotNull())
+        .groupBy(*by, "product_name", "productgroup_name", "date_of_pricing")
+        .agg(F.max("row_id").alias("row_id"))
+    )
     pick = F.max(F.struct("date_of_pricing", "row_id", "productgroup_name")).alias("_pick")
     return (
-        typed.where(F.col("product_name").isNotNull())
-        .groupBy(*by, "product_name")
+        days.groupBy(*by, "product_name")
         .agg(pick)
         .select(*by, "product_name", F.col("_pick.productgroup_name").alias("productgroup_name"))
     )

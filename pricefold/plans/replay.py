@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricefold import config, schemas
 from pricefold.functions.cleanse import type_prices
 from pricefold.functions.text import utc_date, utc_midnight
+from pricefold.llm.storing import stored
 from pricefold.operators import scd2
 from pricefold.operators.keys import assign_dense_keys
 from pricefold.operators.star import lookup_keys
@@ -39,7 +40,7 @@ def replay_names(batches: DataFrame) -> dict[str, DataFrame]:
     pairs = F.array(*[F.struct(F.lit(which).alias("dim"), F.col(name).alias("name")) for which, (_, name, _) in NAME_DIMENSIONS.items()])
     names = batches.select("batch_ts", F.explode(pairs).alias("pair")).where(F.col("pair.name").isNotNull())
     first = names.groupBy("pair.dim", "pair.name").agg(F.min("batch_ts").alias("batch_ts"))
-    keyed = assign_dense_keys(first, ["batch_ts", "name"], "key", group_col="dim")
+    keyed = stored(assign_dense_keys(first, ["batch_ts", "name"], "key", group_col="dim"), "replayed-names")
     return {
         which: keyed.where(F.col("dim") == which).select(
             F.col("name").alias(name), F.col("key").alias(key), *[F.col("batch_ts").alias(c) for c in schemas.AUDIT_COLUMNS])
@@ -49,7 +50,7 @@ def replay_names(batches: DataFrame) -> dict[str, DataFrame]:
 
 def replay_facts(batches: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
     """All fact rows, each as its own batch added it."""
-    products = scd2.replay_history(batches, "batch_day", "batch_ts")
+    products = stored(scd2.replay_history(batches, "batch_day", "batch_ts"), "replayed-products")
     return lookup_keys(batches, names["state"], names["market"], names["variety"], products, "batch_ts")
 
 

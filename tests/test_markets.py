@@ -128,6 +128,12 @@ def test_replayed_facts_keep_the_versions_and_keys_of_their_batch(spark):
         (20220101, 1, 1, 2), (20230101, 2, 2, 3), (20210101, 1, None, 3), (20270103, 3, 2, 4), (None, 2, 3, 4)]
 
 
+def test_replay_finds_keys_without_sorting_the_prices(spark):
+    batches = replay.load_batches(raw_rows(spark, [(1, "Z", "g1", "P", "01/01/2022"), (2, "A", "g2", "P", "01/01/2023")]))
+    plan = replay.replay_facts(batches, replay.replay_names(batches))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in plan
+
+
 def test_any_difference_between_fact_tables_fails_the_run(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
     replay.assert_same_facts(a, a.orderBy("k", ascending=False))
